@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # yyyy-MM-dd, then 'T' or one space, then HH:mm with optional :ss and a fraction of up to 9 digits.
 ISO_LOCAL_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})(:([0-9]{2})(\.([0-9]{1,9}))?)?$"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def parse_iso_local(text: Column) -> Column:
@@ -50,7 +49,8 @@ def iso_local_text(ts: Column) -> Column:
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since the epoch of a timestamp_ntz read as UTC, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, ts)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts)
 
 
 def epoch_millis(ts: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 
 def output_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output and checkpoints")
     return root.rstrip("/")
