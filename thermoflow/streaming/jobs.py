@@ -1 +1,256 @@
-"""Streaming jobs (filled in below)."""
+"""Streaming jobs over file streams of the landed tables.
+
+Each job reads its tables with ``readStream`` (explicit schemas), writes through
+``foreachBatch`` with the idempotent writers of ``thermoflow.sources.sinks`` and keeps its
+progress (and any keyed state) in a checkpoint under the job's folder. A job runs with
+``trigger(availableNow=True)``: it processes everything present, stops, and on the next
+start resumes from its checkpoint; a micro-batch replayed after a failure adds nothing.
+The returned DataFrame is the sink table read back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from thermoflow.functions.numbers import is_finite
+from thermoflow.operators import notify, rules
+from thermoflow.plans.jobs import ALERT_KEY
+from thermoflow.session import job_path
+from thermoflow.sources import ingest, logs, sinks
+from thermoflow.sources.sinks import latest_per_key
+from thermoflow.sources.tables import read_stream_table
+from thermoflow.streaming import sensor_state
+
+ALERT_COLUMNS = ["seq", "rule_pos", "sensor_id", "target_id", "email", "name", "current_temp", "reading_ts", "message", "record_ms"]
+
+
+def run_stream(stream: DataFrame, handle_batch, checkpoint: str) -> None:
+    """Run ``handle_batch(batch_df, epoch)`` over all available input, then stop."""
+    query = (
+        stream.writeStream.foreachBatch(handle_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def _paths(spark: SparkSession, job: str, folder: str) -> str:
+    return job_path(spark, job, folder)
+
+
+# --- stateless streams ------------------------------------------------------------------
+
+
+def _decode_stream(spark, folder, table, decoder, columns, job, max_files):
+    base = _paths(spark, job, folder)
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        ok, rejects = logs.split(decoder(df), columns)
+        sinks.append_new(ok, f"{base}/rows", ["seq"])
+        sinks.append_new(rejects, f"{base}/rejects", ["seq"])
+
+    run_stream(read_stream_table(spark, folder, table, max_files), batch, f"{base}/checkpoint")
+    return base
+
+
+def decode_readings_log_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    base = _decode_stream(spark, folder, "temperature_log", logs.decode_readings, logs.READING_COLUMNS,
+                          "decode_readings_log_stream", max_files)
+    return spark.read.parquet(f"{base}/rows")
+
+
+def decode_rule_log_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    base = _decode_stream(spark, folder, "alert_config_log", logs.decode_rule_updates, logs.RULE_UPDATE_COLUMNS,
+                          "decode_rule_log_stream", max_files)
+    return spark.read.parquet(f"{base}/rows")
+
+
+def ingest_requests_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Route landed requests into the temperature log and the rule log, each record once."""
+    base = _paths(spark, "ingest_requests_stream", folder)
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        sinks.append_new(ingest.ingest_readings(df), f"{base}/temperatures", ["request_id"])
+        sinks.append_new(ingest.ingest_rule_updates(df), f"{base}/alert_configurations", ["request_id"])
+
+    run_stream(read_stream_table(spark, folder, "http_requests", max_files), batch, f"{base}/checkpoint")
+    temps = spark.read.parquet(f"{base}/temperatures").select(
+        "request_id", F.lit(ingest.TOPIC_READINGS).alias("topic"), "key", "value")
+    confs = spark.read.parquet(f"{base}/alert_configurations").select(
+        "request_id", F.lit(ingest.TOPIC_RULES).alias("topic"), "key", "value")
+    return temps.unionByName(confs)
+
+
+def notification_outbox_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Tail the alert topic into the delivery outbox; rejects go to their own table."""
+    base = _paths(spark, "notification_outbox_stream", folder)
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        ok, rejects = logs.split(logs.decode_alerts(df), logs.ALERT_LOG_COLUMNS)
+        sinks.append_new(rejects, f"{base}/rejects", ["seq"])
+        out = notify.outbox(notify.explode_recipients(notify.render_notifications(ok), ["seq"]))
+        sinks.append_new(out, f"{base}/outbox", ["delivery_id"])
+
+    run_stream(read_stream_table(spark, folder, "temperature_alert_log", max_files), batch, f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/outbox")
+
+
+def latest_rules_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Merge each batch's latest valid list per (user, sensor) into a table; an older update
+    arriving later never replaces a newer one."""
+    base = _paths(spark, "latest_rules_stream", folder)
+    keys = ["user_id", "sensor_id"]
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        sinks.upsert_latest(rules.latest_rules(df), f"{base}/latest_rules", keys, "seq")
+
+    run_stream(read_stream_table(spark, folder, "alert_rule_updates", max_files), batch, f"{base}/checkpoint")
+    return latest_per_key(spark.read.parquet(f"{base}/latest_rules"), keys, "seq")
+
+
+def rules_by_sensor_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Keep the latest list per (user, sensor), and upsert the subscriber map of every sensor
+    a batch touched into a table keyed by sensor."""
+    base = _paths(spark, "rules_by_sensor_stream", folder)
+    keys = ["user_id", "sensor_id"]
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        latest = sinks.upsert_latest(rules.latest_rules(df), f"{base}/latest_rules", keys, "seq")
+        touched = rules.valid_rule_updates(df).select("sensor_id").distinct()
+        maps = (
+            latest.join(touched, "sensor_id", "left_semi")
+            .groupBy("sensor_id")
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("user_id", "alerts"))).alias("subscribers"),
+                F.max("seq").alias("seq"),
+            )
+        )
+        sinks.upsert_latest(maps, f"{base}/subscribers", ["sensor_id"], "seq")
+
+    run_stream(read_stream_table(spark, folder, "alert_rule_updates", max_files), batch, f"{base}/checkpoint")
+    return latest_per_key(spark.read.parquet(f"{base}/subscribers"), ["sensor_id"], "seq").select("sensor_id", "subscribers")
+
+
+# --- keyed-state streams ----------------------------------------------------------------
+
+
+def reading_changes(readings: DataFrame) -> DataFrame:
+    """Usable readings as rows of the per-sensor state operator."""
+    return readings.filter(F.col("sensor_id").isNotNull() & is_finite(F.col("t"))).select(
+        F.lit("reading").alias("kind"), "seq", "sensor_id", "t", "reading_ts", "record_ms", "clock_ms",
+        F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("string").alias("alerts_json"),
+    )
+
+
+def rule_changes(rule_updates: DataFrame) -> DataFrame:
+    """Valid rule updates as rows of the per-sensor state operator."""
+    return rules.valid_rule_updates(rule_updates).select(
+        F.lit("rules").alias("kind"), "seq", "sensor_id", F.lit(None).cast("double").alias("t"),
+        F.lit(None).cast("timestamp_ntz").alias("reading_ts"), "record_ms", "clock_ms", "user_id",
+        F.to_json("alerts", {"ignoreNullFields": "false"}).alias("alerts_json"),
+    )
+
+
+def sensor_feeds_stream(changes: DataFrame, updates: bool, current: bool, alerts: bool) -> DataFrame:
+    """The per-sensor state operator over a stream of reading and rule changes."""
+    return changes.groupBy("sensor_id").applyInPandasWithState(
+        sensor_state.state_function(updates, current, alerts),
+        sensor_state.OUTPUT,
+        sensor_state.STATE,
+        "append",
+        "NoTimeout",
+    )
+
+
+def _readings_stream(spark, folder, max_files):
+    return read_stream_table(spark, folder, "sensor_readings", max_files)
+
+
+def _rules_stream(spark, folder, max_files):
+    return read_stream_table(spark, folder, "alert_rule_updates", max_files)
+
+
+def smoothed_updates_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    base = _paths(spark, "smoothed_updates_stream", folder)
+    out = sensor_feeds_stream(reading_changes(_readings_stream(spark, folder, max_files)), True, False, False)
+    cols = ["seq", "sensor_id", "window_start_ms", "current_temp", "reading_ts"]
+    run_stream(out, lambda df, e: sinks.append_new(df.select(*cols), f"{base}/updates", ["seq"]), f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/updates")
+
+
+def smoothed_windows_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Upsert every touched window's latest value into a table keyed by (sensor, window)."""
+    base = _paths(spark, "smoothed_windows_stream", folder)
+    keys = ["sensor_id", "window_start_ms"]
+    out = sensor_feeds_stream(reading_changes(_readings_stream(spark, folder, max_files)), True, False, False)
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        rows = df.select(*keys, (F.col("window_start_ms") + F.lit(300_000)).alias("window_end_ms"), "seq",
+                         "current_temp", "reading_ts")
+        sinks.upsert_latest(latest_per_key(rows, keys, "seq"), f"{base}/windows", keys, "seq")
+
+    run_stream(out, batch, f"{base}/checkpoint")
+    return latest_per_key(spark.read.parquet(f"{base}/windows"), keys, "seq")
+
+
+def latest_by_sensor_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    base = _paths(spark, "latest_by_sensor_stream", folder)
+    out = sensor_feeds_stream(reading_changes(_readings_stream(spark, folder, max_files)), True, False, False)
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        rows = df.select("sensor_id", "seq", "current_temp", "reading_ts")
+        sinks.upsert_latest(latest_per_key(rows, ["sensor_id"], "seq"), f"{base}/latest", ["sensor_id"], "seq")
+
+    run_stream(out, batch, f"{base}/checkpoint")
+    return latest_per_key(spark.read.parquet(f"{base}/latest"), ["sensor_id"], "seq")
+
+
+def _current(spark, folder, job, readings: DataFrame) -> DataFrame:
+    base = _paths(spark, job, folder)
+    out = sensor_feeds_stream(reading_changes(readings), False, True, False)
+    cols = ["seq", "sensor_id", "current_temp", "reading_ts"]
+    run_stream(out, lambda df, e: sinks.append_new(df.select(*cols), f"{base}/current", ["seq"]), f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/current")
+
+
+def current_feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    return _current(spark, folder, "current_feed_stream", _readings_stream(spark, folder, max_files))
+
+
+def current_feed_from_log_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Decode the temperature topic (rejects to their own table) and publish current values."""
+    job = "current_feed_from_log_stream"
+    _decode_stream(spark, folder, "temperature_log", logs.decode_readings, logs.READING_COLUMNS, job + "/decode", max_files)
+    decoded = logs.decode_readings(read_stream_table(spark, folder, "temperature_log", max_files))
+    readings = decoded.filter(F.col("reason").isNull()).select(*logs.READING_COLUMNS)
+    return _current(spark, folder, job, readings)
+
+
+def _alerts(spark, folder, job, changes: DataFrame) -> DataFrame:
+    base = _paths(spark, job, folder)
+    out = sensor_feeds_stream(changes, False, False, True)
+    run_stream(out, lambda df, e: sinks.append_new(df.select(*ALERT_COLUMNS), f"{base}/alerts", ALERT_KEY), f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/alerts")
+
+
+def alert_feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Readings and rule updates as one stream keyed by sensor into the alert table."""
+    changes = reading_changes(_readings_stream(spark, folder, max_files)).unionByName(
+        rule_changes(_rules_stream(spark, folder, max_files))
+    )
+    return _alerts(spark, folder, "alert_feed_stream", changes)
+
+
+def alert_feed_from_logs_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Both raw topics decoded as streams (rejects to their own tables) into the alert table."""
+    job = "alert_feed_from_logs_stream"
+    _decode_stream(spark, folder, "temperature_log", logs.decode_readings, logs.READING_COLUMNS, job + "/temperatures", max_files)
+    _decode_stream(spark, folder, "alert_config_log", logs.decode_rule_updates, logs.RULE_UPDATE_COLUMNS, job + "/rules", max_files)
+    temps = logs.decode_readings(read_stream_table(spark, folder, "temperature_log", max_files))
+    confs = logs.decode_rule_updates(read_stream_table(spark, folder, "alert_config_log", max_files))
+    changes = reading_changes(temps.filter(F.col("reason").isNull())).unionByName(
+        rule_changes(confs.filter(F.col("reason").isNull()))
+    )
+    return _alerts(spark, folder, job, changes)
