@@ -74,7 +74,9 @@ def test_inclusive_ranges(spark):
 
 
 def test_alerts_end_to_end(spark):
-    hot = lambda lo, iv: R.rule("hot", lo, 100, iv)
+    def hot(lo, interval):
+        return R.rule("hot", lo, 100, interval)
+
     r = R.readings(spark, [(1, "s", 30.0, 0), (3, "s", 40.0, 5000), (4, "s", 35.0, 11000), (6, "s", -45.0, 12000),
                            (7, "s", 65.0, 13000), (11, "s", 50.0, 30000)])
     u = R.rule_updates(spark, [

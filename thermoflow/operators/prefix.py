@@ -7,6 +7,9 @@ in two levels instead: each key's order range is cut into chunks of about
 summary per chunk is scanned across the key's chunks (a small table), and the summary of
 the earlier (or later) chunks is joined back and combined with the in-chunk result.
 The answer is exactly that of the single-partition window.
+
+Each scan repartitions its input once on (key, chunk); the in-chunk window and the chunk
+summary both read that one shuffle, so the input's upstream work runs once.
 """
 
 from __future__ import annotations
@@ -20,19 +23,35 @@ CHUNK = "_chunk"
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
 
 
-def with_chunks(df: DataFrame, keys: Sequence[str], order: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def chunk_stats(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per key: row count and order range, the input of :func:`with_chunks`. A partial
+    aggregate, so it is cheap; it may be taken from a cheaper superset of the rows."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+
+
+def with_chunks(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    stats: DataFrame | None = None,
+) -> DataFrame:
     """Add ``_chunk``: consecutive ranges of ``order`` within each key, sized so that a key
-    with n rows gets about n / rows_per_chunk chunks (a key with few rows gets one)."""
+    with n rows gets about n / rows_per_chunk chunks (a key with few rows gets one).
+
+    ``stats`` (from :func:`chunk_stats`) may come from a cheaper source that covers the
+    rows; any chunking is correct, the statistics only balance the chunks."""
     keys = list(keys)
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")
-    )
+    if stats is None:
+        stats = chunk_stats(df, keys, order)
     chunks = F.ceil(F.col("_n") / F.lit(rows_per_chunk))
     width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / chunks)).cast("bigint")
     stats = stats.select(*keys, "_lo", width.alias("_width"))
+    chunk = F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("bigint")
+    # rows outside the statistics' range (a cheaper source may miss them) fall into the edge chunks
     return (
-        df.join(stats, keys, "inner")
-        .withColumn(CHUNK, F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("bigint"))
+        df.join(stats, keys, "left")
+        .withColumn(CHUNK, F.coalesce(F.greatest(F.lit(0), chunk), F.lit(0)))
         .drop("_lo", "_width")
     )
 
@@ -47,6 +66,7 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: st
     (null when there is none). ``df`` must carry ``_chunk`` from :func:`with_chunks`."""
     keys = list(keys)
     kc = keys + [CHUNK]
+    df = df.repartition(*kc)
     inner = Window.partitionBy(*kc).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     summary = df.groupBy(*kc).agg(F.max(value).alias("_cmax"))
     carry = _carry(summary, keys, "_cmax", F.max, (Window.unboundedPreceding, -1), "_carry")
@@ -63,6 +83,7 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: str, value: str, out
     this row within its key (an as-of lookup). ``df`` must carry ``_chunk``."""
     keys = list(keys)
     kc = keys + [CHUNK]
+    df = df.repartition(*kc)
     inner = Window.partitionBy(*kc).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     summary = df.groupBy(*kc).agg(
         F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_clast")
@@ -83,6 +104,7 @@ def next_order(df: DataFrame, keys: Sequence[str], order: str, out: str) -> Data
     last row). ``df`` must carry ``_chunk`` and have unique ``order`` per key."""
     keys = list(keys)
     kc = keys + [CHUNK]
+    df = df.repartition(*kc)
     inner = Window.partitionBy(*kc).orderBy(order)
     summary = df.groupBy(*kc).agg(F.min(order).alias("_cmin"))
     carry = _carry(summary, keys, "_cmin", F.min, (1, Window.unboundedFollowing), "_carry")

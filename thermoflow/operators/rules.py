@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from thermoflow import schemas
 from thermoflow.operators import prefix
+from thermoflow.session import materialize
 
 RULE_FIELDS = ["name", "temp_from", "temp_to", "interval_ms", "message", "email"]
 
@@ -103,7 +104,7 @@ def in_range(df: DataFrame) -> DataFrame:
 VALUE_TYPE = "struct<current_temp:double,reading_ts:timestamp_ntz>"
 
 
-def join_changes(updates: DataFrame, rule_updates: DataFrame) -> DataFrame:
+def join_changes(updates: DataFrame, rule_updates: DataFrame, readings: DataFrame | None = None) -> DataFrame:
     """As-of join of both change streams of each sensor.
 
     Changes are the smoothed updates (kind 'reading') and the valid rule updates (kind
@@ -119,7 +120,7 @@ def join_changes(updates: DataFrame, rule_updates: DataFrame) -> DataFrame:
     """
     valid = valid_rule_updates(rule_updates)
     value = F.struct("current_temp", "reading_ts")
-    readings = updates.select(
+    reading_changes = updates.select(
         "seq",
         "sensor_id",
         F.lit(None).cast("string").alias("author"),
@@ -128,7 +129,7 @@ def join_changes(updates: DataFrame, rule_updates: DataFrame) -> DataFrame:
         value.alias("value"),
         F.lit(None).cast(schemas.RULES).alias("list"),
     )
-    rules = valid.select(
+    rule_changes = valid.select(
         "seq",
         "sensor_id",
         F.col("user_id").alias("author"),
@@ -137,7 +138,13 @@ def join_changes(updates: DataFrame, rule_updates: DataFrame) -> DataFrame:
         F.lit(None).cast(VALUE_TYPE).alias("value"),
         F.col("alerts").alias("list"),
     )
-    changes = prefix.with_chunks(readings.unionByName(rules), ["sensor_id"], "seq")
+    stats = None
+    if readings is not None:
+        landed = readings.filter(F.col("sensor_id").isNotNull()).select("sensor_id", "seq")
+        stats = prefix.chunk_stats(landed.unionByName(valid.select("sensor_id", "seq")), ["sensor_id"], "seq")
+    changes = prefix.with_chunks(reading_changes.unionByName(rule_changes), ["sensor_id"], "seq", stats=stats)
+    # both forward fills read the changes twice each; compute the fold behind them once
+    changes = materialize(changes)
     changes = prefix.fill_forward(changes, ["sensor_id"], "seq", "value", "value_asof")
 
     pairs = valid.select("sensor_id", F.col("user_id")).distinct()

@@ -102,7 +102,8 @@ def match_rules_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.join_changes(windows.smoothed_updates(_readings(spark, folder)), _rule_updates(spark, folder))
+    readings = _readings(spark, folder)
+    return rules.join_changes(windows.smoothed_updates(readings), _rule_updates(spark, folder), readings)
 
 
 def explode_rule_changes(spark: SparkSession, folder: str) -> DataFrame:

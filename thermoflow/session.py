@@ -23,3 +23,10 @@ def job_path(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder of one job over one set of inputs: ``<root>/thermoflow/<job>/<digest>``."""
     digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
     return f"{output_root(spark)}/thermoflow/{job}/{digest}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
+    checkpoint folder, for results that several later steps read (such as the smoothed
+    updates behind both sides of the change join). Survives the loss of executors."""
+    return df.checkpoint(eager=True)

@@ -45,11 +45,6 @@ def _reason(value: Column, malformed: Column, missing: Column | None, key: Colum
     return r.when(key.isNull(), F.lit("missing_key"))
 
 
-def _bad_number(text: Column) -> Column:
-    """Present, but neither a finite number nor a string holding one."""
-    return text.isNotNull() & ~is_finite(number_value(text))
-
-
 def split(decoded: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """(typed rows, rejects) of a decoder's output."""
     ok = decoded.filter(F.col("reason").isNull()).select(*columns)
@@ -60,18 +55,29 @@ def split(decoded: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]
 def decode_readings(log: DataFrame) -> DataFrame:
     """Temperature-log records as readings: sensor from the record key (the payload's
     sensorId is ignored), ``t`` and ``p`` as doubles (numbers may be quoted), the payload's
-    ISO local time as ``reading_ts`` (truncated to microseconds), ``clock_ms`` = record time."""
-    obj = parse_object(F.col("value"), READING_TEXT)
+    ISO local time as ``reading_ts`` (truncated to microseconds), ``clock_ms`` = record time.
+
+    The value is parsed once into a column and the checks read that column, so the JSON
+    parse is not repeated per derived field."""
+    parsed = log.select("*", parse_object(F.col("value"), READING_TEXT).alias("_o"))
+    fields = parsed.select(
+        "*",
+        number_value(F.col("_o.t")).alias("_t"),
+        number_value(F.col("_o.p")).alias("_p"),
+        parse_iso_local(F.col("_o.timestamp")).alias("_ts"),
+    )
+    obj = F.col("_o")
     t_txt, p_txt, ts_txt = obj["t"], obj["p"], obj["timestamp"]
-    ts = parse_iso_local(ts_txt)
-    malformed = obj.isNull() | _bad_number(t_txt) | _bad_number(p_txt) | (ts_txt.isNotNull() & ts.isNull())
+    bad_t = t_txt.isNotNull() & ~is_finite(F.col("_t"))
+    bad_p = p_txt.isNotNull() & ~is_finite(F.col("_p"))
+    malformed = obj.isNull() | bad_t | bad_p | (ts_txt.isNotNull() & F.col("_ts").isNull())
     missing = t_txt.isNull() | ts_txt.isNull()
-    return log.select(
+    return fields.select(
         "seq",
         F.col("key").alias("sensor_id"),
-        number_value(t_txt).alias("t"),
-        number_value(p_txt).alias("p"),
-        ts.alias("reading_ts"),
+        F.col("_t").alias("t"),
+        F.col("_p").alias("p"),
+        F.col("_ts").alias("reading_ts"),
         "record_ms",
         F.col("record_ms").alias("clock_ms"),
         "source_partition",
@@ -134,16 +140,20 @@ def decode_rule_updates(log: DataFrame) -> DataFrame:
     the list in order with tempFrom, tempTo (numbers may be quoted) and an integral interval.
     A field of the wrong type is 'malformed'; a missing or null (or NaN) id, list, name,
     bound or interval is 'missing_field'. An empty list is valid."""
-    raw = parse_object(F.col("value"), UPDATE_RAW)
-    obj = parse_object(F.col("value"), UPDATE_TEXT)
+    parsed = log.select(
+        "*",
+        parse_object(F.col("value"), UPDATE_RAW).alias("_raw"),
+        parse_object(F.col("value"), UPDATE_TEXT).alias("_o"),
+    )
+    obj = F.col("_o")
     rules = obj["alerts"]
     malformed = (
         obj.isNull()
-        | (raw["alerts"].isNotNull() & rules.isNull())
+        | (F.col("_raw.alerts").isNotNull() & rules.isNull())
         | F.coalesce(F.exists(rules, _rule_bad), F.lit(False))
     )
     missing = obj["userId"].isNull() | obj["sensorId"].isNull() | rules.isNull() | F.exists(rules, _rule_lacking)
-    return log.select(
+    return parsed.select(
         "seq",
         obj["userId"].alias("user_id"),
         obj["sensorId"].alias("sensor_id"),
@@ -160,18 +170,24 @@ def decode_alerts(log: DataFrame) -> DataFrame:
     """Alert-log records as alerts: sensor from the key, missing fields as nulls. Rejects
     are 'empty', 'malformed' (not one strict object, a non-numeric currentTemp, a
     timestamp that is not an ISO local time) and 'missing_key'."""
-    obj = parse_object(F.col("value"), ALERT_TEXT)
+    parsed = log.select("*", parse_object(F.col("value"), ALERT_TEXT).alias("_o"))
+    fields = parsed.select(
+        "*",
+        number_value(F.col("_o.currentTemp")).alias("_temp"),
+        parse_iso_local(F.col("_o.timestamp")).alias("_ts"),
+    )
+    obj = F.col("_o")
     temp_txt, ts_txt = obj["currentTemp"], obj["timestamp"]
-    ts = parse_iso_local(ts_txt)
-    malformed = obj.isNull() | _bad_number(temp_txt) | (ts_txt.isNotNull() & ts.isNull())
-    return log.select(
+    bad_temp = temp_txt.isNotNull() & ~is_finite(F.col("_temp"))
+    malformed = obj.isNull() | bad_temp | (ts_txt.isNotNull() & F.col("_ts").isNull())
+    return fields.select(
         "seq",
         F.col("key").alias("sensor_id"),
         obj["targetId"].alias("target_id"),
         obj["email"].alias("email"),
         obj["name"].alias("name"),
-        number_value(temp_txt).alias("current_temp"),
-        ts.alias("reading_ts"),
+        F.col("_temp").alias("current_temp"),
+        F.col("_ts").alias("reading_ts"),
         obj["message"].alias("message"),
         "record_ms",
         "key",
