@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,21 @@ def parse_object(value: Column, schema: T.StructType) -> Column:
     return F.when(value.rlike(r"^\s*\{") & (F.size(arr) == 1), F.try_element_at(arr, F.lit(1)))
 
 
+def with_parsed(df: DataFrame, value: Column, schema: T.StructType, name: str) -> DataFrame:
+    """``df`` with a column ``name`` holding :func:`parse_object` of ``value``, parsed once.
+
+    The parse comes out of a generator over a one-element array. Catalyst pushes filters
+    through projections by substituting column definitions, which would copy the JSON parse
+    into every predicate on the parsed fields; it does not push them through a generator."""
+    return with_computed(df, name, parse_object(value, schema))
+
+
+def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column ``name`` = ``value``, evaluated once per row even when later
+    filters test it (see :func:`with_parsed`)."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def is_empty(value: Column) -> Column:
     return value.isNull() | (value == "")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermoflow import schemas
-from thermoflow.functions.jsontext import is_empty, json_array, json_object, parse_object, text_fields
+from thermoflow.functions.jsontext import is_empty, json_array, json_object, text_fields, with_computed, with_parsed
 from thermoflow.functions.numbers import integer_value, is_finite, number_value
 from thermoflow.functions.timefmt import parse_iso_local
 
@@ -58,13 +58,15 @@ def decode_readings(log: DataFrame) -> DataFrame:
     ISO local time as ``reading_ts`` (truncated to microseconds), ``clock_ms`` = record time.
 
     The value is parsed once into a column and the checks read that column, so the JSON
-    parse is not repeated per derived field."""
-    parsed = log.select("*", parse_object(F.col("value"), READING_TEXT).alias("_o"))
-    fields = parsed.select(
-        "*",
-        number_value(F.col("_o.t")).alias("_t"),
-        number_value(F.col("_o.p")).alias("_p"),
-        parse_iso_local(F.col("_o.timestamp")).alias("_ts"),
+    parse is not repeated per derived field or predicate."""
+    parsed = with_parsed(log, F.col("value"), READING_TEXT, "_o")
+    derived = F.struct(
+        number_value(F.col("_o.t")).alias("t"),
+        number_value(F.col("_o.p")).alias("p"),
+        parse_iso_local(F.col("_o.timestamp")).alias("ts"),
+    )
+    fields = with_computed(parsed, "_d", derived).select(
+        "*", F.col("_d.t").alias("_t"), F.col("_d.p").alias("_p"), F.col("_d.ts").alias("_ts")
     )
     obj = F.col("_o")
     t_txt, p_txt, ts_txt = obj["t"], obj["p"], obj["timestamp"]
@@ -140,11 +142,7 @@ def decode_rule_updates(log: DataFrame) -> DataFrame:
     the list in order with tempFrom, tempTo (numbers may be quoted) and an integral interval.
     A field of the wrong type is 'malformed'; a missing or null (or NaN) id, list, name,
     bound or interval is 'missing_field'. An empty list is valid."""
-    parsed = log.select(
-        "*",
-        parse_object(F.col("value"), UPDATE_RAW).alias("_raw"),
-        parse_object(F.col("value"), UPDATE_TEXT).alias("_o"),
-    )
+    parsed = with_parsed(with_parsed(log, F.col("value"), UPDATE_RAW, "_raw"), F.col("value"), UPDATE_TEXT, "_o")
     obj = F.col("_o")
     rules = obj["alerts"]
     malformed = (
@@ -170,12 +168,11 @@ def decode_alerts(log: DataFrame) -> DataFrame:
     """Alert-log records as alerts: sensor from the key, missing fields as nulls. Rejects
     are 'empty', 'malformed' (not one strict object, a non-numeric currentTemp, a
     timestamp that is not an ISO local time) and 'missing_key'."""
-    parsed = log.select("*", parse_object(F.col("value"), ALERT_TEXT).alias("_o"))
-    fields = parsed.select(
-        "*",
-        number_value(F.col("_o.currentTemp")).alias("_temp"),
-        parse_iso_local(F.col("_o.timestamp")).alias("_ts"),
+    parsed = with_parsed(log, F.col("value"), ALERT_TEXT, "_o")
+    derived = F.struct(
+        number_value(F.col("_o.currentTemp")).alias("temp"), parse_iso_local(F.col("_o.timestamp")).alias("ts")
     )
+    fields = with_computed(parsed, "_d", derived).select("*", F.col("_d.temp").alias("_temp"), F.col("_d.ts").alias("_ts"))
     obj = F.col("_o")
     temp_txt, ts_txt = obj["currentTemp"], obj["timestamp"]
     bad_temp = temp_txt.isNotNull() & ~is_finite(F.col("_temp"))
