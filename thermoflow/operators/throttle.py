@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,53 @@ def _pass_batches(
         yield pdf[keep]
 
 
+def _fixed_gap_batches(batches: Iterator[pd.DataFrame], key: str, clock: str, gap: int) -> Iterator[pd.DataFrame]:
+    """The throttle with one fixed interval, vectorized per key segment of a batch.
+
+    A passed row always has a clock above every earlier clock of its key (the state only
+    grows, and a row above ``last + gap`` before it would have passed). So within a
+    segment only strict running-maximum rows can pass, their clocks increase, and the next
+    pass after clock ``last`` is the first of them above ``last + gap``: a binary search per
+    passed row instead of a step per row. Carries (key, last, running max) across batches."""
+    current = None
+    last = None
+    top = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys = pdf[key].to_numpy(dtype=object)
+        clocks = pdf[clock].to_numpy(dtype=np.int64)
+        n = len(clocks)
+        keep = np.zeros(n, dtype=bool)
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        ends = np.r_[starts[1:], n]
+        for a, b in zip(starts.tolist(), ends.tolist()):
+            if keys[a] != current:
+                current, last, top = keys[a], None, None
+            c = clocks[a:b]
+            if last is None:
+                keep[a] = True
+                last = top = int(c[0])
+                c_rest, base = c[1:], a + 1
+            else:
+                c_rest, base = c, a
+            if len(c_rest) == 0:
+                continue
+            before = np.maximum.accumulate(np.r_[top, c_rest[:-1]])
+            rec = np.flatnonzero(c_rest > before)
+            top = max(top, int(c_rest.max()))
+            rc = c_rest[rec]
+            j = 0
+            while True:
+                j = int(np.searchsorted(rc, last + gap, side="right")) if j < len(rc) else j
+                if j >= len(rc):
+                    break
+                keep[base + rec[j]] = True
+                last = int(rc[j])
+                j += 1
+        yield pdf[keep]
+
+
 def pass_after_gap(
     rows: DataFrame,
     keys: Sequence[str],
@@ -57,6 +105,8 @@ def pass_after_gap(
     the column ``interval_col`` of each row when given, else ``interval_ms``."""
     keys = list(keys)
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    if interval_col is None and len(keys) == 1:
+        return ordered.mapInPandas(lambda it: _fixed_gap_batches(it, keys[0], clock, interval_ms), rows.schema)
     return ordered.mapInPandas(
         lambda it: _pass_batches(it, keys, clock, interval_col, interval_ms), rows.schema
     )
