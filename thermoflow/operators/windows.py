@@ -40,7 +40,7 @@ def assign_windows(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     return readings.withColumn("window_start_ms", start).withColumn("window_end_ms", start + F.lit(size_ms))
 
 
-def mark_late(windowed: DataFrame, scope: Sequence[str] = SENSOR_SCOPE) -> DataFrame:
+def mark_late(windowed: DataFrame, scope: Sequence[str] = SENSOR_SCOPE, firsts_from: DataFrame | None = None) -> DataFrame:
     """Add boolean ``late``: the reading's window had closed when it arrived, i.e. some
     reading of the same scope with a smaller ``seq`` has a record time at or after this
     window's end (zero grace).
@@ -48,9 +48,12 @@ def mark_late(windowed: DataFrame, scope: Sequence[str] = SENSOR_SCOPE) -> DataF
     That holds exactly when a reading of a later window of the scope arrived earlier, so
     it is computed from one row per (scope, window) - the window's first ``seq`` - and a
     suffix minimum over the scope's windows, a table that grows with time, not with rows.
+    ``firsts_from`` (the same rows, not yet shuffled) lets that table be built with a
+    map-side partial aggregate when ``windowed`` is already repartitioned for a later step.
     """
     scope = list(scope)
-    firsts = windowed.groupBy(*scope, "window_start_ms").agg(F.min("seq").alias("_first_seq"))
+    source = windowed if firsts_from is None else firsts_from
+    firsts = source.groupBy(*scope, "window_start_ms").agg(F.min("seq").alias("_first_seq"))
     later = Window.partitionBy(*scope).orderBy(F.col("window_start_ms").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -77,8 +80,13 @@ def late_flags(readings: DataFrame, scope: Sequence[str] = SENSOR_SCOPE, size_ms
 
 
 def kept_readings(readings: DataFrame, scope: Sequence[str] = SENSOR_SCOPE, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Usable readings with their window, late ones removed (copies still present)."""
-    return mark_late(assign_windows(clean_readings(readings), size_ms), scope).filter(~F.col("late")).drop("late")
+    """Usable readings with their window, late ones removed (copies still present).
+
+    The rows are hash-partitioned on (sensor, window) before the lateness join, so the join
+    (broadcast or sort-merge) and the fold after it share that one shuffle."""
+    windowed = assign_windows(clean_readings(readings), size_ms)
+    by_window = windowed.repartition("sensor_id", "window_start_ms")
+    return mark_late(by_window, scope, firsts_from=windowed).filter(~F.col("late")).drop("late")
 
 
 UPDATE_COLUMNS = ["seq", "sensor_id", "window_start_ms", "t", "reading_ts", "clock_ms"]
@@ -158,9 +166,7 @@ def smoothed_updates(
     Output: seq, sensor_id, window_start_ms, current_temp, reading_ts, clock_ms.
     """
     kept = kept_readings(readings, scope, size_ms).select(*UPDATE_COLUMNS)
-    ordered = kept.repartition("sensor_id", "window_start_ms").sortWithinPartitions(
-        "sensor_id", "window_start_ms", "seq"
-    )
+    ordered = kept.sortWithinPartitions("sensor_id", "window_start_ms", "seq")
     return ordered.mapInPandas(lambda it: _fold_batches(it, last_only), UPDATES_SCHEMA)
 
 
