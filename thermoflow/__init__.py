@@ -11,6 +11,8 @@ Every job is a function from DataFrames to a DataFrame; batch and Structured
 Streaming forms share the same operators.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["schemas", "session"]
 
 import sys as _sys

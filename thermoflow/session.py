@@ -2,7 +2,8 @@
 
 Output tables and streaming checkpoints live under the shared folder the cluster names in
 ``spark.checkpoint.dir``; each job and input gets its own sub-folder, so a rerun over the
-same input finds its earlier output (and adds nothing) while other inputs never mix.
+same input finds its earlier output (and adds nothing) while other inputs never mix. The
+library version is part of the path, so a release that changes results starts new tables.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ def output_root(spark: SparkSession) -> str:
 
 
 def job_path(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Folder of one job over one set of inputs: ``<root>/thermoflow/<job>/<digest>``."""
+    """Folder of one job over one set of inputs: ``<root>/thermoflow/<version>/<job>/<digest>``."""
+    from thermoflow import __version__
+
     digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
-    return f"{output_root(spark)}/thermoflow/{job}/{digest}"
+    return f"{output_root(spark)}/thermoflow/{__version__}/{job}/{digest}"
 
 
 def materialize(df):
