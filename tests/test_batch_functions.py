@@ -7,7 +7,7 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from thermoflow.operators.throttle import _fixed_gap_batches, _pass_batches
+from thermoflow.operators.throttle import _gap_batches
 from thermoflow.operators.windows import _fold_batches
 
 
@@ -22,13 +22,14 @@ rows_st = st.lists(
 )
 
 
-def _throttle_model(df, gap):
+def _gap_model(df, keys, gaps):
     last = {}
     keep = []
-    for k, c in zip(df["sensor_id"], df["clock_ms"]):
-        ok = k not in last or c - last[k] > gap
+    for i, r in enumerate(df.itertuples(index=False)):
+        k = tuple(getattr(r, c) for c in keys)
+        ok = k not in last or r.clock_ms - last[k] > gaps[i]
         if ok:
-            last[k] = c
+            last[k] = r.clock_ms
         keep.append(ok)
     return df[keep].reset_index(drop=True)
 
@@ -38,11 +39,30 @@ def _throttle_model(df, gap):
 def test_fixed_gap_throttle_equals_loop(rows, cuts, gap):
     df = pd.DataFrame([(k, i, c) for i, (k, c, _) in enumerate(rows)], columns=["sensor_id", "seq", "clock_ms"])
     df = df.sort_values(["sensor_id", "seq"], kind="stable").reset_index(drop=True)
-    got = pd.concat(list(_fixed_gap_batches(_cut(df, cuts), "sensor_id", "clock_ms", gap)) or [df.iloc[:0]])
-    got2 = pd.concat(list(_pass_batches(_cut(df, cuts), ["sensor_id"], "clock_ms", None, gap)) or [df.iloc[:0]])
-    expected = _throttle_model(df, gap)
-    assert got.reset_index(drop=True).equals(expected)
-    assert got2.reset_index(drop=True).equals(expected)
+    out = list(_gap_batches(_cut(df, cuts), ["sensor_id"], "clock_ms", None, gap))
+    got = pd.concat(out) if out else df.iloc[:0]
+    assert got.reset_index(drop=True).equals(_gap_model(df, ["sensor_id"], [gap] * len(df)))
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["u", "v"]), st.sampled_from(["hot", "Hot", "hot "]), st.integers(0, 300_000),
+                  st.sampled_from([0, 5000, 60_000, 120_000, -1])),
+        min_size=1, max_size=60,
+    ),
+    st.lists(st.integers(0, 100), max_size=5),
+)
+def test_cooldown_equals_loop(rows, cuts):
+    df = pd.DataFrame(
+        [(u, "s", n, i, 0, c, g) for i, (u, n, c, g) in enumerate(rows)],
+        columns=["user_id", "sensor_id", "name", "seq", "rule_pos", "clock_ms", "interval_ms"],
+    )
+    keys = ["user_id", "sensor_id", "name"]
+    df = df.sort_values(keys + ["seq"], kind="stable").reset_index(drop=True)
+    out = list(_gap_batches(_cut(df, cuts), keys, "clock_ms", "interval_ms", 0))
+    got = pd.concat(out) if out else df.iloc[:0]
+    assert got.reset_index(drop=True).equals(_gap_model(df, keys, df["interval_ms"].tolist()))
 
 
 @settings(max_examples=200, deadline=None)

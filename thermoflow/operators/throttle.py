@@ -4,8 +4,12 @@ the alert cooldown per (user, sensor, rule name).
 A row passes when its key has never passed before, or when its clock exceeds the clock of
 the key's last passed row by more than the interval (strict). Suppressed rows are lost,
 and only a passing row moves the state, so neither ``lag`` nor time buckets express it.
+
 Rows are hash-partitioned on the key, sorted within partitions and streamed through the
-rule in Arrow batches, carrying one clock per key.
+rule in Arrow batches, carrying one clock per key. The rule depends on the key's whole
+history (two different starting points never converge on regularly spaced clocks), so a
+key is one sequential pass; each pass costs a binary search per passing row, not a Python
+step per row.
 """
 
 from __future__ import annotations
@@ -20,76 +24,72 @@ from pyspark.sql import functions as F
 CURRENT_INTERVAL_MS = 60_000
 
 
-def _pass_batches(
+def _loop(clocks: list, gaps: list, last):
+    """Plain replay of one key segment; returns (passed positions, last)."""
+    passed = []
+    for i, (c, g) in enumerate(zip(clocks, gaps)):
+        if last is None or c - last > g:
+            passed.append(i)
+            last = c
+    return passed, last
+
+
+def _search(clocks: np.ndarray, gaps: np.ndarray, last):
+    """Vectorized replay of one key segment with non-negative intervals.
+
+    A row passes when ``clock - gap > last``. Every earlier row of the key has
+    ``clock - gap <= last`` (it either failed that test against a smaller ``last``, or
+    passed and set ``last`` to its clock), so the next passing row is the first whose
+    running maximum of ``clock - gap`` exceeds ``last``: one binary search per passing row."""
+    passed = []
+    start = 0
+    if last is None:
+        passed.append(0)
+        last = int(clocks[0])
+        start = 1
+    d = clocks[start:] - gaps[start:]
+    if len(d):
+        top = np.maximum.accumulate(d)
+        while True:
+            j = int(np.searchsorted(top, last, side="right"))
+            if j >= len(top):
+                break
+            passed.append(start + j)
+            last = int(clocks[start + j])
+    return passed, last
+
+
+def _gap_batches(
     batches: Iterator[pd.DataFrame], keys: list[str], clock: str, interval: str | None, fixed: int
 ) -> Iterator[pd.DataFrame]:
+    """Rows sorted by (keys, order) that pass the last-passed gap rule; one clock of state
+    per key carried across Arrow batches."""
     current = None
     last = None
     for pdf in batches:
         if pdf.empty:
             continue
-        cols = [pdf[k].tolist() for k in keys]
-        clocks = pdf[clock].tolist()
-        gaps = pdf[interval].tolist() if interval else None
-        n = len(clocks)
-        keep = [False] * n
-        for i in range(n):
-            k = tuple(c[i] for c in cols)
-            if k != current:
-                current = k
-                last = None
-            c = clocks[i]
-            gap = gaps[i] if gaps is not None else fixed
-            if last is None or c - last > gap:
-                keep[i] = True
-                last = c
-        yield pdf[keep]
-
-
-def _fixed_gap_batches(batches: Iterator[pd.DataFrame], key: str, clock: str, gap: int) -> Iterator[pd.DataFrame]:
-    """The throttle with one fixed interval, vectorized per key segment of a batch.
-
-    A passed row always has a clock above every earlier clock of its key (the state only
-    grows, and a row above ``last + gap`` before it would have passed). So within a
-    segment only strict running-maximum rows can pass, their clocks increase, and the next
-    pass after clock ``last`` is the first of them above ``last + gap``: a binary search per
-    passed row instead of a step per row. Carries (key, last, running max) across batches."""
-    current = None
-    last = None
-    top = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = pdf[key].to_numpy(dtype=object)
+        n = len(pdf)
+        cols = [pdf[k].to_numpy(dtype=object) for k in keys]
+        change = np.zeros(n, dtype=bool)
+        change[0] = True
+        for col in cols:
+            change[1:] |= col[1:] != col[:-1]
+        starts = np.flatnonzero(change)
+        ends = np.r_[starts[1:], n]
         clocks = pdf[clock].to_numpy(dtype=np.int64)
-        n = len(clocks)
+        gaps = pdf[interval].to_numpy(dtype=np.int64) if interval else np.full(n, fixed, dtype=np.int64)
         keep = np.zeros(n, dtype=bool)
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        ends = np.r_[starts[1:], n]
         for a, b in zip(starts.tolist(), ends.tolist()):
-            if keys[a] != current:
-                current, last, top = keys[a], None, None
-            c = clocks[a:b]
-            if last is None:
-                keep[a] = True
-                last = top = int(c[0])
-                c_rest, base = c[1:], a + 1
+            k = tuple(col[a] for col in cols)
+            if k != current:
+                current, last = k, None
+            c, g = clocks[a:b], gaps[a:b]
+            if (g < 0).any():
+                passed, last = _loop(c.tolist(), g.tolist(), last)
             else:
-                c_rest, base = c, a
-            if len(c_rest) == 0:
-                continue
-            before = np.maximum.accumulate(np.r_[top, c_rest[:-1]])
-            rec = np.flatnonzero(c_rest > before)
-            top = max(top, int(c_rest.max()))
-            rc = c_rest[rec]
-            j = 0
-            while True:
-                j = int(np.searchsorted(rc, last + gap, side="right")) if j < len(rc) else j
-                if j >= len(rc):
-                    break
-                keep[base + rec[j]] = True
-                last = int(rc[j])
-                j += 1
+                passed, last = _search(c, g, last)
+            keep[[a + i for i in passed]] = True
         yield pdf[keep]
 
 
@@ -105,11 +105,7 @@ def pass_after_gap(
     the column ``interval_col`` of each row when given, else ``interval_ms``."""
     keys = list(keys)
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    if interval_col is None and len(keys) == 1:
-        return ordered.mapInPandas(lambda it: _fixed_gap_batches(it, keys[0], clock, interval_ms), rows.schema)
-    return ordered.mapInPandas(
-        lambda it: _pass_batches(it, keys, clock, interval_col, interval_ms), rows.schema
-    )
+    return ordered.mapInPandas(lambda it: _gap_batches(it, keys, clock, interval_col, interval_ms), rows.schema)
 
 
 def throttle(updates: DataFrame, interval_ms: int = CURRENT_INTERVAL_MS, clock: str = "clock_ms") -> DataFrame:
