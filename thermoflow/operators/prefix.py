@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
+# Session setting that overrides the target chunk size.
+ROWS_PER_CHUNK_CONF = "thermoflow.scan.rowsPerChunk"
 
 
 def chunk_stats(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -33,15 +35,18 @@ def with_chunks(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    rows_per_chunk: int | None = None,
     stats: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_chunk``: consecutive ranges of ``order`` within each key, sized so that a key
-    with n rows gets about n / rows_per_chunk chunks (a key with few rows gets one).
+    with n rows gets about n / rows_per_chunk chunks (a key with few rows gets one). The
+    size defaults to the session setting ``thermoflow.scan.rowsPerChunk`` (about a million).
 
     ``stats`` (from :func:`chunk_stats`) may come from a cheaper source that covers the
     rows; any chunking is correct, the statistics only balance the chunks."""
     keys = list(keys)
+    if rows_per_chunk is None:
+        rows_per_chunk = int(df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
     if stats is None:
         stats = chunk_stats(df, keys, order)
     chunks = F.ceil(F.col("_n") / F.lit(rows_per_chunk))
