@@ -66,3 +66,27 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     cols = [c for c in df.columns]
     latest = F.max_by(F.struct(*cols), F.col(order))
     return df.groupBy(*keys).agg(latest.alias("_l")).select(*[F.col(f"_l.{c}").alias(c) for c in cols])
+
+
+def _committed(spark: SparkSession, folder: str) -> bool:
+    try:
+        spark.read.text(f"{folder}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``<path>/batch=<id>`` exactly once.
+
+    A micro-batch replayed after a failure carries the same id and rows; when its folder is
+    already committed the write is skipped, so each batch costs its own size rather than
+    a comparison with the whole table."""
+    folder = f"{path}/batch={batch_id}"
+    if not _committed(df.sparkSession, folder):
+        df.write.mode("append").parquet(folder)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows written by :func:`write_batch` under ``path`` (the batch folder is not a column)."""
+    return spark.read.schema(schema).parquet(f"{path}/batch=*")

@@ -12,16 +12,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from thermoflow import schemas
 
 from thermoflow.functions.numbers import is_finite
 from thermoflow.operators import notify, rules
-from thermoflow.plans.jobs import ALERT_KEY
 from thermoflow.session import job_path
 from thermoflow.sources import ingest, logs, sinks
 from thermoflow.sources.sinks import latest_per_key
 from thermoflow.sources.tables import read_stream_table
 from thermoflow.streaming import sensor_state
 
+
+
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+_S, _L, _D, _TS = T.StringType(), T.LongType(), T.DoubleType(), T.TimestampNTZType()
+UPDATES = _struct(("seq", _L), ("sensor_id", _S), ("window_start_ms", _L), ("current_temp", _D), ("reading_ts", _TS))
+WINDOWS = _struct(("sensor_id", _S), ("window_start_ms", _L), ("window_end_ms", _L), ("seq", _L), ("current_temp", _D),
+                  ("reading_ts", _TS))
+LATEST = _struct(("sensor_id", _S), ("seq", _L), ("current_temp", _D), ("reading_ts", _TS))
+OUTBOX = _struct(("delivery_id", _S), ("seq", _L), ("recipient", _S), ("subject", _S), ("body", _S))
+LOG_RECORDS = _struct(("request_id", _L), ("key", _S), ("value", _S))
+LATEST_RULES = T.StructType(
+    [T.StructField("user_id", T.StringType()), T.StructField("sensor_id", T.StringType()),
+     T.StructField("seq", T.LongType()), T.StructField("alerts", schemas.RULES)]
+)
+SUBSCRIBERS = T.StructType(
+    [T.StructField("sensor_id", T.StringType()), T.StructField("subscribers", T.MapType(T.StringType(), schemas.RULES)),
+     T.StructField("seq", T.LongType())]
+)
 ALERT_COLUMNS = ["seq", "rule_pos", "sensor_id", "target_id", "email", "name", "current_temp", "reading_ts", "message", "record_ms"]
 
 
@@ -48,8 +71,8 @@ def _decode_stream(spark, folder, table, decoder, columns, job, max_files):
 
     def batch(df: DataFrame, epoch: int) -> None:
         ok, rejects = logs.split(decoder(df), columns)
-        sinks.append_new(ok, f"{base}/rows", ["seq"])
-        sinks.append_new(rejects, f"{base}/rejects", ["seq"])
+        sinks.write_batch(ok, f"{base}/rows", epoch)
+        sinks.write_batch(rejects, f"{base}/rejects", epoch)
 
     run_stream(read_stream_table(spark, folder, table, max_files), batch, f"{base}/checkpoint")
     return base
@@ -58,13 +81,13 @@ def _decode_stream(spark, folder, table, decoder, columns, job, max_files):
 def decode_readings_log_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     base = _decode_stream(spark, folder, "temperature_log", logs.decode_readings, logs.READING_COLUMNS,
                           "decode_readings_log_stream", max_files)
-    return spark.read.parquet(f"{base}/rows")
+    return sinks.read_batches(spark, f"{base}/rows", schemas.READINGS)
 
 
 def decode_rule_log_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     base = _decode_stream(spark, folder, "alert_config_log", logs.decode_rule_updates, logs.RULE_UPDATE_COLUMNS,
                           "decode_rule_log_stream", max_files)
-    return spark.read.parquet(f"{base}/rows")
+    return sinks.read_batches(spark, f"{base}/rows", schemas.RULE_UPDATES)
 
 
 def ingest_requests_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -72,13 +95,15 @@ def ingest_requests_stream(spark: SparkSession, folder: str, max_files: int | No
     base = _paths(spark, "ingest_requests_stream", folder)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        sinks.append_new(ingest.ingest_readings(df), f"{base}/temperatures", ["request_id"])
-        sinks.append_new(ingest.ingest_rule_updates(df), f"{base}/alert_configurations", ["request_id"])
+        sinks.write_batch(ingest.ingest_readings(df).select("request_id", "key", "value"), f"{base}/temperatures", epoch)
+        sinks.write_batch(
+            ingest.ingest_rule_updates(df).select("request_id", "key", "value"), f"{base}/alert_configurations", epoch
+        )
 
     run_stream(read_stream_table(spark, folder, "http_requests", max_files), batch, f"{base}/checkpoint")
-    temps = spark.read.parquet(f"{base}/temperatures").select(
+    temps = sinks.read_batches(spark, f"{base}/temperatures", LOG_RECORDS).select(
         "request_id", F.lit(ingest.TOPIC_READINGS).alias("topic"), "key", "value")
-    confs = spark.read.parquet(f"{base}/alert_configurations").select(
+    confs = sinks.read_batches(spark, f"{base}/alert_configurations", LOG_RECORDS).select(
         "request_id", F.lit(ingest.TOPIC_RULES).alias("topic"), "key", "value")
     return temps.unionByName(confs)
 
@@ -89,12 +114,12 @@ def notification_outbox_stream(spark: SparkSession, folder: str, max_files: int
 
     def batch(df: DataFrame, epoch: int) -> None:
         ok, rejects = logs.split(logs.decode_alerts(df), logs.ALERT_LOG_COLUMNS)
-        sinks.append_new(rejects, f"{base}/rejects", ["seq"])
+        sinks.write_batch(rejects, f"{base}/rejects", epoch)
         out = notify.outbox(notify.explode_recipients(notify.render_notifications(ok), ["seq"]))
-        sinks.append_new(out, f"{base}/outbox", ["delivery_id"])
+        sinks.write_batch(out, f"{base}/outbox", epoch)
 
     run_stream(read_stream_table(spark, folder, "temperature_alert_log", max_files), batch, f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/outbox")
+    return sinks.read_batches(spark, f"{base}/outbox", OUTBOX)
 
 
 def latest_rules_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -104,33 +129,36 @@ def latest_rules_stream(spark: SparkSession, folder: str, max_files: int | None
     keys = ["user_id", "sensor_id"]
 
     def batch(df: DataFrame, epoch: int) -> None:
-        sinks.upsert_latest(rules.latest_rules(df), f"{base}/latest_rules", keys, "seq")
+        sinks.write_batch(rules.latest_rules(df), f"{base}/latest_rules", epoch)
 
     run_stream(read_stream_table(spark, folder, "alert_rule_updates", max_files), batch, f"{base}/checkpoint")
-    return latest_per_key(spark.read.parquet(f"{base}/latest_rules"), keys, "seq")
+    return latest_per_key(sinks.read_batches(spark, f"{base}/latest_rules", LATEST_RULES), keys, "seq")
 
 
 def rules_by_sensor_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Keep the latest list per (user, sensor), and upsert the subscriber map of every sensor
-    a batch touched into a table keyed by sensor."""
+    """Keep each sensor's subscriber map in keyed state and upsert the map of every sensor a
+    micro-batch changed into a table keyed by sensor."""
     base = _paths(spark, "rules_by_sensor_stream", folder)
-    keys = ["user_id", "sensor_id"]
+    updates = rules.valid_rule_updates(read_stream_table(spark, folder, "alert_rule_updates", max_files)).select(
+        "sensor_id", "seq", "user_id", F.to_json("alerts", {"ignoreNullFields": "false"}).alias("alerts_json")
+    )
+    maps = updates.groupBy("sensor_id").applyInPandasWithState(
+        sensor_state.subscribers_function(),
+        sensor_state.SUBSCRIBERS_OUTPUT,
+        sensor_state.SUBSCRIBERS_STATE,
+        "append",
+        "NoTimeout",
+    )
 
     def batch(df: DataFrame, epoch: int) -> None:
-        latest = sinks.upsert_latest(rules.latest_rules(df), f"{base}/latest_rules", keys, "seq")
-        touched = rules.valid_rule_updates(df).select("sensor_id").distinct()
-        maps = (
-            latest.join(touched, "sensor_id", "left_semi")
-            .groupBy("sensor_id")
-            .agg(
-                F.map_from_entries(F.collect_list(F.struct("user_id", "alerts"))).alias("subscribers"),
-                F.max("seq").alias("seq"),
-            )
+        typed = df.select(
+            "sensor_id", F.from_json("subscribers_json", T.MapType(T.StringType(), schemas.RULES)).alias("subscribers"), "seq"
         )
-        sinks.upsert_latest(maps, f"{base}/subscribers", ["sensor_id"], "seq")
+        sinks.write_batch(typed, f"{base}/subscribers", epoch)
 
-    run_stream(read_stream_table(spark, folder, "alert_rule_updates", max_files), batch, f"{base}/checkpoint")
-    return latest_per_key(spark.read.parquet(f"{base}/subscribers"), ["sensor_id"], "seq").select("sensor_id", "subscribers")
+    run_stream(maps, batch, f"{base}/checkpoint")
+    table = sinks.read_batches(spark, f"{base}/subscribers", SUBSCRIBERS)
+    return latest_per_key(table, ["sensor_id"], "seq").select("sensor_id", "subscribers")
 
 
 # --- keyed-state streams ----------------------------------------------------------------
@@ -176,8 +204,8 @@ def smoothed_updates_stream(spark: SparkSession, folder: str, max_files: int | N
     base = _paths(spark, "smoothed_updates_stream", folder)
     out = sensor_feeds_stream(reading_changes(_readings_stream(spark, folder, max_files)), True, False, False)
     cols = ["seq", "sensor_id", "window_start_ms", "current_temp", "reading_ts"]
-    run_stream(out, lambda df, e: sinks.append_new(df.select(*cols), f"{base}/updates", ["seq"]), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/updates")
+    run_stream(out, lambda df, e: sinks.write_batch(df.select(*cols), f"{base}/updates", e), f"{base}/checkpoint")
+    return sinks.read_batches(spark, f"{base}/updates", UPDATES)
 
 
 def smoothed_windows_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -189,10 +217,10 @@ def smoothed_windows_stream(spark: SparkSession, folder: str, max_files: int | N
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.select(*keys, (F.col("window_start_ms") + F.lit(300_000)).alias("window_end_ms"), "seq",
                          "current_temp", "reading_ts")
-        sinks.upsert_latest(latest_per_key(rows, keys, "seq"), f"{base}/windows", keys, "seq")
+        sinks.write_batch(latest_per_key(rows, keys, "seq"), f"{base}/windows", epoch)
 
     run_stream(out, batch, f"{base}/checkpoint")
-    return latest_per_key(spark.read.parquet(f"{base}/windows"), keys, "seq")
+    return latest_per_key(sinks.read_batches(spark, f"{base}/windows", WINDOWS), keys, "seq")
 
 
 def latest_by_sensor_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -201,18 +229,19 @@ def latest_by_sensor_stream(spark: SparkSession, folder: str, max_files: int | N
 
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.select("sensor_id", "seq", "current_temp", "reading_ts")
-        sinks.upsert_latest(latest_per_key(rows, ["sensor_id"], "seq"), f"{base}/latest", ["sensor_id"], "seq")
+        sinks.write_batch(latest_per_key(rows, ["sensor_id"], "seq"), f"{base}/latest", epoch)
 
     run_stream(out, batch, f"{base}/checkpoint")
-    return latest_per_key(spark.read.parquet(f"{base}/latest"), ["sensor_id"], "seq")
+    latest = sinks.read_batches(spark, f"{base}/latest", LATEST)
+    return latest_per_key(latest, ["sensor_id"], "seq")
 
 
 def _current(spark, folder, job, readings: DataFrame) -> DataFrame:
     base = _paths(spark, job, folder)
     out = sensor_feeds_stream(reading_changes(readings), False, True, False)
     cols = ["seq", "sensor_id", "current_temp", "reading_ts"]
-    run_stream(out, lambda df, e: sinks.append_new(df.select(*cols), f"{base}/current", ["seq"]), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/current")
+    run_stream(out, lambda df, e: sinks.write_batch(df.select(*cols), f"{base}/current", e), f"{base}/checkpoint")
+    return sinks.read_batches(spark, f"{base}/current", schemas.CURRENT)
 
 
 def current_feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -231,8 +260,8 @@ def current_feed_from_log_stream(spark: SparkSession, folder: str, max_files: in
 def _alerts(spark, folder, job, changes: DataFrame) -> DataFrame:
     base = _paths(spark, job, folder)
     out = sensor_feeds_stream(changes, False, False, True)
-    run_stream(out, lambda df, e: sinks.append_new(df.select(*ALERT_COLUMNS), f"{base}/alerts", ALERT_KEY), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/alerts")
+    run_stream(out, lambda df, e: sinks.write_batch(df.select(*ALERT_COLUMNS), f"{base}/alerts", e), f"{base}/checkpoint")
+    return sinks.read_batches(spark, f"{base}/alerts", schemas.ALERTS)
 
 
 def alert_feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

@@ -165,3 +165,38 @@ def state_function(updates: bool, current: bool, alerts: bool):
         yield pd.DataFrame(out, columns=OUTPUT.fieldNames())
 
     return fn
+
+
+SUBSCRIBERS_STATE = T.StructType([T.StructField("lists_json", T.StringType())])
+SUBSCRIBERS_OUTPUT = T.StructType(
+    [
+        T.StructField("sensor_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("subscribers_json", T.StringType()),
+    ]
+)
+
+
+def subscribers_function():
+    """``applyInPandasWithState`` function keyed by sensor_id over valid rule updates
+    (seq, user_id, alerts_json): keeps each user's newest list (an older update arriving
+    later never replaces a newer one) and emits the sensor's whole map when it changed."""
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        lists = json.loads(state.get[0]) if state.exists else {}
+        changed = False
+        for r in rows.itertuples(index=False):
+            have = lists.get(r.user_id)
+            if have is None or int(r.seq) > have[0]:
+                lists[r.user_id] = [int(r.seq), r.alerts_json]
+                changed = True
+        state.update((json.dumps(lists),))
+        if not changed:
+            yield pd.DataFrame([], columns=SUBSCRIBERS_OUTPUT.fieldNames())
+            return
+        body = ",".join(f"{json.dumps(u)}:{a}" for u, (_, a) in lists.items())
+        top = max(s for s, _ in lists.values())
+        yield pd.DataFrame([(key[0], top, "{" + body + "}")], columns=SUBSCRIBERS_OUTPUT.fieldNames())
+
+    return fn
