@@ -126,3 +126,55 @@ def rule_reason(key, value):
     if key is None:
         return "missing_key", None
     return None, [(a.get("name"), number(a["tempFrom"], True)[1], number(a["tempTo"], True)[1]) for a in alerts]
+
+
+def reading_request(path, body):
+    """(key, t, p) when a /temp request binds, else None."""
+    if path != "/temp" or not body:
+        return None
+    o = strict_object(body)
+    if o is None:
+        return None
+    vals = []
+    for f in ("t", "p"):
+        v = o.get(f)
+        ok, x = number(v) if v is not None else (True, None)
+        if not ok:
+            return None
+        vals.append(x)
+    if o.get("timestamp") is not None and iso_local(o["timestamp"]) is None:
+        return None
+    return o.get("sensorId"), vals[0], vals[1]
+
+
+def rule_request(path, body):
+    """(key, user, sensor, [(name, from, to, interval)]) when a /temp/configuration request binds."""
+    if path != "/temp/configuration" or not body:
+        return None
+    o = strict_object(body)
+    if o is None:
+        return None
+    alerts = o.get("alerts")
+    if alerts is not None and (not isinstance(alerts, list) or any(a is not None and not isinstance(a, dict) for a in alerts)):
+        return None
+    rules = None
+    if alerts is not None:
+        rules = []
+        for a in alerts:
+            if a is None:
+                rules.append(None)
+                continue
+            bounds = []
+            for f in ("tempFrom", "tempTo"):
+                v = a.get(f)
+                ok, x = number(v) if v is not None else (True, None)
+                if not ok:
+                    return None
+                bounds.append(x)
+            iv = a.get("interval")
+            if iv is not None and not _integral(iv):
+                return None
+            rules.append((a.get("name"), bounds[0], bounds[1], None if iv is None else int(float(iv))))
+    user, sensor = o.get("userId"), o.get("sensorId")
+    key = ("null" if user is None else str(user)) + ("null" if sensor is None else str(sensor))
+    return key, user, sensor, rules
