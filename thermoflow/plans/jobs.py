@@ -163,13 +163,7 @@ def sensor_feeds(spark: SparkSession, folder: str) -> DataFrame:
     updates = sinks.append_new(windows.smoothed_updates(_readings(spark, folder)), f"{base}/updates", ["seq"])
     cur = sinks.append_new(feeds.current_from_updates(updates), f"{base}/current", ["seq"])
     alerts = sinks.append_new(feeds.alerts_from_updates(updates, _rule_updates(spark, folder)), f"{base}/alerts", ALERT_KEY)
-    tagged_cur = cur.select(
-        F.lit("current").alias("feed"), "seq", F.lit(None).cast("int").alias("rule_pos"), "sensor_id",
-        F.lit(None).cast("string").alias("target_id"), F.lit(None).cast("string").alias("email"),
-        F.lit(None).cast("string").alias("name"), "current_temp", "reading_ts",
-        F.lit(None).cast("string").alias("message"), F.lit(None).cast("bigint").alias("record_ms"),
-    )
-    return tagged_cur.unionByName(alerts.select(F.lit("alert").alias("feed"), *feeds.ALERT_COLUMNS))
+    return feeds.tag_current(cur).unionByName(feeds.tag_alerts(alerts))
 
 
 def publish_current_log(spark: SparkSession, folder: str) -> DataFrame:
