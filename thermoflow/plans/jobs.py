@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from thermoflow.operators import notify, rules, throttle, windows
 from thermoflow.plans import feeds
-from thermoflow.session import job_path
+from thermoflow.session import job_path, materialize
 from thermoflow.sources import ingest, logs, sinks
 from thermoflow.sources.tables import read_table
 
@@ -180,8 +180,12 @@ def publish_alert_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, folder: str, table: str, decoder, columns, job: str):
+    """(typed rows, rejects table) of a log. The log is parsed once: the decoded rows are
+    checkpointed (raw text kept only for rejected records) and both outputs, and every
+    later step, read that instead of parsing the JSON again."""
     decoded = decoder(read_table(spark, folder, table))
-    ok, rejects = logs.split(decoded, columns)
+    slim = materialize(decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
+    ok, rejects = logs.split(slim, columns)
     return ok, sinks.append_new(rejects, _path(spark, job, folder, "rejects"), ["seq"])
 
 
