@@ -3,6 +3,7 @@ go backwards, repeated seqs and random cuts into batches."""
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -92,3 +93,25 @@ def test_fold_equals_loop(rows, cuts, last_only):
     out = list(_fold_batches(_cut(dup, cuts), last_only))
     got = pd.concat(out) if out else dup.iloc[:0]
     assert [(r.seq, r.sensor_id, r.window_start_ms, r.current_temp) for r in got.itertuples()] == expected
+
+
+@settings(max_examples=60, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.floats(-60, 60, allow_nan=False),
+            st.sampled_from([0.1, 0.2, 0.15, -0.0, 1e300, -1e300, 5e-310, 1e-200]),
+            st.integers(-4000, 4000).map(lambda i: i / 100),
+        ),
+        min_size=1,
+        max_size=1200,
+    ),
+    st.floats(-100, 100, allow_nan=False),
+)
+def test_block_fold_is_bit_identical_to_steps(values, seed):
+    from thermoflow.operators.windows import _fold_continue, _fold_loop
+
+    temps = np.array(values, dtype=np.float64)
+    got = _fold_continue(seed, temps)
+    want = _fold_loop(seed, temps)
+    assert got.tobytes() == want.tobytes()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,55 +103,91 @@ UPDATES_SCHEMA = T.StructType(
 )
 
 
+_BLOCK = 256
+_POW_IN = np.ldexp(1.0, np.arange(_BLOCK))
+_POW_OUT = np.ldexp(1.0, np.arange(1, _BLOCK + 1))
+
+
+def _fold_loop(v: float, temps: np.ndarray) -> np.ndarray:
+    out = np.empty(len(temps))
+    for i, t in enumerate(temps.tolist()):
+        v = (v + t) / 2
+        out[i] = v
+    return out
+
+
+def _fold_continue(v: float, temps: np.ndarray) -> np.ndarray:
+    """Running values of ``v = (v + t) / 2`` over ``temps`` from ``v``, bit-identical to
+    the step-by-step loop.
+
+    Scaling by a power of two is exact, so with ``u_j = 2**j * v_j`` the step becomes
+    ``u_j = u_(j-1) + 2**(j-1) * t_j`` with the same rounding: a sequential cumulative sum.
+    Blocks of 256 keep the powers in range; a block that would overflow or reach
+    subnormal values is replayed step by step."""
+    out = np.empty(len(temps))
+    for a in range(0, len(temps), _BLOCK):
+        blk = temps[a : a + _BLOCK]
+        k = len(blk)
+        with np.errstate(over="ignore", invalid="ignore"):
+            u = np.cumsum(np.concatenate(([v], blk * _POW_IN[:k])))
+            vals = u[1:] / _POW_OUT[:k]
+        tiny = np.abs(vals[vals != 0]).min(initial=1.0) < 2.0**-1000
+        if not np.isfinite(u).all() or tiny:
+            vals = _fold_loop(v, blk)
+        out[a : a + k] = vals
+        v = float(vals[-1])
+    return out
+
+
 def _fold_batches(batches: Iterator[pd.DataFrame], last_only: bool) -> Iterator[pd.DataFrame]:
     """Halving fold over rows sorted by (sensor, window, seq), state carried across Arrow
     batches. Copies (a repeated seq) are skipped. With ``last_only`` only the final
     update of each (sensor, window) is emitted."""
-    key = None
+    key = None  # (sensor, window) of the last kept row seen
     last_seq = None
     v = 0.0
-    pending = None
+    pending = None  # last row of the previous batch when its group may continue
+    cols = UPDATES_SCHEMA.fieldNames()
     for pdf in batches:
         if pdf.empty:
             continue
-        sensors = pdf["sensor_id"].tolist()
-        windows = pdf["window_start_ms"].tolist()
-        seqs = pdf["seq"].tolist()
-        temps = pdf["t"].tolist()
-        n = len(seqs)
-        values = [0.0] * n
-        keep = [True] * n
-        group_end = [False] * n
-        prev_kept = -1
-        for i in range(n):
-            k = (sensors[i], windows[i])
-            if k != key:
-                if prev_kept >= 0:
-                    group_end[prev_kept] = True
-                elif pending is not None:
-                    yield pending
-                    pending = None
-                key = k
-                v = temps[i]
-            elif seqs[i] == last_seq:
-                keep[i] = False
-                continue
+        seqs = pdf["seq"].to_numpy(dtype=np.int64)
+        s_all = pdf["sensor_id"].to_numpy(dtype=object)
+        w_all = pdf["window_start_ms"].to_numpy(dtype=np.int64)
+        first_copy = last_seq is not None and seqs[0] == last_seq and (s_all[0], int(w_all[0])) == key
+        copies = (seqs[1:] == seqs[:-1]) & (s_all[1:] == s_all[:-1]) & (w_all[1:] == w_all[:-1])
+        pdf = pdf[np.r_[not first_copy, ~copies]]
+        seqs = pdf["seq"].to_numpy(dtype=np.int64)
+        if pdf.empty:
+            continue
+        sensors = pdf["sensor_id"].to_numpy(dtype=object)
+        wins = pdf["window_start_ms"].to_numpy(dtype=np.int64)
+        temps = pdf["t"].to_numpy(dtype=np.float64)
+        n = len(pdf)
+        starts_new = np.r_[(sensors[0], int(wins[0])) != key, (sensors[1:] != sensors[:-1]) | (wins[1:] != wins[:-1])]
+        bounds = np.flatnonzero(starts_new).tolist()
+        values = np.empty(n)
+        segments = ([0] if not starts_new[0] else []) + bounds
+        for i, a in enumerate(segments):
+            b = segments[i + 1] if i + 1 < len(segments) else n
+            if starts_new[a]:
+                values[a] = temps[a]
+                values[a + 1 : b] = _fold_continue(float(temps[a]), temps[a + 1 : b])
             else:
-                v = (v + temps[i]) / 2
-            last_seq = seqs[i]
-            values[i] = v
-            prev_kept = i
-        out = pdf.assign(current_temp=values)[[c for c in UPDATES_SCHEMA.fieldNames()]]
+                values[a:b] = _fold_continue(v, temps[a:b])
+            v = float(values[b - 1])
+        key = (sensors[-1], int(wins[-1]))
+        last_seq = int(seqs[-1])
+        out = pdf.assign(current_temp=values)[cols]
         if not last_only:
-            yield out[keep]
+            yield out
             continue
-        if prev_kept >= 0 and pending is not None:
-            # the batch's first kept row continued the pending group, so the pending row is not its end
-            pending = None
-        ends = out[group_end]
-        if len(ends):
-            yield ends
-        pending = out.iloc[[prev_kept]] if prev_kept >= 0 else pending
+        if pending is not None and starts_new[0]:
+            yield pending
+        ends = np.r_[starts_new[1:], False]
+        if ends.any():
+            yield out[ends]
+        pending = out.iloc[[n - 1]]
     if last_only and pending is not None:
         yield pending
 
