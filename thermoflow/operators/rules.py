@@ -148,8 +148,11 @@ def join_changes(updates: DataFrame, rule_updates: DataFrame, readings: DataFram
     changes = prefix.fill_forward(changes, ["sensor_id"], "seq", "value", "value_asof")
 
     pairs = valid.select("sensor_id", F.col("user_id")).distinct()
-    per_user = changes.join(pairs, "sensor_id", "inner").withColumn(
-        "own_list", F.when((F.col("kind") == "rules") & (F.col("author") == F.col("user_id")), F.col("list"))
+    per_user = (
+        changes.drop("value")
+        .join(pairs, "sensor_id", "inner")
+        .withColumn("own_list", F.when((F.col("kind") == "rules") & (F.col("author") == F.col("user_id")), F.col("list")))
+        .drop("list", "author")
     )
     per_user = prefix.fill_forward(per_user, ["sensor_id", "user_id"], "seq", "own_list", "in_force")
     return per_user.filter(F.col("value_asof").isNotNull() & F.col("in_force").isNotNull()).select(
