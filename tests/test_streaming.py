@@ -113,3 +113,9 @@ def test_ingest_stream_routes_each_request_once(spark, cut_inputs):
     assert got.count() == got.select("request_id").distinct().count()
     assert sorted(got.filter("topic = 'temperatures'").drop("topic").collect()) == sorted(temps.collect())
     assert sorted(got.filter("topic = 'alert-configurations'").drop("topic").collect()) == sorted(confs.collect())
+
+
+def test_stream_with_no_input_yet_is_empty(spark, tmp_path):
+    folder = str(tmp_path / "nothing")
+    os.makedirs(folder)
+    assert sjobs.current_feed_stream(spark, folder).count() == 0

@@ -88,5 +88,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows written by :func:`write_batch` under ``path`` (the batch folder is not a column)."""
-    return spark.read.schema(schema).parquet(f"{path}/batch=*")
+    """All rows written by :func:`write_batch` under ``path`` (the batch folder is not a
+    column); empty when no micro-batch has run yet."""
+    try:
+        df = spark.read.schema(schema).parquet(f"{path}/batch=*")
+        df.schema
+        return df
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
