@@ -19,10 +19,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoflow.session import materialize
+
 CHUNK = "_chunk"
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
 # Session setting that overrides the target chunk size.
 ROWS_PER_CHUNK_CONF = "thermoflow.scan.rowsPerChunk"
+# Session setting: the most keys whose chunk widths are broadcast to the rows.
+MAX_BROADCAST_KEYS_CONF = "thermoflow.scan.maxBroadcastKeys"
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def chunk_stats(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -43,22 +48,34 @@ def with_chunks(
     size defaults to the session setting ``thermoflow.scan.rowsPerChunk`` (about a million).
 
     ``stats`` (from :func:`chunk_stats`) may come from a cheaper source that covers the
-    rows; any chunking is correct, the statistics only balance the chunks."""
+    rows; any chunking is correct, the statistics only balance the chunks. The per-key
+    statistics are checkpointed and counted: up to ``thermoflow.scan.maxBroadcastKeys``
+    (default two million) keys they are
+    broadcast to the rows (no shuffle of the rows by key, which a hot key would skew);
+    beyond that one global width, from the totals, cuts every key without any join."""
     keys = list(keys)
+    spark = df.sparkSession
     if rows_per_chunk is None:
-        rows_per_chunk = int(df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
+        rows_per_chunk = int(spark.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
     if stats is None:
         stats = chunk_stats(df, keys, order)
-    chunks = F.ceil(F.col("_n") / F.lit(rows_per_chunk))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / chunks)).cast("bigint")
-    stats = stats.select(*keys, "_lo", width.alias("_width"))
-    chunk = F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("bigint")
-    # rows outside the statistics' range (a cheaper source may miss them) fall into the edge chunks
-    return (
-        df.join(stats, keys, "left")
-        .withColumn(CHUNK, F.coalesce(F.greatest(F.lit(0), chunk), F.lit(0)))
-        .drop("_lo", "_width")
-    )
+    stats = materialize(stats)
+    max_keys = int(spark.conf.get(MAX_BROADCAST_KEYS_CONF, str(MAX_BROADCAST_KEYS)))
+    if stats.count() <= max_keys:
+        chunks = F.ceil(F.col("_n") / F.lit(rows_per_chunk))
+        width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / chunks)).cast("bigint")
+        per_key = F.broadcast(stats.select(*keys, "_lo", width.alias("_width")))
+        chunk = F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("bigint")
+        # rows outside the statistics' range (a cheaper source may miss them) fall into the edge chunks
+        return (
+            df.join(per_key, keys, "left")
+            .withColumn(CHUNK, F.coalesce(F.greatest(F.lit(0), chunk), F.lit(0)))
+            .drop("_lo", "_width")
+        )
+    total = stats.agg(F.sum("_n").alias("n"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+    width = max(1, -(-(total.hi - total.lo + 1) * rows_per_chunk // max(1, total.n)))
+    chunk = F.floor((F.col(order) - F.lit(total.lo)) / F.lit(width)).cast("bigint")
+    return df.withColumn(CHUNK, F.greatest(F.lit(0), chunk))
 
 
 def _carry(summary: DataFrame, keys: list[str], col: str, agg, frame: tuple[int, int], out: str) -> DataFrame:
@@ -66,12 +83,16 @@ def _carry(summary: DataFrame, keys: list[str], col: str, agg, frame: tuple[int,
     return summary.select(*keys, CHUNK, agg(F.col(col)).over(w).alias(out))
 
 
-def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str) -> DataFrame:
+def running_max_before(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, shuffle: bool = True
+) -> DataFrame:
     """``out`` = max of ``value`` over rows of the same key with a smaller ``order``
-    (null when there is none). ``df`` must carry ``_chunk`` from :func:`with_chunks`."""
+    (null when there is none). ``df`` must carry ``_chunk`` from :func:`with_chunks`;
+    ``shuffle=False`` when it is already hash-partitioned on (keys, chunk)."""
     keys = list(keys)
     kc = keys + [CHUNK]
-    df = df.repartition(*kc)
+    if shuffle:
+        df = df.repartition(*kc)
     inner = Window.partitionBy(*kc).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     summary = df.groupBy(*kc).agg(F.max(value).alias("_cmax"))
     carry = _carry(summary, keys, "_cmax", F.max, (Window.unboundedPreceding, -1), "_carry")

@@ -68,15 +68,22 @@ def mark_late(windowed: DataFrame, scope: Sequence[str] = SENSOR_SCOPE, firsts_f
 
 def stream_time(readings: DataFrame, scope: Sequence[str] = SENSOR_SCOPE) -> DataFrame:
     """Add ``stream_time_ms``: the largest record time among readings of the same scope
-    with a smaller ``seq`` (null for the first). Expects one row per ``seq``."""
-    chunked = prefix.with_chunks(readings, scope, "seq")
-    return prefix.running_max_before(chunked, scope, "seq", "record_ms", "stream_time_ms").drop(prefix.CHUNK)
+    with a smaller ``seq`` (null for the first), one row per ``seq``.
+
+    Copies of a reading share scope and seq, hence chunk, so they are removed inside the
+    (scope, chunk) partitioning the scan needs anyway: one shuffle for both."""
+    scope = list(scope)
+    chunked = prefix.with_chunks(readings, scope, "seq").repartition(*scope, prefix.CHUNK)
+    deduped = chunked.dropDuplicates([*scope, prefix.CHUNK, "seq"])
+    return prefix.running_max_before(deduped, scope, "seq", "record_ms", "stream_time_ms", shuffle=False).drop(
+        prefix.CHUNK
+    )
 
 
 def late_flags(readings: DataFrame, scope: Sequence[str] = SENSOR_SCOPE, size_ms: int = WINDOW_MS) -> DataFrame:
-    """One row per reading with its window, stream time and whether it is late."""
-    r = assign_windows(dedupe_by_seq(clean_readings(readings)), size_ms)
-    r = stream_time(r, scope)
+    """One row per reading (copies counted once) with its window, stream time and whether
+    it is late."""
+    r = stream_time(assign_windows(clean_readings(readings), size_ms), scope)
     return r.withColumn("late", F.coalesce(F.col("window_end_ms") <= F.col("stream_time_ms"), F.lit(False)))
 
 
