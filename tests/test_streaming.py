@@ -64,6 +64,7 @@ PAIRS = [
     ("decode_rule_log_stream", "decode_rule_log"),
     ("notification_outbox_stream", "notification_outbox"),
     ("alert_feed_from_logs_stream", "alert_feed_from_logs"),
+    ("sensor_feeds_stream", "sensor_feeds"),
 ]
 
 

@@ -181,7 +181,7 @@ def rule_changes(rule_updates: DataFrame) -> DataFrame:
     )
 
 
-def sensor_feeds_stream(changes: DataFrame, updates: bool, current: bool, alerts: bool) -> DataFrame:
+def keyed_feeds(changes: DataFrame, updates: bool, current: bool, alerts: bool) -> DataFrame:
     """The per-sensor state operator over a stream of reading and rule changes."""
     return changes.groupBy("sensor_id").applyInPandasWithState(
         sensor_state.state_function(updates, current, alerts),
@@ -202,7 +202,7 @@ def _rules_stream(spark, folder, max_files):
 
 def smoothed_updates_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     base = _paths(spark, "smoothed_updates_stream", folder)
-    out = sensor_feeds_stream(reading_changes(_readings_stream(spark, folder, max_files)), True, False, False)
+    out = keyed_feeds(reading_changes(_readings_stream(spark, folder, max_files)), True, False, False)
     cols = ["seq", "sensor_id", "window_start_ms", "current_temp", "reading_ts"]
     run_stream(out, lambda df, e: sinks.write_batch(df.select(*cols), f"{base}/updates", e), f"{base}/checkpoint")
     return sinks.read_batches(spark, f"{base}/updates", UPDATES)
@@ -212,7 +212,7 @@ def smoothed_windows_stream(spark: SparkSession, folder: str, max_files: int | N
     """Upsert every touched window's latest value into a table keyed by (sensor, window)."""
     base = _paths(spark, "smoothed_windows_stream", folder)
     keys = ["sensor_id", "window_start_ms"]
-    out = sensor_feeds_stream(reading_changes(_readings_stream(spark, folder, max_files)), True, False, False)
+    out = keyed_feeds(reading_changes(_readings_stream(spark, folder, max_files)), True, False, False)
 
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.select(*keys, (F.col("window_start_ms") + F.lit(300_000)).alias("window_end_ms"), "seq",
@@ -225,7 +225,7 @@ def smoothed_windows_stream(spark: SparkSession, folder: str, max_files: int | N
 
 def latest_by_sensor_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     base = _paths(spark, "latest_by_sensor_stream", folder)
-    out = sensor_feeds_stream(reading_changes(_readings_stream(spark, folder, max_files)), True, False, False)
+    out = keyed_feeds(reading_changes(_readings_stream(spark, folder, max_files)), True, False, False)
 
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.select("sensor_id", "seq", "current_temp", "reading_ts")
@@ -238,7 +238,7 @@ def latest_by_sensor_stream(spark: SparkSession, folder: str, max_files: int | N
 
 def _current(spark, folder, job, readings: DataFrame) -> DataFrame:
     base = _paths(spark, job, folder)
-    out = sensor_feeds_stream(reading_changes(readings), False, True, False)
+    out = keyed_feeds(reading_changes(readings), False, True, False)
     cols = ["seq", "sensor_id", "current_temp", "reading_ts"]
     run_stream(out, lambda df, e: sinks.write_batch(df.select(*cols), f"{base}/current", e), f"{base}/checkpoint")
     return sinks.read_batches(spark, f"{base}/current", schemas.CURRENT)
@@ -259,7 +259,7 @@ def current_feed_from_log_stream(spark: SparkSession, folder: str, max_files: in
 
 def _alerts(spark, folder, job, changes: DataFrame) -> DataFrame:
     base = _paths(spark, job, folder)
-    out = sensor_feeds_stream(changes, False, False, True)
+    out = keyed_feeds(changes, False, False, True)
     run_stream(out, lambda df, e: sinks.write_batch(df.select(*ALERT_COLUMNS), f"{base}/alerts", e), f"{base}/checkpoint")
     return sinks.read_batches(spark, f"{base}/alerts", schemas.ALERTS)
 
@@ -283,3 +283,28 @@ def alert_feed_from_logs_stream(spark: SparkSession, folder: str, max_files: int
         rule_changes(confs.filter(F.col("reason").isNull()))
     )
     return _alerts(spark, folder, job, changes)
+
+
+FEED_COLUMNS = ["feed", "seq", "rule_pos", "sensor_id", "target_id", "email", "name", "current_temp", "reading_ts",
+                "message", "record_ms"]
+FEEDS = _struct(
+    ("feed", _S), ("seq", _L), ("rule_pos", T.IntegerType()), ("sensor_id", _S), ("target_id", _S), ("email", _S),
+    ("name", _S), ("current_temp", _D), ("reading_ts", _TS), ("message", _S), ("record_ms", _L),
+)
+
+
+def sensor_feeds_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Both feeds from one per-sensor state: the throttled current values (feed 'current')
+    and the alerts (feed 'alert'), in one table; columns a feed lacks are null."""
+    base = _paths(spark, "sensor_feeds_stream", folder)
+    changes = reading_changes(_readings_stream(spark, folder, max_files)).unionByName(
+        rule_changes(_rules_stream(spark, folder, max_files))
+    )
+    out = keyed_feeds(changes, False, True, True)
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        sinks.write_batch(df.select(*FEED_COLUMNS), f"{base}/feeds", epoch)
+
+    run_stream(out, batch, f"{base}/checkpoint")
+    return sinks.read_batches(spark, f"{base}/feeds", FEEDS)
+
