@@ -8,9 +8,13 @@ library version is part of the path, so a release that changes results starts ne
 
 from __future__ import annotations
 
+import atexit
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_staged: list = []
 
 
 def output_root(spark: SparkSession) -> str:
@@ -28,8 +32,22 @@ def job_path(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{output_root(spark)}/thermoflow/{__version__}/{job}/{digest}"
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
-    checkpoint folder, for results that several later steps read (such as the smoothed
-    updates behind both sides of the change join). Survives the loss of executors."""
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, as a parquet table in the shared checkpoint folder, and read it back.
+
+    For results that several later steps read. The table cuts the lineage, survives the loss
+    of executors and is deleted when the process ends, since lazily returned results may
+    still read it until then."""
+    spark = df.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{output_root(spark)}/thermoflow/staged/{uuid.uuid4().hex}")
+    _staged.append((path, path.getFileSystem(spark._jsc.hadoopConfiguration())))
+    df.write.parquet(path.toString())
+    return spark.read.schema(df.schema).parquet(path.toString())
+
+
+@atexit.register
+def _drop_staged() -> None:
+    """Delete the tables this process staged."""
+    while _staged:
+        path, files = _staged.pop()
+        files.delete(path, True)
