@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm import language, mixing, packing, simhash, toxicity
+from thermoflow.llm import language, mixing, neighbours, packing, scoring, sharding, simhash, token_counts, toxicity, vector_dedup
+from thermoflow.session import job_path
 
 FOLDS = 5
 
@@ -59,3 +60,36 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near duplicates."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), shingle=4, max_bits=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, searched among all."""
+    rows = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), k=5)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links and group at a cosine of 0.95 or more."""
+    found = vector_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"), least_cosine=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 shards of equally many documents."""
+    placed = sharding.assign_shards(table(spark, folder, "documents"), shards=40)
+    return placed.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability, with one fold held out from the model."""
+    return held_out(scoring.score_texts(table(spark, folder, "documents"), fold() != 1), of=1)
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, after loading all documents as one
+    batch. Running it again commits the same batch and leaves the totals as they are."""
+    store = job_path(spark, "token_totals", folder)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = token_counts.count_tokens(table(spark, folder, "documents"), tokenizer, "word_bpe_49k")
+    token_counts.commit(token_counts.inserted(counts), store, "documents")
+    return token_counts.totals(spark, store)
