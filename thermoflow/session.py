@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import atexit
 import hashlib
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,13 @@ _staged: list = []
 
 
 def output_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The folder in ``spark.checkpoint.dir``. Where it is unset, a local session (one machine, as
+    in tests) gets a temporary folder; a cluster must name a shared one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="thermoflow-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output and checkpoints")
     return root.rstrip("/")
