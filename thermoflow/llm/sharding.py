@@ -70,10 +70,10 @@ def _moved(state: DataFrame, shards: int, most: float, turn: int) -> DataFrame:
     let_in = {r.shard: min(1.0, max(room.get(r.shard, most) + leaving.get(r.shard, 0), 0) / r.coming) for r in coming.collect()}
     chance = F.element_at(F.array(*[F.lit(float(let_in.get(s, 1.0))) for s in range(shards)]), F.col("target") + 1)
     draw = F.pmod(F.xxhash64("unit", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-    goes = F.coalesce((F.col("target") != F.col("shard")) & (draw < chance), F.lit(False))
-    return state.join(wanted, "unit", "left").select(
-        "doc_id", "size", "text_crc32", "unit", F.when(goes, F.col("target")).otherwise(F.col("shard")).alias("shard"), goes.alias("moved")
-    )
+    goes = (F.col("target") != F.col("shard")) & (draw < chance)
+    columns = ["doc_id", "size", "text_crc32", "unit"]
+    linked = state.join(wanted, "unit").select(*columns, F.when(goes, F.col("target")).otherwise(F.col("shard")).alias("shard"), goes.alias("moved"))
+    return linked.unionByName(state.where("unit is null").select(*columns, "shard", F.lit(False).alias("moved")))
 
 
 def _levelled(state: DataFrame, shards: int, total: int) -> DataFrame:
