@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from thermoflow.plans import jobs
+from thermoflow.session import job_path
 from thermoflow.streaming import jobs as sjobs
 
 TABLES = ["sensor_readings", "alert_rule_updates", "temperature_log", "alert_config_log", "temperature_alert_log", "http_requests"]
@@ -65,6 +66,7 @@ PAIRS = [
     ("notification_outbox_stream", "notification_outbox"),
     ("alert_feed_from_logs_stream", "alert_feed_from_logs"),
     ("sensor_feeds_stream", "sensor_feeds"),
+    ("alert_deliveries_stream", "alert_deliveries"),
 ]
 
 
@@ -120,3 +122,29 @@ def test_stream_with_no_input_yet_is_empty(spark, tmp_path):
     folder = str(tmp_path / "nothing")
     os.makedirs(folder)
     assert sjobs.current_feed_stream(spark, folder).count() == 0
+
+
+@pytest.mark.parametrize("stream_job,batch_job", [("alert_feed_stream", "alert_feed"), ("sensor_feeds_stream", "sensor_feeds")])
+def test_tables_of_unequal_part_files_give_the_batch_result(spark, data_dir, tmp_path, stream_job, batch_job):
+    """One table read ahead of the other loses nothing, and folders of part files are read."""
+    src, folder = f"{data_dir}/sf0.001", str(tmp_path / "parts")
+    spark.read.parquet(f"{src}/sensor_readings.parquet").repartition(5, "seq").write.parquet(f"{folder}/sensor_readings.parquet")
+    spark.read.parquet(f"{src}/alert_rule_updates.parquet").coalesce(1).write.parquet(f"{folder}/alert_rule_updates.parquet")
+    got = getattr(sjobs, stream_job)(spark, folder, max_files=1)
+    expected = getattr(jobs, batch_job)(spark, src)
+    assert compare.diff(compare.spark_rows(got), compare.spark_rows(expected)) is None
+
+
+def test_a_batch_that_failed_half_way_or_before_its_commit_is_done_once(spark, data_dir, tmp_path):
+    src, folder = f"{data_dir}/sf0.001", str(tmp_path / "replay")
+    os.makedirs(folder)
+    shutil.copy(f"{src}/sensor_readings.parquet", folder)
+    first = sorted(sjobs.current_feed_stream(spark, folder).collect())
+    base = job_path(spark, "current_feed_stream", folder).removeprefix("file:")
+    commits = [f for f in os.listdir(f"{base}/checkpoint/commits") if f.lstrip(".").split(".")[0].isdigit()]
+    last = max(int(f) for f in commits if f.isdigit())
+    for name in commits:
+        if name.lstrip(".").split(".")[0] == str(last):
+            os.remove(f"{base}/checkpoint/commits/{name}")
+    os.remove(f"{base}/current/batch={last}/_SUCCESS")
+    assert sorted(sjobs.current_feed_stream(spark, folder).collect()) == first

@@ -33,13 +33,24 @@ def text_fields(*names: str) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
+#: Fields that hold text; an object or a list in one of them is a type error.
+TEXT_FIELDS = ("userId", "sensorId", "targetId", "name", "message", "email")
+END = "_end_"
+
+
 def parse_object(value: Column, schema: T.StructType) -> Column:
     """The struct of ``value`` read as one strict JSON object, or null.
 
-    Wrapping the text in brackets and requiring a one-element array rejects trailing
-    content and concatenated objects, which a plain ``from_json`` would ignore."""
-    arr = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema), STRICT_OPTIONS)
-    return F.when(value.rlike(r"^\s*\{") & (F.size(arr) == 1), F.try_element_at(arr, F.lit(1)))
+    The text is read as the first of two elements of an array, the second holding a hash of the
+    text. Anything after the object, such as another object or a bracket that ends the array
+    early, leaves other elements than these two. An object or list in a text field would be read
+    as its JSON text, so it is looked for in the value."""
+    end = F.xxhash64(value).cast("string")
+    marked = F.concat(F.lit("["), value, F.lit(f',{{"{END}":"'), end, F.lit('"}]'))
+    pair = F.from_json(marked, T.ArrayType(T.StructType([*schema.fields, T.StructField(END, T.StringType())])), STRICT_OPTIONS)
+    whole = (F.size(pair) == 2) & (F.try_element_at(pair, F.lit(2))[END] == end)
+    nested = value.rlike(rf'"({"|".join(TEXT_FIELDS)})"\s*:\s*[\[{{]')
+    return F.when(value.rlike(r"^\s*\{") & ~nested & whole, F.try_element_at(pair, F.lit(1)))
 
 
 def with_parsed(df: DataFrame, value: Column, schema: T.StructType, name: str) -> DataFrame:

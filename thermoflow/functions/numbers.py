@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A decimal number as JSON or a quoted numeric string may hold it.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integral number; a zero fraction is accepted.
-INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?([eE]\+?0+)?$"
-# Spark renders an out-of-range JSON number literal (such as 1e400) as this text.
-OVERFLOW_TEXTS = ('"Infinity"', '"-Infinity"')
+INTEGER_PATTERN = r"^([+-]?[0-9]+)(\.0*)?([eE]\+?0+)?\z"
 
 
 def is_finite(c: Column) -> Column:
@@ -33,12 +31,9 @@ def number_value(text: Column) -> Column:
     return F.when(number_text_ok(text), text.try_cast("double"))
 
 
-def integer_text_ok(text: Column) -> Column:
-    return text.rlike(INTEGER_PATTERN) & number_value(text).between(-(2.0**63), 2.0**63 - 1)
-
-
 def integer_value(text: Column) -> Column:
-    return F.when(integer_text_ok(text), number_value(text).cast("bigint"))
+    """The bigint of an integral number's text, digit by digit, or null when it is not one."""
+    return F.when(text.rlike(INTEGER_PATTERN), F.regexp_extract(text, INTEGER_PATTERN, 1).try_cast("bigint"))
 
 
 def java_double(x: float | None) -> str | None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, then 'T' or one space, then HH:mm with optional :ss and a fraction of up to 9 digits.
-ISO_LOCAL_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})(:([0-9]{2})(\.([0-9]{1,9}))?)?$"
+ISO_LOCAL_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})(:([0-9]{2})(\.([0-9]{1,9}))?)?\z"
 
 
 
@@ -28,10 +28,6 @@ def parse_iso_local(text: Column) -> Column:
     return F.when(text.rlike(ISO_LOCAL_PATTERN), norm.try_cast("timestamp_ntz"))
 
 
-def iso_local_ok(text: Column) -> Column:
-    return parse_iso_local(text).isNotNull()
-
-
 def iso_local_text(ts: Column) -> Column:
     """Java LocalDateTime text: yyyy-MM-ddTHH:mm, then :ss unless seconds and fraction are
     zero, then the fraction when non-zero, in 3 digits for whole milliseconds, else 6."""

@@ -61,15 +61,6 @@ HTTP_REQUESTS = T.StructType(
     ]
 )
 
-REJECTS = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
 ALERTS = T.StructType(
     [
         T.StructField("seq", T.LongType()),

@@ -68,23 +68,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return df.groupBy(*keys).agg(latest.alias("_l")).select(*[F.col(f"_l.{c}").alias(c) for c in cols])
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.text(f"{folder}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``<path>/batch=<id>`` exactly once.
 
-    A micro-batch replayed after a failure carries the same id and rows; when its folder is
-    already committed the write is skipped, so each batch costs its own size rather than
-    a comparison with the whole table."""
-    folder = f"{path}/batch={batch_id}"
-    if not _committed(df.sparkSession, folder):
-        df.write.mode("append").parquet(folder)
+    A micro-batch replayed after a failure carries the same id and rows and writes its folder
+    again, whether the first attempt left it whole, half-written or not at all. Its plan always
+    runs, as keyed state is only committed by running it."""
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def committed_batches(spark: SparkSession, path: str) -> int:
+    """How many batches are complete under ``path``, counting from batch 0."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/_SUCCESS")
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder)
+    return len(found or [])
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -16,15 +16,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
-# Files per micro-batch by default. The keyed-state steps sort one key's rows of a
-# micro-batch in memory, so micro-batches are kept bounded even when a backlog is replayed.
+# Files per micro-batch by default, so that a backlog is read in bounded pieces.
 DEFAULT_MAX_FILES_PER_TRIGGER = 64
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a file stream: every parquet file under ``folder`` whose name
-    matches ``<name>*.parquet`` becomes input, oldest first, at most
-    ``max_files_per_trigger`` files per micro-batch."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """The same table as a file stream: every parquet file under ``folder`` whose name matches
+    ``<name>*.parquet``, and the part files of every folder of such a name, become input, oldest
+    first, at most ``max_files_per_trigger`` files per micro-batch."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
     reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

@@ -23,7 +23,7 @@ from thermoflow.sources import ingest, logs, sinks
 from thermoflow.sources.sinks import latest_per_key
 from thermoflow.sources.tables import read_stream_table
 from thermoflow.streaming import sensor_state
-
+from thermoflow.streaming.ordering import Source, ordered_changes, run_stream
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -36,6 +36,7 @@ WINDOWS = _struct(("sensor_id", _S), ("window_start_ms", _L), ("window_end_ms",
                   ("reading_ts", _TS))
 LATEST = _struct(("sensor_id", _S), ("seq", _L), ("current_temp", _D), ("reading_ts", _TS))
 OUTBOX = _struct(("delivery_id", _S), ("seq", _L), ("recipient", _S), ("subject", _S), ("body", _S))
+DELIVERIES = _struct(("seq", _L), ("target_id", _S), ("rule_pos", T.IntegerType()), ("recipient", _S), ("subject", _S), ("body", _S))
 LOG_RECORDS = _struct(("request_id", _L), ("key", _S), ("value", _S))
 LATEST_RULES = T.StructType(
     [T.StructField("user_id", T.StringType()), T.StructField("sensor_id", T.StringType()),
@@ -48,17 +49,6 @@ SUBSCRIBERS = T.StructType(
 ALERT_COLUMNS = ["seq", "rule_pos", "sensor_id", "target_id", "email", "name", "current_temp", "reading_ts", "message", "record_ms"]
 
 
-def run_stream(stream: DataFrame, handle_batch, checkpoint: str) -> None:
-    """Run ``handle_batch(batch_df, epoch)`` over all available input, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(handle_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
 def _paths(spark: SparkSession, job: str, folder: str) -> str:
     return job_path(spark, job, folder)
 
@@ -192,19 +182,51 @@ def keyed_feeds(changes: DataFrame, updates: bool, current: bool, alerts: bool)
     )
 
 
-def _readings_stream(spark, folder, max_files):
-    return read_stream_table(spark, folder, "sensor_readings", max_files)
+def _reading_source(spark, folder, max_files) -> dict[str, Source]:
+    return {"readings": (read_stream_table(spark, folder, "sensor_readings", max_files), lambda df, _: reading_changes(df))}
+
+
+def _rule_source(spark, folder, max_files) -> dict[str, Source]:
+    return {"rules": (read_stream_table(spark, folder, "alert_rule_updates", max_files), lambda df, _: rule_changes(df))}
+
+
+def _decoded(base: str, name: str, decoder, columns: list[str], to_changes):
+    """Decode a topic's micro-batch, quarantine its rejects and turn the rest into changes."""
+
+    def changes(df: DataFrame, epoch: int) -> DataFrame:
+        ok, rejects = logs.split(decoder(df), columns)
+        sinks.write_batch(rejects, f"{base}/rejects/{name}", epoch)
+        return to_changes(ok)
+
+    return changes
+
+
+def _reading_log_source(spark, folder, base, max_files) -> dict[str, Source]:
+    stream = read_stream_table(spark, folder, "temperature_log", max_files)
+    return {"readings": (stream, _decoded(base, "readings", logs.decode_readings, logs.READING_COLUMNS, reading_changes))}
+
+
+def _rule_log_source(spark, folder, base, max_files) -> dict[str, Source]:
+    stream = read_stream_table(spark, folder, "alert_config_log", max_files)
+    return {"rules": (stream, _decoded(base, "rules", logs.decode_rule_updates, logs.RULE_UPDATE_COLUMNS, rule_changes))}
 
 
-def _rules_stream(spark, folder, max_files):
-    return read_stream_table(spark, folder, "alert_rule_updates", max_files)
+def run_feeds(spark: SparkSession, base: str, sources: dict[str, Source], feeds: tuple[bool, bool, bool], write) -> None:
+    """Process all available input of ``sources`` in ``seq`` order and pass the feeds' rows on.
+
+    ``sources`` may be any streams, such as decoded topics of a message broker. ``feeds`` says
+    which of updates, current values and alerts to compute; ``write(rows, epoch)`` stores a
+    micro-batch. State and progress are kept under ``base``."""
+    changes = ordered_changes(spark, base, sources)
+    if changes is not None:
+        run_stream(keyed_feeds(changes, *feeds), write, f"{base}/checkpoint")
 
 
 def smoothed_updates_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     base = _paths(spark, "smoothed_updates_stream", folder)
-    out = keyed_feeds(reading_changes(_readings_stream(spark, folder, max_files)), True, False, False)
     cols = ["seq", "sensor_id", "window_start_ms", "current_temp", "reading_ts"]
-    run_stream(out, lambda df, e: sinks.write_batch(df.select(*cols), f"{base}/updates", e), f"{base}/checkpoint")
+    run_feeds(spark, base, _reading_source(spark, folder, max_files), (True, False, False),
+              lambda df, e: sinks.write_batch(df.select(*cols), f"{base}/updates", e))
     return sinks.read_batches(spark, f"{base}/updates", UPDATES)
 
 
@@ -212,77 +234,78 @@ def smoothed_windows_stream(spark: SparkSession, folder: str, max_files: int | N
     """Upsert every touched window's latest value into a table keyed by (sensor, window)."""
     base = _paths(spark, "smoothed_windows_stream", folder)
     keys = ["sensor_id", "window_start_ms"]
-    out = keyed_feeds(reading_changes(_readings_stream(spark, folder, max_files)), True, False, False)
 
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.select(*keys, (F.col("window_start_ms") + F.lit(300_000)).alias("window_end_ms"), "seq",
                          "current_temp", "reading_ts")
         sinks.write_batch(latest_per_key(rows, keys, "seq"), f"{base}/windows", epoch)
 
-    run_stream(out, batch, f"{base}/checkpoint")
+    run_feeds(spark, base, _reading_source(spark, folder, max_files), (True, False, False), batch)
     return latest_per_key(sinks.read_batches(spark, f"{base}/windows", WINDOWS), keys, "seq")
 
 
 def latest_by_sensor_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     base = _paths(spark, "latest_by_sensor_stream", folder)
-    out = keyed_feeds(reading_changes(_readings_stream(spark, folder, max_files)), True, False, False)
 
     def batch(df: DataFrame, epoch: int) -> None:
         rows = df.select("sensor_id", "seq", "current_temp", "reading_ts")
         sinks.write_batch(latest_per_key(rows, ["sensor_id"], "seq"), f"{base}/latest", epoch)
 
-    run_stream(out, batch, f"{base}/checkpoint")
-    latest = sinks.read_batches(spark, f"{base}/latest", LATEST)
-    return latest_per_key(latest, ["sensor_id"], "seq")
+    run_feeds(spark, base, _reading_source(spark, folder, max_files), (True, False, False), batch)
+    return latest_per_key(sinks.read_batches(spark, f"{base}/latest", LATEST), ["sensor_id"], "seq")
 
 
-def _current(spark, folder, job, readings: DataFrame) -> DataFrame:
-    base = _paths(spark, job, folder)
-    out = keyed_feeds(reading_changes(readings), False, True, False)
+def _current(spark, base: str, sources: dict[str, Source]) -> DataFrame:
     cols = ["seq", "sensor_id", "current_temp", "reading_ts"]
-    run_stream(out, lambda df, e: sinks.write_batch(df.select(*cols), f"{base}/current", e), f"{base}/checkpoint")
+    run_feeds(spark, base, sources, (False, True, False), lambda df, e: sinks.write_batch(df.select(*cols), f"{base}/current", e))
     return sinks.read_batches(spark, f"{base}/current", schemas.CURRENT)
 
 
 def current_feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    return _current(spark, folder, "current_feed_stream", _readings_stream(spark, folder, max_files))
+    base = _paths(spark, "current_feed_stream", folder)
+    return _current(spark, base, _reading_source(spark, folder, max_files))
 
 
 def current_feed_from_log_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Decode the temperature topic (rejects to their own table) and publish current values."""
-    job = "current_feed_from_log_stream"
-    _decode_stream(spark, folder, "temperature_log", logs.decode_readings, logs.READING_COLUMNS, job + "/decode", max_files)
-    decoded = logs.decode_readings(read_stream_table(spark, folder, "temperature_log", max_files))
-    readings = decoded.filter(F.col("reason").isNull()).select(*logs.READING_COLUMNS)
-    return _current(spark, folder, job, readings)
+    base = _paths(spark, "current_feed_from_log_stream", folder)
+    return _current(spark, base, _reading_log_source(spark, folder, base, max_files))
 
 
-def _alerts(spark, folder, job, changes: DataFrame) -> DataFrame:
-    base = _paths(spark, job, folder)
-    out = keyed_feeds(changes, False, False, True)
-    run_stream(out, lambda df, e: sinks.write_batch(df.select(*ALERT_COLUMNS), f"{base}/alerts", e), f"{base}/checkpoint")
+def _alerts(spark, base: str, sources: dict[str, Source]) -> DataFrame:
+    run_feeds(spark, base, sources, (False, False, True),
+              lambda df, e: sinks.write_batch(df.select(*ALERT_COLUMNS), f"{base}/alerts", e))
     return sinks.read_batches(spark, f"{base}/alerts", schemas.ALERTS)
 
 
 def alert_feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Readings and rule updates as one stream keyed by sensor into the alert table."""
-    changes = reading_changes(_readings_stream(spark, folder, max_files)).unionByName(
-        rule_changes(_rules_stream(spark, folder, max_files))
-    )
-    return _alerts(spark, folder, "alert_feed_stream", changes)
+    """Readings and rule updates, in one order of arrival, into the alert table."""
+    base = _paths(spark, "alert_feed_stream", folder)
+    return _alerts(spark, base, _reading_source(spark, folder, max_files) | _rule_source(spark, folder, max_files))
 
 
 def alert_feed_from_logs_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Both raw topics decoded as streams (rejects to their own tables) into the alert table."""
-    job = "alert_feed_from_logs_stream"
-    _decode_stream(spark, folder, "temperature_log", logs.decode_readings, logs.READING_COLUMNS, job + "/temperatures", max_files)
-    _decode_stream(spark, folder, "alert_config_log", logs.decode_rule_updates, logs.RULE_UPDATE_COLUMNS, job + "/rules", max_files)
-    temps = logs.decode_readings(read_stream_table(spark, folder, "temperature_log", max_files))
-    confs = logs.decode_rule_updates(read_stream_table(spark, folder, "alert_config_log", max_files))
-    changes = reading_changes(temps.filter(F.col("reason").isNull())).unionByName(
-        rule_changes(confs.filter(F.col("reason").isNull()))
-    )
-    return _alerts(spark, folder, job, changes)
+    base = _paths(spark, "alert_feed_from_logs_stream", folder)
+    return _alerts(spark, base, _reading_log_source(spark, folder, base, max_files) | _rule_log_source(spark, folder, base, max_files))
+
+
+def alert_deliveries_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """From readings and rule updates to mail deliveries: every micro-batch's alerts go to the
+    alert table and, rendered and with one row per recipient, to the outbox."""
+    base = _paths(spark, "alert_deliveries_stream", folder)
+    keys = ["seq", "target_id", "rule_pos"]
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        alerts = df.select(*ALERT_COLUMNS)
+        sinks.write_batch(alerts, f"{base}/alerts", epoch)
+        written = spark.read.schema(alerts.schema).parquet(f"{base}/alerts/batch={epoch}")
+        deliveries = notify.explode_recipients(notify.render(written, keys), keys)
+        sinks.write_batch(deliveries.select(*DELIVERIES.fieldNames()), f"{base}/outbox", epoch)
+
+    sources = _reading_source(spark, folder, max_files) | _rule_source(spark, folder, max_files)
+    run_feeds(spark, base, sources, (False, False, True), batch)
+    return sinks.read_batches(spark, f"{base}/outbox", DELIVERIES)
 
 
 FEED_COLUMNS = ["feed", "seq", "rule_pos", "sensor_id", "target_id", "email", "name", "current_temp", "reading_ts",
@@ -297,14 +320,6 @@ def sensor_feeds_stream(spark: SparkSession, folder: str, max_files: int | None
     """Both feeds from one per-sensor state: the throttled current values (feed 'current')
     and the alerts (feed 'alert'), in one table; columns a feed lacks are null."""
     base = _paths(spark, "sensor_feeds_stream", folder)
-    changes = reading_changes(_readings_stream(spark, folder, max_files)).unionByName(
-        rule_changes(_rules_stream(spark, folder, max_files))
-    )
-    out = keyed_feeds(changes, False, True, True)
-
-    def batch(df: DataFrame, epoch: int) -> None:
-        sinks.write_batch(df.select(*FEED_COLUMNS), f"{base}/feeds", epoch)
-
-    run_stream(out, batch, f"{base}/checkpoint")
+    sources = _reading_source(spark, folder, max_files) | _rule_source(spark, folder, max_files)
+    run_feeds(spark, base, sources, (False, True, True), lambda df, e: sinks.write_batch(df.select(*FEED_COLUMNS), f"{base}/feeds", e))
     return sinks.read_batches(spark, f"{base}/feeds", FEEDS)
-
