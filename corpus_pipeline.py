@@ -3,7 +3,8 @@
 Documents in no recognisable language and toxic ones go, one document of each group of near
 duplicates stays, sources are mixed to target weights, and the mix is packed into sequences.
 ``run`` applies the stages to the ``documents`` of a folder; each stage's result is written as a
-Parquet table before the next one reads it.
+Parquet table before the next one reads it. Rows that share an id, null included, are judged
+together: the filters keep them all if they would keep one of them.
 """
 
 from __future__ import annotations
@@ -18,29 +19,37 @@ from thermoflow.llm.queries import table
 from thermoflow.session import materialize
 
 
+def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among those of ``chosen``."""
+    return docs.join(chosen, docs.doc_id.eqNullSafe(chosen.doc_id), "left_semi")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter in any language (null and empty texts too)."""
     found = language.identify_languages(docs, language.train_language_model(docs))
-    return docs.join(found.where(F.col("lang_pred") != language.UNKNOWN).select("doc_id"), "doc_id", "left_semi")
+    return keep(docs, found.where(F.col("lang_pred") != language.UNKNOWN))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the labelled ones show to be toxic."""
     sample = toxicity.labelled_sample(docs, table(spark, sf_dir, "labels"))
     model = toxicity.train_toxicity_model(sample.text.tolist(), sample.toxic.to_numpy())
-    return docs.join(toxicity.score_toxicity(docs, model).where("score < 0.5").select("doc_id"), "doc_id", "left_semi")
+    return keep(docs, toxicity.score_toxicity(docs, model).where("score < 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, once if it is repeated."""
     found = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return keep(docs, found.where("doc_id <=> component_id")).dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources come near their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return docs.join(copies.select("doc_id"), "doc_id")
+    """Repeat or leave out documents so that sources come near their target weights.
+
+    Rows that share an id are repeated alike."""
+    copies = mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("times"))
+    each = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "times")))
+    return docs.join(each, docs.doc_id.eqNullSafe(each.doc_id)).select(docs["*"])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermoflow.llm.ids import filled_id, with_null_ids
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
@@ -128,4 +130,4 @@ def identify_languages(docs: DataFrame, model: ByteConvNet | None) -> DataFrame:
             yield pd.DataFrame({"doc_id": rows.doc_id, "lang_pred": names, "score": scores})
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    return docs.select("doc_id", "text", has_letter).mapInPandas(predicted, "doc_id long, lang_pred string, score double")
+    return with_null_ids(docs.select(filled_id(), "text", has_letter).mapInPandas(predicted, "doc_id long, lang_pred string, score double"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from thermoflow.llm.ids import filled_id, with_null_ids
 from thermoflow.session import materialize
 
 END = b"\0\0\0\0"
@@ -78,7 +79,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int) -> D
                     seen[length] += 1
             yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return docs.select(filled_id(), "text").mapInPandas(cut, PIECES)
 
 
 def fullest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -156,4 +157,5 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     numbered = pieces.join(bases.drop("number"), ["length", "task"])
-    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "task", "nth", "base").mapInPandas(placed, schema)
+    columns_read = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth", "base"]
+    return with_null_ids(numbered.select(columns_read).mapInPandas(placed, schema))

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoflow.llm.ids import filled_id, with_null_ids
 from thermoflow.session import materialize
 
 BLOCK = "block long, doc_ids binary, training binary, lengths binary, codes binary, words array<binary>, counts array<int>"
@@ -57,7 +58,7 @@ def encoded_blocks(docs: DataFrame, training: Column) -> DataFrame:
                 })
                 block += 1
 
-    return docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")).mapInPandas(encoded, BLOCK)
+    return docs.select(filled_id(), "text", F.coalesce(training, F.lit(False)).alias("training")).mapInPandas(encoded, BLOCK)
 
 
 class Automaton:
@@ -141,4 +142,5 @@ def score_texts(docs: DataFrame, training: Column, least_share: float = 1 / 2000
         })
 
     texts = blocks.select("block", "doc_ids", "lengths", "codes", "words")
-    return texts.groupBy("block").cogroup(summed.select("block", "code", "n").groupBy("block")).applyInPandas(scored, SCORES)
+    counts = summed.select("block", "code", "n").groupBy("block")
+    return with_null_ids(texts.groupBy("block").cogroup(counts).applyInPandas(scored, SCORES))

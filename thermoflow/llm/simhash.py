@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.llm.graph import connected_components
+from thermoflow.llm.ids import filled_id, with_null_ids
 from thermoflow.session import materialize
 
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, 16, dtype=np.uint64)
@@ -54,7 +55,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
             prints = np.array([text_fingerprint(t, shingle) for t in rows.text], np.int64)
             yield pd.DataFrame({"doc_id": rows.doc_id, "fingerprint": prints})
 
-    return docs.select("doc_id", "text").mapInPandas(hashed, "doc_id long, fingerprint long")
+    return with_null_ids(docs.select(filled_id(), "text").mapInPandas(hashed, "doc_id long, fingerprint long"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
@@ -62,10 +63,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
 
     Fingerprints that differ in at most ``max_bits`` bits are linked; ``component_id`` is the
     smallest doc_id reachable over links. Null and empty texts share fingerprint zero. Rows
-    with equal texts are one fingerprint from the start, so copies cost nothing here."""
+    with equal texts are one fingerprint from the start, so copies cost nothing here. Rows without
+    an id take the id of a row with the same fingerprint, or null."""
     prints = materialize(fingerprints(docs, shingle))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    components = connected_components(close_pairs(distinct, max_bits))
+    components = connected_components(close_pairs(distinct.where("node is not null"), max_bits))
     labelled = (
         distinct.join(components, "node", "left")
         .select("fingerprint", F.coalesce("component", "node").alias("component_id"))

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermoflow.llm.ids import filled_id, with_null_ids
+
 SPAN, DECAY, LETTERS = 6, 0.5, 32
 #: Offsets of the letters after the first, within the span.
 OFFSETS = np.array(list(combinations(range(1, SPAN), 3)))
@@ -186,4 +188,4 @@ def score_toxicity(docs: DataFrame, model: SubsequenceSvm | None) -> DataFrame:
             score = model.probability(top) if model else np.zeros(len(rows))
             yield pd.DataFrame({"doc_id": rows.doc_id, "score": score})
 
-    return docs.select("doc_id", "text").mapInPandas(scored, "doc_id long, score double")
+    return with_null_ids(docs.select(filled_id(), "text").mapInPandas(scored, "doc_id long, score double"))
