@@ -29,3 +29,10 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "IsNotNull(sensor_id)" in plan  # the filter reaches the parquet scan
     plan = _plan(jobs.latest_rules(spark, f"{data_dir}/sf0.001"))
     assert "clock_ms" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("name, shuffles", [("drop_late_by_sensor", 1), ("drop_late_by_partition", 1), ("join_changes", 2), ("rule_versions", 1)])
+def test_scans_shuffle_their_rows_once(spark, data_dir, name, shuffles):
+    """The change join has two scans: the value per sensor, and the list per sensor and user."""
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("REPARTITION_BY_COL") == shuffles

@@ -8,8 +8,8 @@ summary per chunk is scanned across the key's chunks (a small table), and the su
 the earlier (or later) chunks is joined back and combined with the in-chunk result.
 The answer is exactly that of the single-partition window.
 
-Each scan repartitions its input once on (key, chunk); the in-chunk window and the chunk
-summary both read that one shuffle, so the input's upstream work runs once.
+Each scan shuffles its rows once, on (key, chunk), for the in-chunk window. The chunk summaries
+are aggregated before that shuffle, so only a row per key and chunk of each task moves for them.
 """
 
 from __future__ import annotations
@@ -84,17 +84,18 @@ def _carry(summary: DataFrame, keys: list[str], col: str, agg, frame: tuple[int,
 
 
 def running_max_before(
-    df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, shuffle: bool = True
+    df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, unshuffled: DataFrame | None = None
 ) -> DataFrame:
     """``out`` = max of ``value`` over rows of the same key with a smaller ``order``
     (null when there is none). ``df`` must carry ``_chunk`` from :func:`with_chunks`;
-    ``shuffle=False`` when it is already hash-partitioned on (keys, chunk)."""
+    when it is already hash-partitioned on (keys, chunk), ``unshuffled`` gives the same
+    rows, copies allowed, from before that shuffle."""
     keys = list(keys)
     kc = keys + [CHUNK]
-    if shuffle:
+    summary = (df if unshuffled is None else unshuffled).groupBy(*kc).agg(F.max(value).alias("_cmax"))
+    if unshuffled is None:
         df = df.repartition(*kc)
     inner = Window.partitionBy(*kc).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    summary = df.groupBy(*kc).agg(F.max(value).alias("_cmax"))
     carry = _carry(summary, keys, "_cmax", F.max, (Window.unboundedPreceding, -1), "_carry")
     return (
         df.withColumn("_in", F.max(value).over(inner))
@@ -104,16 +105,25 @@ def running_max_before(
     )
 
 
-def fill_forward(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str) -> DataFrame:
+def last_per_chunk(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """The chunk summary of :func:`fill_forward`: the last non-null ``value`` of each key and chunk."""
+    last = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
+    return df.groupBy(*keys, CHUNK).agg(last.alias("_clast"))
+
+
+def fill_forward(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, summary: DataFrame | None = None
+) -> DataFrame:
     """``out`` = the non-null ``value`` of the row with the largest ``order`` at or before
-    this row within its key (an as-of lookup). ``df`` must carry ``_chunk``."""
+    this row within its key (an as-of lookup). ``df`` must carry ``_chunk``. ``summary`` gives
+    the result of :func:`last_per_chunk`, with a row for every key and chunk of ``df``, where
+    fewer rows than ``df`` suffice to compute it."""
     keys = list(keys)
     kc = keys + [CHUNK]
+    if summary is None:
+        summary = last_per_chunk(df, keys, order, value)
     df = df.repartition(*kc)
     inner = Window.partitionBy(*kc).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    summary = df.groupBy(*kc).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_clast")
-    )
     carry = _carry(
         summary, keys, "_clast", lambda c: F.last(c, ignorenulls=True), (Window.unboundedPreceding, -1), "_carry"
     )
@@ -130,9 +140,9 @@ def next_order(df: DataFrame, keys: Sequence[str], order: str, out: str) -> Data
     last row). ``df`` must carry ``_chunk`` and have unique ``order`` per key."""
     keys = list(keys)
     kc = keys + [CHUNK]
+    summary = df.groupBy(*kc).agg(F.min(order).alias("_cmin"))
     df = df.repartition(*kc)
     inner = Window.partitionBy(*kc).orderBy(order)
-    summary = df.groupBy(*kc).agg(F.min(order).alias("_cmin"))
     carry = _carry(summary, keys, "_cmin", F.min, (1, Window.unboundedFollowing), "_carry")
     return (
         df.withColumn("_in", F.lead(order, 1).over(inner))

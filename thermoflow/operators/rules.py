@@ -143,8 +143,10 @@ def join_changes(updates: DataFrame, rule_updates: DataFrame, readings: DataFram
         landed = readings.filter(F.col("sensor_id").isNotNull()).select("sensor_id", "seq")
         stats = prefix.chunk_stats(landed.unionByName(valid.select("sensor_id", "seq")), ["sensor_id"], "seq")
     changes = prefix.with_chunks(reading_changes.unionByName(rule_changes), ["sensor_id"], "seq", stats=stats)
-    # both forward fills read the changes twice each; compute the fold behind them once
+    # the forward fills and their summaries all read the changes; compute the fold behind them once
     changes = materialize(changes)
+    own = changes.filter(F.col("kind") == "rules").withColumnRenamed("author", "user_id")
+    chunks = changes.select("sensor_id", prefix.CHUNK).distinct()
     changes = prefix.fill_forward(changes, ["sensor_id"], "seq", "value", "value_asof")
 
     pairs = valid.select("sensor_id", F.col("user_id")).distinct()
@@ -154,7 +156,10 @@ def join_changes(updates: DataFrame, rule_updates: DataFrame, readings: DataFram
         .withColumn("own_list", F.when((F.col("kind") == "rules") & (F.col("author") == F.col("user_id")), F.col("list")))
         .drop("list", "author")
     )
-    per_user = prefix.fill_forward(per_user, ["sensor_id", "user_id"], "seq", "own_list", "in_force")
+    # lists come from rule updates only, so the chunk summaries need no row per reading and user
+    keys = ["sensor_id", "user_id"]
+    lists = chunks.join(pairs, "sensor_id").join(prefix.last_per_chunk(own, keys, "seq", "list"), [*keys, prefix.CHUNK], "left")
+    per_user = prefix.fill_forward(per_user, keys, "seq", "own_list", "in_force", summary=lists)
     return per_user.filter(F.col("value_asof").isNotNull() & F.col("in_force").isNotNull()).select(
         "seq",
         "user_id",

@@ -73,9 +73,9 @@ def stream_time(readings: DataFrame, scope: Sequence[str] = SENSOR_SCOPE) -> Dat
     Copies of a reading share scope and seq, hence chunk, so they are removed inside the
     (scope, chunk) partitioning the scan needs anyway: one shuffle for both."""
     scope = list(scope)
-    chunked = prefix.with_chunks(readings, scope, "seq").repartition(*scope, prefix.CHUNK)
-    deduped = chunked.dropDuplicates([*scope, prefix.CHUNK, "seq"])
-    return prefix.running_max_before(deduped, scope, "seq", "record_ms", "stream_time_ms", shuffle=False).drop(
+    chunked = prefix.with_chunks(readings, scope, "seq")
+    deduped = chunked.repartition(*scope, prefix.CHUNK).dropDuplicates([*scope, prefix.CHUNK, "seq"])
+    return prefix.running_max_before(deduped, scope, "seq", "record_ms", "stream_time_ms", unshuffled=chunked).drop(
         prefix.CHUNK
     )
 
