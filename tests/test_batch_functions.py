@@ -8,7 +8,7 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from thermoflow.operators.throttle import _gap_batches
+from thermoflow.operators.throttle import NEVER, _chunk_outcomes, _chunk_starts, _gap_batches
 from thermoflow.operators.windows import _fold_batches
 
 
@@ -66,6 +66,28 @@ def test_cooldown_equals_loop(rows, cuts):
     assert got.reset_index(drop=True).equals(_gap_model(df, keys, df["interval_ms"].tolist()))
 
 
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from("ab"), st.integers(0, 300_000), st.sampled_from([0, 5000, 60_000, 10**9])), min_size=1, max_size=80),
+    st.lists(st.integers(0, 100), max_size=5),
+    st.integers(1, 12),
+)
+def test_chained_chunks_equal_one_pass(rows, cuts, width):
+    df = pd.DataFrame([(k, 1 + i // width, i, c, g) for i, (k, c, g) in enumerate(rows)], columns=["key", "chunk", "seq", "_clock", "_gap"])
+    df = df.sort_values(["key", "seq"], ignore_index=True)
+    chunks = df.assign(_low=df._clock - df._gap).groupby(["key", "chunk"]).agg(_low=("_low", "max"), _high=("_clock", "max"))
+    # bounds over the earlier chunks of the key
+    bounds = chunks.groupby("key").cummax().groupby("key").shift(1, fill_value=NEVER).reset_index()
+    df = df.merge(bounds, on=["key", "chunk"])
+    outcomes = pd.concat(_chunk_outcomes(_cut(df, cuts), ["key", "chunk"]))
+    outcomes = outcomes.sort_values(["key", "chunk", "_below"], ignore_index=True)
+    starts = pd.concat(_chunk_starts(_cut(outcomes, cuts), ["key", "chunk"]))
+    df = df.merge(starts.astype({"chunk": int}), on=["key", "chunk"])
+    got = pd.concat(_gap_batches(_cut(df, cuts), ["key", "chunk"], "_clock", "_gap", 0, "_start"))
+    want = _gap_model(df.rename(columns={"_clock": "clock_ms"}), ["key"], df._gap.tolist())
+    assert got.seq.tolist() == want.seq.tolist()
+
+
 @settings(max_examples=200, deadline=None)
 @given(rows_st, st.lists(st.integers(0, 100), max_size=5), st.booleans())
 def test_fold_equals_loop(rows, cuts, last_only):

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow.session import materialize
@@ -25,15 +25,16 @@ CHUNK = "_chunk"
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
 # Session setting that overrides the target chunk size.
 ROWS_PER_CHUNK_CONF = "thermoflow.scan.rowsPerChunk"
-# Session setting: the most keys whose chunk widths are broadcast to the rows.
+# Session setting: the most keys that are cut into chunks, whose ranges are broadcast to the rows.
 MAX_BROADCAST_KEYS_CONF = "thermoflow.scan.maxBroadcastKeys"
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def chunk_stats(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Per key: row count and order range, the input of :func:`with_chunks`. A partial
-    aggregate, so it is cheap; it may be taken from a cheaper superset of the rows."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+def chunk_stats(df: DataFrame, keys: Sequence[str], order: str, *more: Column) -> DataFrame:
+    """Per key: row count and order range, the input of :func:`with_chunks`, and ``more``
+    aggregates. A partial aggregate, so it is cheap; it may be taken from a cheaper superset
+    of the rows."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"), *more)
 
 
 def with_chunks(
@@ -43,39 +44,37 @@ def with_chunks(
     rows_per_chunk: int | None = None,
     stats: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``_chunk``: consecutive ranges of ``order`` within each key, sized so that a key
-    with n rows gets about n / rows_per_chunk chunks (a key with few rows gets one). The
-    size defaults to the session setting ``thermoflow.scan.rowsPerChunk`` (about a million).
+    """Add ``_chunk``: 0 for keys with up to ``rows_per_chunk`` rows, and for larger keys the
+    number, from 1 on, of one of the equal ranges into which their ``order`` is cut, about one
+    for every ``rows_per_chunk`` rows. The size defaults to the session setting
+    ``thermoflow.scan.rowsPerChunk`` (about a million).
 
     ``stats`` (from :func:`chunk_stats`) may come from a cheaper source that covers the
-    rows; any chunking is correct, the statistics only balance the chunks. The per-key
-    statistics are checkpointed and counted: up to ``thermoflow.scan.maxBroadcastKeys``
-    (default two million) keys they are
-    broadcast to the rows (no shuffle of the rows by key, which a hot key would skew);
-    beyond that one global width, from the totals, cuts every key without any join."""
+    rows; any chunking is correct, the statistics only balance the chunks, and keys without
+    statistics are not cut. The ranges of the large keys are broadcast, so that a hot key's rows
+    are not shuffled together. An entry is four numbers, and chunks are made wide enough that
+    at most ``thermoflow.scan.maxBroadcastKeys`` (default two million) keys are large."""
     keys = list(keys)
     spark = df.sparkSession
     if rows_per_chunk is None:
         rows_per_chunk = int(spark.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
-    if stats is None:
-        stats = chunk_stats(df, keys, order)
-    stats = materialize(stats)
-    max_keys = int(spark.conf.get(MAX_BROADCAST_KEYS_CONF, str(MAX_BROADCAST_KEYS)))
-    if stats.count() <= max_keys:
-        chunks = F.ceil(F.col("_n") / F.lit(rows_per_chunk))
-        width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / chunks)).cast("bigint")
-        per_key = F.broadcast(stats.select(*keys, "_lo", width.alias("_width")))
-        chunk = F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("bigint")
-        # rows outside the statistics' range (a cheaper source may miss them) fall into the edge chunks
-        return (
-            df.join(per_key, keys, "left")
-            .withColumn(CHUNK, F.coalesce(F.greatest(F.lit(0), chunk), F.lit(0)))
-            .drop("_lo", "_width")
-        )
-    total = stats.agg(F.sum("_n").alias("n"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
-    width = max(1, -(-(total.hi - total.lo + 1) * rows_per_chunk // max(1, total.n)))
-    chunk = F.floor((F.col(order) - F.lit(total.lo)) / F.lit(width)).cast("bigint")
-    return df.withColumn(CHUNK, F.greatest(F.lit(0), chunk))
+    stats = materialize(chunk_stats(df, keys, order) if stats is None else stats)
+    most = max(1, int(spark.conf.get(MAX_BROADCAST_KEYS_CONF, str(MAX_BROADCAST_KEYS))))
+    total = stats.agg(F.sum("_n")).first()[0] or 0
+    rows_per_chunk = max(rows_per_chunk, -(-total // most))
+    width = F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(rows_per_chunk))).cast("bigint")
+    # two hashes stand for the key, whose own text has no bound
+    hashes = [F.xxhash64(*keys), F.xxhash64(F.lit(1), *keys)]
+    large = stats.filter(F.col("_n") > rows_per_chunk).select(
+        hashes[0].alias("_key1"), hashes[1].alias("_key2"), "_lo", F.greatest(F.lit(1), width).alias("_width")
+    )
+    chunk = F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("bigint") + 1
+    # rows outside the statistics' range (a cheaper source may miss them) fall into the first chunk or later ones
+    return (
+        df.join(F.broadcast(large), (hashes[0] == F.col("_key1")) & (hashes[1] == F.col("_key2")), "left")
+        .withColumn(CHUNK, F.when(F.col("_lo").isNull(), 0).otherwise(F.greatest(F.lit(1), chunk)))
+        .drop("_key1", "_key2", "_lo", "_width")
+    )
 
 
 def _carry(summary: DataFrame, keys: list[str], col: str, agg, frame: tuple[int, int], out: str) -> DataFrame:

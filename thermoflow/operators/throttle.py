@@ -5,11 +5,12 @@ A row passes when its key has never passed before, or when its clock exceeds the
 the key's last passed row by more than the interval (strict). Suppressed rows are lost,
 and only a passing row moves the state, so neither ``lag`` nor time buckets express it.
 
-Rows are hash-partitioned on the key, sorted within partitions and streamed through the
-rule in Arrow batches, carrying one clock per key. The rule depends on the key's whole
-history (two different starting points never converge on regularly spaced clocks), so a
-key is one sequential pass; each pass costs a binary search per passing row, not a Python
-step per row.
+The rule depends on the key's whole history, yet a key with very many rows is split. What a
+chunk of its rows does depends only on the last passed clock before it, and that lies between
+the largest ``clock - interval`` and the largest ``clock`` seen so far. So each chunk is first
+summed up, in parallel, by its outcome for every clock in that range; the outcomes are chained
+from chunk to chunk; and then all chunks are replayed in parallel, each from its known start.
+A pass costs a binary search per passing row, not a Python step per row.
 """
 
 from __future__ import annotations
@@ -18,10 +19,17 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoflow.operators import prefix
+from thermoflow.session import materialize
+
 CURRENT_INTERVAL_MS = 60_000
+#: Last passed clock of a key of which nothing has passed yet.
+NEVER = -(2**63)
+#: Upper end of the entry that stands for "nothing passes in this chunk".
+ALL = 2**63 - 1
 
 
 def _loop(clocks: list, gaps: list, last):
@@ -59,38 +67,113 @@ def _search(clocks: np.ndarray, gaps: np.ndarray, last):
     return passed, last
 
 
-def _gap_batches(
-    batches: Iterator[pd.DataFrame], keys: list[str], clock: str, interval: str | None, fixed: int
-) -> Iterator[pd.DataFrame]:
-    """Rows sorted by (keys, order) that pass the last-passed gap rule; one clock of state
-    per key carried across Arrow batches."""
-    current = None
-    last = None
+def _segments(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Each batch's runs of rows with equal keys, with those keys. A run that goes on in the next
+    batch comes in parts."""
     for pdf in batches:
         if pdf.empty:
             continue
-        n = len(pdf)
         cols = [pdf[k].to_numpy(dtype=object) for k in keys]
-        change = np.zeros(n, dtype=bool)
+        change = np.zeros(len(pdf), dtype=bool)
         change[0] = True
         for col in cols:
             change[1:] |= col[1:] != col[:-1]
-        starts = np.flatnonzero(change)
-        ends = np.r_[starts[1:], n]
-        clocks = pdf[clock].to_numpy(dtype=np.int64)
-        gaps = pdf[interval].to_numpy(dtype=np.int64) if interval else np.full(n, fixed, dtype=np.int64)
-        keep = np.zeros(n, dtype=bool)
-        for a, b in zip(starts.tolist(), ends.tolist()):
-            k = tuple(col[a] for col in cols)
-            if k != current:
-                current, last = k, None
-            c, g = clocks[a:b], gaps[a:b]
-            if (g < 0).any():
-                passed, last = _loop(c.tolist(), g.tolist(), last)
+        starts = np.flatnonzero(change).tolist()
+        for a, b in zip(starts, [*starts[1:], len(pdf)]):
+            yield tuple(col[a] for col in cols), pdf.iloc[a:b]
+
+
+def _gap_batches(
+    batches: Iterator[pd.DataFrame], keys: list[str], clock: str, interval: str | None, fixed: int, start: str | None = None
+) -> Iterator[pd.DataFrame]:
+    """Rows sorted by (keys, order) that pass the last-passed gap rule; one clock of state
+    per key carried across Arrow batches. ``start`` is the column with a key's last passed
+    clock before its first row."""
+    current = None
+    last = None
+    for pdf in batches:
+        keep = []
+        for key, rows in _segments([pdf], keys):
+            clocks = rows[clock].to_numpy(dtype=np.int64)
+            gaps = rows[interval].to_numpy(dtype=np.int64) if interval else np.full(len(rows), fixed, dtype=np.int64)
+            if key != current:
+                current, last = key, int(rows[start].iloc[0]) if start else NEVER
+                last = None if last == NEVER else last
+            if (gaps < 0).any():
+                passed, last = _loop(clocks.tolist(), gaps.tolist(), last)
             else:
-                passed, last = _search(c, g, last)
-            keep[[a + i for i in passed]] = True
-        yield pdf[keep]
+                passed, last = _search(clocks, gaps, last)
+            before = keep[-1][1] if keep else 0
+            keep.append((np.array(passed, dtype=np.int64) + before, before + len(rows)))
+        if keep:
+            yield pdf.iloc[np.concatenate([k for k, _ in keep])]
+
+
+class Outcomes:
+    """The last passed clock after a stretch of rows, for every one before it from ``low`` to ``high``.
+
+    A start below ``below[k]``, but not below the entry before, ends at ``ends[k]``; for a start
+    that no entry exceeds, nothing passes."""
+
+    def __init__(self, low: int, high: int):
+        self.reached, self.high = low, high
+        self.below = self.ends = np.empty(0, dtype=np.int64)
+
+    def extend(self, clocks: np.ndarray, gaps: np.ndarray) -> None:
+        """Append rows with non-negative intervals to the stretch."""
+        top = np.maximum.accumulate(clocks - gaps)
+        # only rows that raise the running maximum can pass; each leads to the next one above its clock
+        rising = np.flatnonzero(np.r_[True, top[1:] > top[:-1]])
+        top, clocks = top[rising], clocks[rising]
+        leads = np.searchsorted(top, clocks, side="right")
+        leads = np.where(leads < len(top), leads, np.arange(len(top)))
+        while ((further := leads[leads]) != leads).any():
+            leads = further
+        final = clocks[leads]
+        first = np.searchsorted(top, self.ends, side="right")
+        moved = first < len(top)
+        self.ends = np.where(moved, final[np.where(moved, first, 0)], self.ends)
+        if self.reached <= self.high:
+            a, b = np.searchsorted(top, [self.reached, self.high], side="right")
+            self.below, self.ends = np.r_[self.below, top[a:b + 1]], np.r_[self.ends, final[a:b + 1]]
+            self.reached = max(self.reached, int(top[min(b, len(top) - 1)]))
+
+
+def _chunk_outcomes(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The outcomes of each key and chunk, one row per entry, closed by one that ends at ``ALL``."""
+
+    def entries(key, done):
+        below, ends = np.r_[done.below, ALL], np.r_[done.ends, NEVER]
+        # of neighbouring entries with one end, the last says it all
+        last = np.r_[ends[1:] != ends[:-1], True]
+        return pd.DataFrame({**dict(zip(keys, key)), "_below": below[last], "_end": ends[last]})
+
+    current = done = None
+    for key, rows in _segments(batches, keys):
+        if key != current:
+            if done:
+                yield entries(current, done)
+            current, done = key, Outcomes(int(rows["_low"].iloc[0]), int(rows["_high"].iloc[0]))
+        done.extend(rows["_clock"].to_numpy(dtype=np.int64), rows["_gap"].to_numpy(dtype=np.int64))
+    if done:
+        yield entries(current, done)
+
+
+def _chunk_starts(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The last passed clock before each chunk (the last of ``keys``), from outcomes sorted by chunk."""
+    current, last, settled = (None,), NEVER, False
+    for pdf in batches:
+        found = []
+        for key, rows in _segments([pdf], keys):
+            if key != current:
+                last = last if key[:-1] == current[:-1] else NEVER
+                current, settled = key, False
+                found.append((*key, last))
+            k = np.searchsorted(rows["_below"].to_numpy(dtype=np.int64), last, side="right")
+            if not settled and k < len(rows):
+                end, settled = int(rows["_end"].iloc[k]), True
+                last = last if end == NEVER else end
+        yield pd.DataFrame(found, columns=[*keys, "_start"])
 
 
 def pass_after_gap(
@@ -102,10 +185,38 @@ def pass_after_gap(
     interval_ms: int = CURRENT_INTERVAL_MS,
 ) -> DataFrame:
     """Rows that pass the last-emitted throttle per ``keys`` in ``order``. The interval is
-    the column ``interval_col`` of each row when given, else ``interval_ms``."""
-    keys = list(keys)
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.mapInPandas(lambda it: _gap_batches(it, keys, clock, interval_col, interval_ms), rows.schema)
+    the column ``interval_col`` of each row when given, else ``interval_ms``.
+
+    Keys are split over tasks by ranges of the first ``order`` column, except keys with a
+    negative interval, where a passing row may lower the state: these stay one pass each."""
+    keys, columns = list(keys), rows.columns
+    split_keys = [*keys, prefix.CHUNK]
+    gap = F.col(interval_col) if interval_col else F.lit(interval_ms).cast("bigint")
+    rows = materialize(rows)
+    stats = prefix.chunk_stats(rows.dropna(subset=keys), keys, order[0], F.min(gap).alias("_least")).filter("_least >= 0")
+    chunked = prefix.with_chunks(rows, keys, order[0], stats=stats)
+
+    split = chunked.filter(F.col(prefix.CHUNK) > 0).select(*split_keys, *order, F.col(clock).alias("_clock"), gap.alias("_gap"))
+    earlier = Window.partitionBy(*keys).orderBy(prefix.CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    bounds = split.groupBy(*split_keys).agg(F.max(F.col("_clock") - F.col("_gap")).alias("_low"), F.max("_clock").alias("_high"))
+    bounds = bounds.select(*split_keys, *[F.coalesce(F.max(c).over(earlier), F.lit(NEVER)).alias(c) for c in ("_low", "_high")])
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in split.select(*split_keys).schema)
+    outcomes = (
+        split.join(bounds, split_keys).repartition(*split_keys).sortWithinPartitions(*split_keys, *order)
+        .mapInPandas(lambda it: _chunk_outcomes(it, split_keys), f"{types}, _below bigint, _end bigint")
+    )
+    starts = materialize(
+        outcomes.repartition(*keys).sortWithinPartitions(*split_keys, "_below")
+        .mapInPandas(lambda it: _chunk_starts(it, split_keys), f"{types}, _start bigint")
+    )
+
+    ordered = (
+        chunked.join(starts, split_keys, "left").withColumn("_start", F.coalesce("_start", F.lit(NEVER)))
+        .repartition(*split_keys).sortWithinPartitions(*split_keys, *order)
+    )
+    return ordered.mapInPandas(
+        lambda it: (p[columns] for p in _gap_batches(it, split_keys, clock, interval_col, interval_ms, "_start")), rows.schema
+    )
 
 
 def throttle(updates: DataFrame, interval_ms: int = CURRENT_INTERVAL_MS, clock: str = "clock_ms") -> DataFrame:
