@@ -60,8 +60,10 @@ def with_chunks(
         rows_per_chunk = int(spark.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
     stats = materialize(chunk_stats(df, keys, order) if stats is None else stats)
     most = max(1, int(spark.conf.get(MAX_BROADCAST_KEYS_CONF, str(MAX_BROADCAST_KEYS))))
-    total = stats.agg(F.sum("_n")).first()[0] or 0
+    total, largest = stats.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.coalesce(F.max("_n"), F.lit(0))).first()
     rows_per_chunk = max(rows_per_chunk, -(-total // most))
+    if largest <= rows_per_chunk:
+        return df.withColumn(CHUNK, F.lit(0).cast("bigint"))
     width = F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(rows_per_chunk))).cast("bigint")
     # two hashes stand for the key, whose own text has no bound
     hashes = [F.xxhash64(*keys), F.xxhash64(F.lit(1), *keys)]

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.operators import notify, rules, throttle, windows
+from thermoflow.functions.timefmt import epoch_millis
+from thermoflow.operators import notify, reports, rules, throttle, windows
 from thermoflow.plans import feeds
 from thermoflow.session import job_path, materialize
 from thermoflow.sources import ingest, logs, sinks
@@ -280,15 +281,53 @@ def notification_outbox(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.append_new(out, _path(spark, "notification_outbox", folder, "outbox"), ["delivery_id"])
 
 
+def _deliver(alerts: DataFrame, key: list[str], path: str) -> DataFrame:
+    """Render ``alerts`` and write one delivery per recipient to the outbox at ``path``."""
+    deliveries = notify.explode_recipients(notify.render(alerts, key), key)
+    keyed = deliveries.withColumn("delivery_id", F.sha2(F.to_json(F.struct(*key, "recipient")), 256))
+    return sinks.append_new(keyed, path, ["delivery_id"]).select(*key, "recipient", "subject", "body")
+
+
 def alert_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts with cooldowns, rendered, one delivery per recipient; writes the alerts table
     and the outbox."""
     base = job_path(spark, "alert_deliveries", folder)
-    alerts = sinks.append_new(
-        feeds.alert_feed(_readings(spark, folder), _rule_updates(spark, folder)), f"{base}/alerts", ALERT_KEY
+    alerts = feeds.alert_feed(_readings(spark, folder), _rule_updates(spark, folder))
+    return _deliver(sinks.append_new(alerts, f"{base}/alerts", ALERT_KEY), ALERT_KEY, f"{base}/outbox")
+
+
+def alert_deliveries_from_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay landed requests through ingest, both topic logs, the alert job and the notifier.
+
+    Requests count in the order of their receipt, which also sets record times and clocks; a
+    sorted range partitioning numbers them without passing them through one task."""
+    base = job_path(spark, "alert_deliveries_from_requests", folder)
+    requests = read_table(spark, folder, "http_requests")
+    in_order = requests.select("request_id", "received_ts").repartitionByRange("received_ts", "request_id")
+    received = epoch_millis(F.col("received_ts"))
+    arrivals = materialize(
+        in_order.sortWithinPartitions("received_ts", "request_id")
+        .select("request_id", F.monotonically_increasing_id().alias("seq"), received.alias("record_ms"), received.alias("clock_ms"))
+    )
+    readings = sinks.append_new(ingest.ingest_readings(requests), f"{base}/temperatures", ["request_id"])
+    updates = sinks.append_new(ingest.ingest_rule_updates(requests), f"{base}/alert_configurations", ["request_id"])
+    alerts = feeds.alert_feed(
+        readings.join(arrivals, "request_id").withColumn("source_partition", F.lit(0)), updates.join(arrivals, "request_id")
     )
-    rendered = notify.render(alerts, ["seq", "target_id", "rule_pos"])
-    deliveries = notify.explode_recipients(rendered, ["seq", "target_id", "rule_pos"])
-    keyed = deliveries.withColumn("delivery_id", F.sha2(F.to_json(F.struct(*ALERT_KEY, "recipient")), 256))
-    written = sinks.append_new(keyed, f"{base}/outbox", ["delivery_id"])
-    return written.select("seq", "target_id", "rule_pos", "recipient", "subject", "body")
+    key = ["request_id", "target_id", "rule_pos"]
+    named = alerts.join(arrivals.select("seq", "request_id"), "seq").drop("seq")
+    return _deliver(sinks.append_new(named, f"{base}/alerts", key), key, f"{base}/outbox")
+
+
+# --- reports ----------------------------------------------------------------------------
+
+
+def backtest_current_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches and alerts that each user's current rules would have had on all readings, to tune
+    ranges and cooldowns."""
+    return reports.backtest(windows.smoothed_updates(_readings(spark, folder)), _rule_updates(spark, folder))
+
+
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents: every stretch in which a sensor stayed in the range of a user's rule."""
+    return reports.episodes(join_changes(spark, folder))
