@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 from itertools import groupby
@@ -129,13 +130,30 @@ def test_scores_are_probabilities_over_the_training_words(docs, texts):
     assert len(rows) == len(texts)
 
 
-def test_each_state_of_the_automaton_sums_to_one():
-    counts, tokens, kinds = np.array([50.0, 30, 20]), 120, 10
-    model = scoring.Automaton([b"", b"a", b"b"], counts, {1: 20, 2: 5, 3: 9, 5: 3, 8: 2}, tokens, kinds)
-    root = (counts + 0.5) / (tokens + 0.5 * (kinds + 1))
-    for state in range(3):
-        inside = root * 10.0 ** model.extra[state, :3]
-        assert inside.sum() + (1 - root.sum()) * 10.0 ** model.extra[state, 3] == pytest.approx(1, abs=1e-5)
+def test_every_pair_of_words_has_an_arc(spark, monkeypatch):
+    """Against a plain model of all pairs, over several blocks; most words are far too rare to stand out."""
+    monkeypatch.setattr(scoring, "ARC_ROWS", 50)
+    draw = random.Random(6)
+    lines = [" ".join(["the"] * 60 + [f"w{int(draw.paretovariate(0.6)) % 900}" for _ in range(40)]) for _ in range(80)]
+    lines += ["seldom pair"] * 2 + ["once met", None, "never seldom trained pair"]
+    docs = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string").repartition(5, "doc_id")
+    held = {n for n in range(80) if n % 4 == 0} | {len(lines) - 1}
+    count, pairs = Counter(), Counter()
+    for n, line in enumerate(lines):
+        if n not in held:
+            count.update([*words(line), b""])
+            pairs.update(zip([b"", *words(line)], [*words(line), b""]))
+    total, kinds, arcs = sum(count.values()), len(count), Counter(a for a, _ in pairs)
+
+    def probability(a, b):
+        root = (count[b] + 0.5) / (total + 0.5 * (kinds + 1))
+        return max(pairs[a, b] - 0.75, 0) / count[a] + 0.75 * arcs[a] / count[a] * root if count[a] else root
+
+    assert all(sum(probability(a, b) for b in [*count, b"unseen"]) == pytest.approx(1) for a in [*count, b"unseen"])
+    found = {r.doc_id: r.score for r in scoring.score_texts(docs, ~F.col("doc_id").isin(*held)).collect()}
+    assert found == pytest.approx({
+        n: sum(math.log10(probability(a, b)) for a, b in zip([b"", *words(t)], [*words(t), b""])) for n, t in enumerate(lines)
+    })
 
 
 def test_totals_follow_signed_changes_and_repeated_commits(spark, docs, tokenizer_file, tmp_path):

@@ -1,14 +1,14 @@
 """Log-probabilities of texts under a smoothed n-gram model held as a weighted backoff automaton.
 
 The automaton's root has an arc for every word of the corpus, weighted by its smoothed frequency.
-Each word frequent enough to be a context has a state of its own, with arcs for the frequent
-words seen after it and a failure arc to the root for all others, weighted so that the
-probabilities of a state sum to one. A text is read once from left to right: the state follows
-from the last word, and each step adds the weight of its arc, or of the failure arc and the root's.
-
-The corpus is encoded once into blocks of texts whose words are numbered per block. Word counts are
-summed over the corpus and return to the blocks that use them, so no task holds the whole
-vocabulary. Contexts have a minimum share of all words, which bounds their number.
+Every word also has a state of its own, with an arc for each word ever seen after it and a failure
+arc to the root, weighted so that the probabilities of a state sum to one. A text is read once from
+left to right: the state follows from the last word, and each step takes the probability of its
+arc, or of the failure arc and the root's.
+
+The corpus is encoded once into blocks of texts whose words are numbered per block. Words and arcs
+are counted over the corpus, under 64-bit hashes of their words, and their counts return to the
+blocks that use them, so no task holds the whole vocabulary or automaton.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from thermoflow.session import materialize
 
 BLOCK = "block long, doc_ids binary, training binary, lengths binary, codes binary, words array<binary>, counts array<int>"
 SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+ARCS = "block long, arc int, left long, right long, own int"
 BLOCK_BYTES = 24_000_000
+ARC_ROWS = 500_000
 DISCOUNT = 0.75
 
 
@@ -61,86 +64,84 @@ def encoded_blocks(docs: DataFrame, training: Column) -> DataFrame:
     return docs.select(filled_id(), "text", F.coalesce(training, F.lit(False)).alias("training")).mapInPandas(encoded, BLOCK)
 
 
-class Automaton:
-    """States of the context words, as log10 weights relative to the root's arcs.
+def arcs_of(codes: np.ndarray, lengths: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct arcs a block uses, as the words they leave and read, each step's arc, and how
+    often training texts use each. The end before a text is the state it starts in."""
+    steps = np.concatenate([[0], codes[:-1]]).astype(np.int64) << 32 | codes
+    arcs, which = np.unique(steps, return_inverse=True)
+    return arcs >> 32, arcs & 0xFFFFFFFF, which, np.bincount(which[np.repeat(training, lengths)], minlength=len(arcs))
 
-    ``extra[state, word]`` is what a step adds to the root's arc of the word it reads. The last row
-    is the root itself and the last column any word that is no context word."""
 
-    def __init__(self, contexts: list[bytes], counts: np.ndarray, pairs: dict[int, int], tokens: int, kinds: int):
-        self.number, size = {w: n for n, w in enumerate(contexts)}, len(contexts)
-        follow = np.zeros((size, size))
-        for pair, n in pairs.items():
-            follow[divmod(pair, size)] = n
-        root = (counts + 0.5) / (tokens + 0.5 * (kinds + 1))
-        arcs = np.maximum(follow - DISCOUNT, 0) / np.maximum(counts, 1)[:, None]
-        failure = (1 - arcs.sum(axis=1)) / (1 - (arcs > 0) @ root)
-        self.extra = np.zeros((size + 1, size + 1), np.float32)
-        self.extra[:size] = np.log10(failure)[:, None]
-        with np.errstate(divide="ignore"):
-            self.extra[:size, :size] = np.where(arcs > 0, np.log10(arcs / root), self.extra[:size, :size])
+def block_arcs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every block's distinct arcs, numbered as by ``arcs_of``, with the hashes of their words."""
+    for rows in batches:
+        for row in rows.itertuples():
+            hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in row.words), np.uint64, len(row.words)).view(np.int64)
+            left, right, _, own = arcs_of(*arrays_of(row))
+            for k in range(0, len(left), ARC_ROWS):
+                part = slice(k, k + ARC_ROWS)
+                yield pd.DataFrame({
+                    "block": row.block, "arc": np.arange(len(left), dtype=np.int32)[part], "left": hashes[left[part]],
+                    "right": hashes[right[part]], "own": own[part].astype(np.int32),
+                })
+
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter((self.number.get(w, len(self.number)) for w in words), np.int32, len(words))
+def arrays_of(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.frombuffer(row.codes, np.int32), np.frombuffer(row.lengths, np.int64), np.frombuffer(row.training, bool)
 
 
-def steps_of(codes: np.ndarray, lengths: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The state before each word and the word, both as context numbers. Texts start in the end's state."""
-    words = numbers[codes]
-    states = np.concatenate([words[:1], words[:-1]])
-    states[np.cumsum(lengths) - lengths] = numbers[0]
-    return states, words
+def counted_arcs(blocks: DataFrame) -> DataFrame:
+    """The arcs of each block that training texts use, with their count ``n`` over the corpus.
 
+    ``shared`` is false where all uses are in the block itself. One row of each arc names in
+    ``state`` the word it leaves."""
+    one_arc = Window.partitionBy("left", "right").orderBy("block")
+    everywhere = one_arc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    arcs = blocks.select("block", "training", "lengths", "codes", "words").mapInPandas(block_arcs, ARCS)
+    summed = arcs.select("*", F.sum("own").over(everywhere).alias("n"), F.row_number().over(one_arc).alias("nth"))
+    state = F.when(F.col("nth") == 1, F.col("left")).alias("state")
+    return summed.where("n > 0 and (nth = 1 or n <> own)").select("block", "arc", "n", (F.col("n") != F.col("own")).alias("shared"), state)
 
-def score_texts(docs: DataFrame, training: Column, least_share: float = 1 / 2000) -> DataFrame:
+
+def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Score every row's whole ``text`` with a model of the rows that ``training`` selects.
 
     ``n_tokens`` counts words and the end, ``n_known`` those seen in training, ``train_tokens`` all
     training tokens; ``base_score`` is the log10 probability by word frequencies alone and
-    ``score`` that of the automaton. Null and empty texts consist of the end. Words with at least
-    ``least_share`` of the training tokens are contexts."""
+    ``score`` that of the automaton. Null and empty texts consist of the end."""
     blocks = materialize(encoded_blocks(docs, training))
+    arcs = materialize(counted_arcs(blocks))
+    states = arcs.where("state is not null").groupBy(F.col("state").alias("word")).agg(F.count("*").alias("arcs"))
     entry = F.explode(F.arrays_zip(F.sequence(F.lit(0), F.size("words") - 1).alias("code"), "words", "counts"))
-    words = blocks.select("block", entry.alias("e")).select("block", "e.code", F.col("e.words").alias("word"), "e.counts")
-    one_word = Window.partitionBy("word")
-    summed = materialize(words.select(
-        "block", "code", F.sum("counts").over(one_word).alias("n"),
-        (F.row_number().over(one_word.orderBy("block")) == 1).alias("first"), F.col("word"),
-    ))
-    once = summed.where("first and n > 0")
-    tokens, kinds = once.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = once.where(F.col("n") >= max(tokens * least_share, 1)).orderBy(F.desc("n"), "word").select("word", "n").collect()
-    frequent = [(bytes(r.word), r.n) for r in frequent]
-    contexts, size = [w for w, _ in frequent], len(frequent)
-    number = {w: n for n, w in enumerate(contexts)}
-
-    def followed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for row in rows.itertuples():
-                lengths = np.frombuffer(row.lengths, np.int64)
-                numbers = np.fromiter((number.get(w, size) for w in row.words), np.int32, len(row.words))
-                states, read = steps_of(np.frombuffer(row.codes, np.int32), lengths, numbers)
-                keep = np.repeat(np.frombuffer(row.training, bool), lengths) & (states < size) & (read < size)
-                pair, n = np.unique(states[keep].astype(np.int64) * size + read[keep], return_counts=True)
-                yield pd.DataFrame({"pair": pair, "n": n})
-
-    pairs = blocks.select("training", "lengths", "codes", "words").mapInPandas(followed, "pair long, n long")
-    pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
-    automaton = Automaton(contexts, np.array([n for _, n in frequent], float), dict(zip(pairs.pair, pairs.n)), tokens, kinds)
+    words = blocks.select("block", entry.alias("e")).select("block", "e.code", F.xxhash64("e.words").alias("word"), F.col("e.counts").alias("own"))
+    one_word = Window.partitionBy("word").orderBy("block")
+    everywhere = one_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = materialize(words.unionByName(states, allowMissingColumns=True).select(
+        "block", "code", F.sum("own").over(everywhere).alias("n"), F.sum("arcs").over(everywhere).alias("arcs"),
+        (F.row_number().over(one_word) == 1).alias("first"),
+    ).where("n > 0"))
+    tokens, kinds = summed.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     def scored(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        row, known = block.iloc[0], np.zeros(len(counts), np.int64)
-        known[counts.code.to_numpy()] = counts.n.to_numpy()
-        codes, lengths = np.frombuffer(row.codes, np.int32), np.frombuffer(row.lengths, np.int64)
-        root = np.log10((known + 0.5) / (tokens + 0.5 * (kinds + 1)))
-        starts, base = np.cumsum(lengths) - lengths, root[codes]
-        extra = automaton.extra[steps_of(codes, lengths, automaton.numbers(row.words))]
+        row = block.iloc[0]
+        codes, lengths, train = arrays_of(row)
+        left, right, which, uses = arcs_of(codes, lengths, train)
+        code, n, is_arc = counts.code.to_numpy(), counts.n.to_numpy(), counts.is_arc.to_numpy(bool)
+        uses[code[is_arc]] = n[is_arc]
+        known, leaving = np.zeros((2, codes.max() + 1), np.int64)
+        known[code[~is_arc]], leaving[code[~is_arc]] = n[~is_arc], counts.arcs.to_numpy()[~is_arc]
+        root = (known + 0.5) / (tokens + 0.5 * (kinds + 1))
+        failure = np.where(known > 0, DISCOUNT * leaving / np.maximum(known, 1), 1)
+        step = np.log10(np.maximum(uses - DISCOUNT, 0) / np.maximum(known, 1)[left] + failure[left] * root[right])
+        starts = np.cumsum(lengths) - lengths
         return pd.DataFrame({
             "doc_id": np.frombuffer(row.doc_ids, np.int64), "n_tokens": lengths,
             "n_known": np.add.reduceat((known > 0)[codes], starts, dtype=np.int64), "train_tokens": tokens,
-            "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(base + extra, starts),
+            "base_score": np.add.reduceat(np.log10(root)[codes], starts), "score": np.add.reduceat(step[which], starts),
         })
 
-    texts = blocks.select("block", "doc_ids", "lengths", "codes", "words")
-    counts = summed.select("block", "code", "n").groupBy("block")
-    return with_null_ids(texts.groupBy("block").cogroup(counts).applyInPandas(scored, SCORES))
+    texts = blocks.select("block", "doc_ids", "training", "lengths", "codes")
+    counts = summed.where("block is not null").select("block", "code", "n", "arcs", F.lit(False).alias("is_arc")).unionByName(
+        arcs.where("shared").select("block", F.col("arc").alias("code"), "n", F.lit(0).cast("long").alias("arcs"), F.lit(True).alias("is_arc"))
+    )
+    return with_null_ids(texts.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(scored, SCORES))
