@@ -46,6 +46,29 @@ def test_spellings_of_an_insult_stay_close():
     assert all(margin(t) > margin("a green lamp") for t in ("idi-ot", "i d i o t", "IDIOTS", "idioot", "1diot"))
 
 
+def test_inflected_insults_of_a_small_language_add_up():
+    """Texts and insults are made up; no form of the small language's insult is in more than two texts,
+    and a clean text quotes each language's insult."""
+    draw = np.random.default_rng(7)
+    english = "the garden was green in winter and a lamp stood on paper bridge stone river music".split()
+    small = "talo metsä järvi kukka lintu aamu vesi kivi polku saari tuuli lumi ranta".split()
+    endings = "lla ssa sta lle ksi tta mme nne nsa kin han kaan lta na ja jen".split()
+    text = lambda words, *more: " ".join([*draw.choice(words, 12), *more])
+    texts = [text(english) for _ in range(300)] + [text(small) for _ in range(60)]
+    texts += [text(english, "idiot"), text(small, "hölmö" + endings[0])]
+    clean = len(texts)
+    texts += [text(english, "idiot") for _ in range(80)] + [text(small, "hölmö" + endings[k % 13]) for k in range(26)]
+    model = toxicity.train_toxicity_model(texts, np.arange(len(texts)) >= clean)
+
+    def score(text):
+        bag = toxicity.words_of(text)
+        return model.probability(np.array(toxicity.top_margins(toxicity.margins_of(model, [*bag]), bag)))
+
+    assert all(score(text(small, "hölmö" + e)) >= 0.5 for e in endings)
+    assert score(text(english, "idiot")) >= 0.5
+    assert all(score(text(words)) < 0.5 for words in (english, small) for _ in range(20))
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """Random directions, near and exact copies, and rows without a direction."""

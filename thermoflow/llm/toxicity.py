@@ -10,9 +10,10 @@ and scoring a word sums the weights of its own subsequences.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import combinations
+from heapq import nlargest
+from itertools import combinations, zip_longest
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ WEIGHTS = (DECAY ** (OFFSETS[:, 2] - 3)).astype(np.float32)
 LONGEST = 24
 #: The least margin a word or an empty text can have.
 FLOOR = -2.0
+#: Letters in a row that related spellings share, and how much more frequent toxic ones are in toxic texts.
+PIECE, LEAST_RATIO = 5, 4
 #: Digits commonly written for letters.
 LOOKALIKES = bytes.maketrans(b"013457", b"oieast")
 NOT_LETTERS = bytes(b for b in range(33, 128) if not chr(b).isalnum()) + bytes(range(9)) + bytes(range(14, 32))
@@ -71,7 +74,7 @@ class SubsequenceSvm:
         inner = self.kernel(landmarks)
         values, vectors = np.linalg.eigh((inner + inner.T) / 2)
         self.whiten = vectors / np.sqrt(np.maximum(values, 0) + ridge)
-        self.table, self.slope, self.level = np.zeros(LETTERS**4, np.float32), 1.0, 0.0
+        self.table, self.slopes, self.level = np.zeros(LETTERS**4, np.float32), np.array([1.0, 0.0]), 0.0
 
     def kernel(self, words: list[bytes]) -> np.ndarray:
         """Kernel values of words with each landmark."""
@@ -109,17 +112,54 @@ class SubsequenceSvm:
         places, weights = subsequences(words)
         return (self.table[places] * weights).sum(axis=1) + self.bias
 
-    def probability(self, margin: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.level, -30, 30)))
+    def probability(self, top: np.ndarray) -> np.ndarray:
+        """That texts are toxic, from the ``top_margins`` of each."""
+        return 1 / (1 + np.exp(-np.clip(top @ self.slopes + self.level, -30, 30)))
+
+
+def pieces_of(word: bytes) -> set[bytes]:
+    """What a word shares with its inflected forms: every ``PIECE`` letters in a row, marks at both
+    ends included, and the whole word."""
+    marked = b"^" + word + b"$"
+    return {marked, *(marked[k:k + PIECE] for k in range(len(marked) - PIECE + 1))}
+
+
+def suspicious_words(bags: list[set[bytes]], toxic: np.ndarray) -> list[bytes]:
+    """The words that make texts toxic, those of each family of spellings spread over the list.
+
+    Texts are counted per piece of a word, so all forms of an insult add to the same evidence. A
+    piece counts as toxic when it is far more frequent among toxic texts than among clean ones,
+    by more than chance would do it for any piece."""
+    number, places = defaultdict(), {}
+    number.default_factory = number.__len__
+    for word in sorted(set().union(*bags) - {b""}):
+        places[word] = np.array([number[p] for p in sorted(pieces_of(word))])
+    seen, words = np.zeros((2, len(number))), (Counter(), Counter())
+    for bag, label in zip(bags, toxic.astype(int)):
+        own = [places[w] for w in bag if w]
+        if own:
+            seen[label, np.unique(np.concatenate(own))] += 1
+        words[label].update(bag)
+    share, texts = toxic.mean(), np.maximum(seen.sum(axis=0), 1)
+    part = np.clip(seen[1] / texts, 1e-9, 1 - 1e-9)
+    evidence = texts * (part * np.log(part / share) + (1 - part) * np.log((1 - part) / (1 - share)))
+    pure = seen[1] / toxic.sum() > LEAST_RATIO * seen[0] / (~toxic).sum()
+    evidence = np.where(pure, evidence, 0)
+    families = defaultdict(list)
+    for word, _ in words[1].most_common():
+        if word and words[1][word] * (1 - share) > LEAST_RATIO * words[0][word] * share:
+            best = places[word][evidence[places[word]].argmax()]
+            if evidence[best] >= np.log(10 * len(number)):
+                families[best].append(word)
+    return [w for turn in zip_longest(*families.values()) for w in turn if w]
 
 
 def train_toxicity_model(texts: list[str], toxic: np.ndarray, landmarks: int = 200, rounds: int = 2, seed: int = 3) -> SubsequenceSvm | None:
     """Fit on texts that are labelled as a whole.
 
-    What makes a text toxic is some of its words: those that toxic texts repeat and clean ones
-    never use, more often than chance would do it for any word. Clean words are a sample, the
-    most common ones, and in later rounds those that the machine wrongly suspects. None without
-    texts of both kinds."""
+    What makes a text toxic is some of its words: those of ``suspicious_words``. Clean words are a
+    sample of the others in clean texts, the most common ones, and in later rounds those that the
+    machine wrongly suspects. None without texts of both kinds."""
     toxic = np.asarray(toxic, bool)
     if not toxic.any() or toxic.all():
         return None
@@ -127,9 +167,9 @@ def train_toxicity_model(texts: list[str], toxic: np.ndarray, landmarks: int = 2
     bad, good = Counter(), Counter()
     for bag, label in zip(bags, toxic):
         (bad if label else good).update(bag)
-    only = [(w, n) for w, n in bad.most_common() if w and not good[w]]
-    least = np.log(10 * len(bad | good)) / -np.log(toxic.mean())
-    suspects = [w for w, n in only if n >= least] or [w for w, _ in only[:20]] or [b"-"]
+    suspects = suspicious_words(bags, toxic) or [w for w, _ in bad.most_common() if w and not good[w]][:20] or [b"-"]
+    for word in suspects:
+        good.pop(word, None)
     usual = sorted(good)
     clean = [w for w, _ in good.most_common(1000)] + [usual[k] for k in draw.permutation(len(usual))[:6000]]
     for turn in range(rounds):
@@ -141,7 +181,12 @@ def train_toxicity_model(texts: list[str], toxic: np.ndarray, landmarks: int = 2
             margin = margins_of(model, usual)
             clean += sorted((w for w in usual if margin[w] > -0.7), key=margin.get)[-5000:]
     known = margins_of(model, [*set().union(*bags)])
-    return calibrated(model, np.array([max(map(known.get, bag), default=FLOOR) for bag in bags]), toxic)
+    return calibrated(model, np.array([top_margins(known, bag) for bag in bags]), toxic)
+
+
+def top_margins(margin: dict[bytes, float], bag: set[bytes]) -> list[float]:
+    """The largest and the second largest margin in a text: one suspicious word may be a quotation."""
+    return (nlargest(2, map(margin.__getitem__, bag)) + [FLOOR, FLOOR])[:2]
 
 
 def margins_of(model: SubsequenceSvm, words: list[bytes]) -> dict[bytes, float]:
@@ -152,14 +197,14 @@ def margins_of(model: SubsequenceSvm, words: list[bytes]) -> dict[bytes, float]:
 
 
 def calibrated(model: SubsequenceSvm, top: np.ndarray, toxic: np.ndarray) -> SubsequenceSvm:
-    """Fit the logistic curve that turns a text's largest margin into a probability."""
-    x, w = np.stack([np.maximum(top, FLOOR), np.ones(len(top))], axis=1), np.array([1.0, 0.0])
+    """Fit the logistic curve that turns a text's top margins into a probability."""
+    x, w = np.column_stack([top, np.ones(len(top))]), np.array([1.0, 0.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - toxic) + 0.01 * w
-        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), slope)
-        w = np.clip(w, [0.1, -20], [20, 20])
-    model.slope, model.level = w
+        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(3), slope)
+        w = np.clip(w, [0.1, 0, -20], [20, 20, 20])
+    model.slopes, model.level = w[:2], w[2]
     return model
 
 
@@ -173,18 +218,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 4000) -> pd.
 
 
 def score_toxicity(docs: DataFrame, model: SubsequenceSvm | None) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every row's whole ``text``: that of its most toxic word.
+    """``doc_id`` and ``score`` (0 to 1) of every row's whole ``text``: that of its two most
+    toxic words.
 
     Null and empty texts have the score of a text in which nothing is toxic; without a model
     every score is 0."""
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            top = np.full(len(rows), FLOOR)
+            top = np.full((len(rows), 2), FLOOR)
             for at in range(0, len(rows) if model else 0, 1000):
                 bags = [words_of(t) for t in rows.text.iloc[at:at + 1000]]
                 margin = margins_of(model, [*set().union(*bags)])
-                top[at:at + len(bags)] = [max(map(margin.__getitem__, bag), default=FLOOR) for bag in bags]
+                top[at:at + len(bags)] = [top_margins(margin, bag) for bag in bags]
             score = model.probability(top) if model else np.zeros(len(rows))
             yield pd.DataFrame({"doc_id": rows.doc_id, "score": score})
 
