@@ -19,15 +19,24 @@ from thermoflow.llm.queries import table
 from thermoflow.session import materialize
 
 
+#: A document goes when the network is surer than this that it is in no known language.
+LEAST_SURE = 0.6
+
+
 def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is among those of ``chosen``."""
     return docs.join(chosen, docs.doc_id.eqNullSafe(chosen.doc_id), "left_semi")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter in any language (null and empty texts too)."""
-    found = language.identify_languages(docs, language.train_language_model(docs))
-    return keep(docs, found.where(F.col("lang_pred") != language.UNKNOWN))
+    """Drop documents without a letter (null and empty texts too) and those in no language of the corpus.
+
+    Where no document names its language, all with a letter stay."""
+    model = language.train_language_model(docs, unknown=True)
+    if model is None:
+        return keep(docs, docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id"))
+    found = language.identify_languages(docs, model)
+    return keep(docs, found.where((F.col("lang_pred") != language.UNKNOWN) | F.col("score").between(0.01, LEAST_SURE)))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

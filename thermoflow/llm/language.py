@@ -88,11 +88,13 @@ def byte_windows(text: str) -> bytes:
     return data.ljust(max(1, -(-len(data) // WINDOW)) * WINDOW, b"\0")
 
 
-def train_language_model(docs: DataFrame, per_language: int = 800) -> ByteConvNet | None:
+def train_language_model(docs: DataFrame, per_language: int = 800, unknown: bool = False) -> ByteConvNet | None:
     """Fit the network on a sample of about ``per_language`` texts of each ``lang``.
 
     The sample is fixed by a hash of doc_id; a window from a hashed place in each text is used.
-    Rows without text or language are left out. None when there is no labelled text."""
+    Rows without text or language are left out. None when there is no labelled text. With
+    ``unknown`` the network also learns to answer ``und``, from sampled texts with their bytes in
+    random order, so that it can refuse letter noise and languages it never saw."""
     labelled = docs.where("text is not null and lang is not null").select("doc_id", "lang", "text")
     number = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not number:
@@ -105,7 +107,15 @@ def train_language_model(docs: DataFrame, per_language: int = 800) -> ByteConvNe
     if sample.empty:
         return None
     windows = np.frombuffer(b"".join(byte_windows(t)[:WINDOW] for t in sample.text), np.uint8).reshape(-1, WINDOW)
-    return ByteConvNet(languages).fit(windows, sample.lang.map(languages.index).to_numpy())
+    labels = sample.lang
+    if unknown:
+        draw = np.random.default_rng(7)
+        mixed = windows[draw.permutation(len(windows))[:per_language]].copy()
+        for window in mixed:
+            draw.shuffle(window[:np.count_nonzero(window)])
+        windows, labels = np.concatenate([windows, mixed]), pd.concat([labels, pd.Series([UNKNOWN] * len(mixed))])
+        languages = sorted({*languages, UNKNOWN})
+    return ByteConvNet(languages).fit(windows, labels.map(languages.index).to_numpy())
 
 
 def identify_languages(docs: DataFrame, model: ByteConvNet | None) -> DataFrame:
