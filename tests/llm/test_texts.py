@@ -118,6 +118,14 @@ def test_shards_are_even_and_keep_copies_together(docs, texts):
     assert sum(shard[a] == shard[b] for a, b in copied) >= 0.8 * len(copied)
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    copies = {"a": 230, "b": 90, "c": 60}
+    lines = [text for text, n in copies.items() for _ in range(n)] + [f"single {n}" for n in range(20)]
+    rows = sharding.assign_shards(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string"), shards=4).collect()
+    assert sorted(Counter(r.shard for r in rows).values()) == [100] * 4
+    assert {t: len({r.shard for r in rows if lines[r.doc_id] == t}) for t in copies} == {"a": 3, "b": 1, "c": 1}
+
+
 def test_scores_are_probabilities_over_the_training_words(docs, texts):
     rows = scoring.score_texts(docs, F.col("doc_id") % 4 != 0).collect()
     count = Counter(w for n, t in enumerate(texts) if n % 4 for w in [*words(t), None])
