@@ -1,4 +1,5 @@
-"""The corpus operators applied to a folder of tables: ``documents``, ``labels``, ``embeddings``.
+"""The corpus operators applied to a folder of tables: ``documents``, ``labels``, ``embeddings``,
+``pages`` and ``benchmark``.
 
 Each function takes a SparkSession and the folder and returns the operator's result with
 production parameters. Tokenizer files are looked up in the folder that TOKENIZER_DIR names.
@@ -11,11 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm import language, mixing, neighbours, packing, scoring, sharding, simhash, token_counts, toxicity, vector_dedup
+from thermoflow.llm import (
+    bitplanes, language, mixing, neighbours, packing, scoring, search, sharding, simhash, token_counts, toxicity, url_rules, vector_dedup,
+)
 from thermoflow.session import job_path
 
 FOLDS = 5
 
+#: Which sites to take pages from: host and start of the path.
+SITE_RULES = """
+    values ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
+           ('net', '/es/', 'block'), ('net', '/fr/', 'block') as rules(host, path, verdict)
+"""
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -93,3 +102,19 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     counts = token_counts.count_tokens(table(spark, folder, "documents"), tokenizer, "word_bpe_49k")
     token_counts.commit(token_counts.inserted(counts), store, "documents")
     return token_counts.totals(spark, store)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page allowed or blocked by the site rules, its aliases taken from the pages' own links."""
+    pages = table(spark, folder, "pages")
+    return url_rules.judge_urls(pages, spark.sql(f"select * from {SITE_RULES}"), url_rules.page_links(pages))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=50)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among 16, after three rounds."""
+    return bitplanes.cluster_vectors(table(spark, folder, "embeddings"), clusters=16, rounds=3, scale=64, seed=1)
