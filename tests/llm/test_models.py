@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from thermoflow.llm import language, neighbours, toxicity, vector_dedup
+from thermoflow.llm import language, neighbours, queries, toxicity, vector_dedup
 
 
 def table(spark, data_dir, name, scale="sf0.01"):
@@ -113,3 +113,13 @@ def test_vector_operators_take_empty_tables(vectors):
     none = vectors[1].where("vec_id < 0")
     assert neighbours.nearest_neighbours(none, none).count() == 0
     assert vector_dedup.near_duplicate_vectors(none).count() == 0
+
+
+def test_held_out_labels_change_no_score(spark, data_dir, tmp_path):
+    docs, labels = (table(spark, data_dir, n) for n in ("documents", "labels"))
+    kept = (F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+    for name, toxic in (("as_given", F.col("toxic")), ("all_toxic", F.when(kept, F.col("toxic")).otherwise(1).cast("int"))):
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.withColumn("toxic", toxic).write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    first, second = ({tuple(r) for r in queries.toxicity_scores(spark, f"{tmp_path}/{n}").collect()} for n in ("as_given", "all_toxic"))
+    assert first == second and {r[-1] for r in first} == {0, 1}

@@ -48,7 +48,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learned from the labels outside the held-out fold."""
     docs = table(spark, folder, "documents")
-    sample = toxicity.labelled_sample(docs.where(fold() != 0), table(spark, folder, "labels"))
+    sample = toxicity.labelled_sample(docs.where(fold() != 0), table(spark, folder, "labels").where(fold() != 0))
     scores = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(sample.text.tolist(), sample.toxic.to_numpy()))
     return held_out(scores).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

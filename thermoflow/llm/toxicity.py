@@ -154,12 +154,20 @@ def suspicious_words(bags: list[set[bytes]], toxic: np.ndarray) -> list[bytes]:
     return [w for turn in zip_longest(*families.values()) for w in turn if w]
 
 
-def train_toxicity_model(texts: list[str], toxic: np.ndarray, landmarks: int = 200, rounds: int = 2, seed: int = 3) -> SubsequenceSvm | None:
+def train_toxicity_model(
+    texts: list[str], toxic: np.ndarray, landmarks: int = 200, rounds: int = 2, seed: int = 3,
+    common: int = 1000, usual: int = 6000, mistaken: int = 5000, fallback: int = 20,
+) -> SubsequenceSvm | None:
     """Fit on texts that are labelled as a whole.
 
     What makes a text toxic is some of its words: those of ``suspicious_words``. Clean words are a
     sample of the others in clean texts, the most common ones, and in later rounds those that the
-    machine wrongly suspects. None without texts of both kinds."""
+    machine wrongly suspects. None without texts of both kinds.
+
+    ``landmarks`` is the number of landmark words. Of the clean words the machine learns the
+    ``common`` most frequent, ``usual`` drawn ones, and in every later round the ``mistaken`` ones that
+    come closest to being suspected. Where no word makes texts toxic beyond chance, the ``fallback``
+    most frequent words of toxic texts alone stand in. Words beyond these numbers are still scored."""
     toxic = np.asarray(toxic, bool)
     if not toxic.any() or toxic.all():
         return None
@@ -167,19 +175,19 @@ def train_toxicity_model(texts: list[str], toxic: np.ndarray, landmarks: int = 2
     bad, good = Counter(), Counter()
     for bag, label in zip(bags, toxic):
         (bad if label else good).update(bag)
-    suspects = suspicious_words(bags, toxic) or [w for w, _ in bad.most_common() if w and not good[w]][:20] or [b"-"]
+    suspects = suspicious_words(bags, toxic) or [w for w, _ in bad.most_common() if w and not good[w]][:fallback] or [b"-"]
     for word in suspects:
         good.pop(word, None)
-    usual = sorted(good)
-    clean = [w for w, _ in good.most_common(1000)] + [usual[k] for k in draw.permutation(len(usual))[:6000]]
+    others = sorted(good)
+    clean = [w for w, _ in good.most_common(common)] + [others[k] for k in draw.permutation(len(others))[:usual]]
     for turn in range(rounds):
         chosen = suspects[:landmarks // 2]
         model = SubsequenceSvm([*dict.fromkeys(chosen + clean[-(landmarks - len(chosen)):])])
         words = [*dict.fromkeys(suspects + clean)]
         model.fit(words, np.arange(len(words)) < len(suspects))
         if turn < rounds - 1:
-            margin = margins_of(model, usual)
-            clean += sorted((w for w in usual if margin[w] > -0.7), key=margin.get)[-5000:]
+            margin = margins_of(model, others)
+            clean += sorted((w for w in others if margin[w] > -0.7), key=margin.get)[-mistaken:]
     known = margins_of(model, [*set().union(*bags)])
     return calibrated(model, np.array([top_margins(known, bag) for bag in bags]), toxic)
 
@@ -199,22 +207,31 @@ def margins_of(model: SubsequenceSvm, words: list[bytes]) -> dict[bytes, float]:
 def calibrated(model: SubsequenceSvm, top: np.ndarray, toxic: np.ndarray) -> SubsequenceSvm:
     """Fit the logistic curve that turns a text's top margins into a probability."""
     x, w = np.column_stack([top, np.ones(len(top))]), np.array([1.0, 0.0, 0.0])
+
+    def loss(w: np.ndarray) -> float:
+        return np.logaddexp(0, x @ w).sum() - toxic @ (x @ w) + 0.005 * w @ w
+
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - toxic) + 0.01 * w
-        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(3), slope)
-        w = np.clip(w, [0.1, 0, -20], [20, 20, 20])
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(3), x.T @ (p - toxic) + 0.01 * w)
+        # a full step may overshoot where few texts lie between the classes
+        tries = [np.clip(w - step / 2**n, [0.1, 0, -20], [20, 20, 20]) for n in range(12)]
+        w = min([w, *tries], key=loss)
     model.slopes, model.level = w[:2], w[2]
     return model
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 4000) -> pd.DataFrame:
-    """About ``most`` labelled texts, ``text`` and ``toxic``, with up to half of them toxic."""
+    """About ``most`` labelled texts, ``text`` and ``toxic``, with up to half of them toxic.
+
+    Their ids, no more than about ``most``, go to every task, so that texts are not shuffled to find
+    them. Every row of ``labels`` may decide which texts are drawn: leave out those held back."""
     known = labels.where("toxic is not null").select("doc_id", "toxic").distinct()
     number = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, most / 2 / max(number.get(1, 0), 1)).otherwise(most / 2 / max(number.get(0, 0), 1))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    return docs.select("doc_id", "text").where("text is not null").join(known.where(draw < share), "doc_id").select("text", "toxic").toPandas()
+    chosen = F.broadcast(known.where(draw < share))
+    return docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("text", "toxic").toPandas()
 
 
 def score_toxicity(docs: DataFrame, model: SubsequenceSvm | None) -> DataFrame:
