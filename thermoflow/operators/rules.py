@@ -29,16 +29,19 @@ def _rule_ok(r: Column) -> Column:
     )
 
 
-def valid_rule_updates(rule_updates: DataFrame) -> DataFrame:
-    """Updates with a user, a sensor and a list whose every rule has a name, an interval
-    and two non-NaN bounds. The empty list is valid."""
-    ok = (
+def is_valid_update() -> Column:
+    """A user, a sensor and a list whose every rule has a name, an interval and two non-NaN
+    bounds. The empty list is valid."""
+    return (
         F.col("user_id").isNotNull()
         & F.col("sensor_id").isNotNull()
         & F.col("alerts").isNotNull()
         & F.forall("alerts", _rule_ok)
     )
-    return rule_updates.filter(ok)
+
+
+def valid_rule_updates(rule_updates: DataFrame) -> DataFrame:
+    return rule_updates.filter(is_valid_update())
 
 
 def latest_rules(rule_updates: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,10 +23,14 @@ SENSOR_SCOPE = ("sensor_id",)
 PARTITION_SCOPE = ("source_partition",)
 
 
+def is_usable_reading() -> Column:
+    return F.col("sensor_id").isNotNull() & is_finite(F.col("t"))
+
+
 def clean_readings(readings: DataFrame) -> DataFrame:
     """Readings the jobs can use: a sensor id and a finite temperature. Copies of a
     reading (same ``seq``) are left in; the operators below count them once."""
-    return readings.filter(F.col("sensor_id").isNotNull() & is_finite(F.col("t")))
+    return readings.filter(is_usable_reading())
 
 
 def dedupe_by_seq(df: DataFrame) -> DataFrame:

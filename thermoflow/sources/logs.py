@@ -158,6 +158,7 @@ def decode_rule_updates(log: DataFrame) -> DataFrame:
         "record_ms",
         F.col("record_ms").alias("clock_ms"),
         typed_rules(rules).alias("alerts"),
+        "source_partition",
         "key",
         "value",
         _reason(F.col("value"), malformed, missing, F.col("key")).alias("reason"),

@@ -84,11 +84,18 @@ def committed_batches(spark: SparkSession, path: str) -> int:
     return len(found or [])
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows written by :func:`write_batch` under ``path`` (the batch folder is not a
-    column); empty when no micro-batch has run yet."""
+def next_batch(spark: SparkSession, path: str) -> int:
+    """One more than the largest batch id under ``path``, finished or not; 0 without any."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*")
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder)
+    return 1 + max((int(f.getPath().getName().removeprefix("batch=")) for f in found or []), default=-1)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, batch_id: int | str = "*") -> DataFrame:
+    """All rows written by :func:`write_batch` under ``path``, or those of one batch (the batch
+    folder is not a column); empty when there is none yet."""
     try:
-        df = spark.read.schema(schema).parquet(f"{path}/batch=*")
+        df = spark.read.schema(schema).parquet(f"{path}/batch={batch_id}")
         df.schema
         return df
     except AnalysisException:

@@ -1,41 +1,96 @@
 """Bring the changes of several streams into one order of arrival before keyed state sees them.
 
 Readings and rule updates come from separate sources, in files or offsets of their own, and one
-can be read far ahead of the other. The keyed state needs them in ``seq`` order. So each source
-first lands what it has, in bounded micro-batches; then everything landed is cut into ranges of
-``seq``, each a file of the ordered table, and the state reads that table one range at a time.
-A change that comes after its range was cut is kept in the ``late`` table, unless it is a copy.
+can be read far ahead of the other. The keyed state needs them in one order. So each source first
+lands what it has, in bounded micro-batches. Whatever all sources have passed is final: it is cut
+into ranges, each a file of the ordered table, and the state reads that table one range at a time.
+Changes beyond that point stay open; their results are computed from a copy of the state and
+replaced by the next run.
+
+Should a change turn up where the order is already final, the job starts over from all that has
+landed, in a new generation of its tables, so that results never depend on how input was cut.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermoflow.operators import prefix
+from thermoflow.operators.windows import WINDOW_MS
+from thermoflow.session import materialize
 from thermoflow.sources import sinks
 
+READING, RULES = "reading", "rules"
 CHANGES = T.StructType(
     [
         T.StructField("kind", T.StringType()),
+        T.StructField("usable", T.BooleanType()),
+        T.StructField("late", T.BooleanType()),
         T.StructField("seq", T.LongType()),
+        T.StructField("source_partition", T.IntegerType()),
+        T.StructField("source_offset", T.LongType()),
         T.StructField("sensor_id", T.StringType()),
         T.StructField("t", T.DoubleType()),
         T.StructField("reading_ts", T.TimestampNTZType()),
         T.StructField("record_ms", T.LongType()),
         T.StructField("clock_ms", T.LongType()),
+        T.StructField("closed_ms", T.LongType()),
         T.StructField("user_id", T.StringType()),
         T.StructField("alerts_json", T.StringType()),
     ]
 )
+#: What a run leaves for the next one. ``edge`` is the last final ``seq``; ``landed`` tells how far each
+#: source has come, ``streams`` the latest final reading of each partition, ``closed_ms`` the end of
+#: the windows that no known partition can reach any more.
+CUT = """
+    generation int, ranges int, edge long, clock_ms long, closed_ms long, batches map<string, int>,
+    landed array<struct<kind: string, source_partition: int, last: long, latest: long>>, streams map<int, long>
+"""
+FIRST = Row(generation=0, ranges=0, edge=-(2**63), clock_ms=0, closed_ms=None, batches={}, landed=[], streams={})
 ROWS_PER_RANGE = 1_000_000
+#: More open changes than this are not kept waiting for a source that has nothing new.
+OPEN_ROWS = 1_000_000
 
-#: A source and what turns one of its micro-batches (with its id) into changes.
+#: A stream and what turns one of its micro-batches (with its id) into changes.
 Source = tuple[DataFrame, Callable[[DataFrame, int], DataFrame]]
 
 
+@dataclass(frozen=True)
+class Arrival:
+    """How changes are ordered and judged.
+
+    ``by_moment``: sources are records with a partition and an offset but no common ``seq``. A
+    record's place is the largest timestamp up to its offset in its partition, then rules before
+    readings, then partition, then offset.
+
+    ``by_partition``: a reading is late by the record times of its source partition; otherwise the
+    state judges it by those of its sensor.
+
+    ``live``: changes are stamped with the time at which the job takes them in and are final at
+    once. What comes after its place in the order was taken is kept in the ``late`` table."""
+
+    by_moment: bool = False
+    by_partition: bool = False
+    live: bool = False
+
+
+@dataclass(frozen=True)
+class Ordered:
+    """The tables of the present generation under ``root``, the stream of its ranges (None while
+    there are none) and the changes that cut number ``cuts`` left open."""
+
+    root: str
+    cuts: int
+    stream: DataFrame | None
+    open: DataFrame
+
+
 def run_stream(stream: DataFrame, handle_batch, checkpoint: str) -> None:
     """Run ``handle_batch(batch_df, epoch)`` over all available input, then stop."""
     query = (
@@ -47,41 +102,144 @@ def run_stream(stream: DataFrame, handle_batch, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def ordered_changes(spark: SparkSession, base: str, sources: dict[str, Source], rows_per_range: int = ROWS_PER_RANGE) -> DataFrame | None:
-    """Land all available input of ``sources`` and return the ordered table as a stream with one
-    range per micro-batch; None while no change has ever come.
-
-    A range is a single file of about ``rows_per_range`` rows. Ranges are written one after the
-    other, so their files are read in order. A run that stops half-way writes the unfinished range
-    again on the next start."""
-    ranges = f"{base}/ordered"
-    number = sinks.committed_batches(spark, ranges)
-    ordered = sinks.read_batches(spark, ranges, CHANGES)
-    done = ordered.agg(F.max("seq")).first()[0] if number else None
-    done = -(2**63) if done is None else done
-
-    for name, (stream, to_changes) in sources.items():
-        def land(batch: DataFrame, epoch: int, name=name, to_changes=to_changes) -> None:
-            changes = to_changes(batch, epoch).select(*CHANGES.fieldNames())
-            sinks.write_batch(changes.where(F.col("seq") > done), f"{base}/landed/{name}", epoch)
-            late = changes.where(F.col("seq") <= done).join(ordered.select("kind", "seq"), ["kind", "seq"], "left_anti")
-            sinks.write_batch(late.withColumn("reason", F.lit("after its range was processed")), f"{base}/late/{name}", epoch)
-
-        run_stream(stream, land, f"{base}/landing/{name}")
-
-    landed = [sinks.read_batches(spark, f"{base}/landed/{name}", CHANGES) for name in sources]
-    new = landed[0]
-    for more in landed[1:]:
-        new = new.unionByName(more)
-    new = new.where(F.col("seq") > done)
-    count = new.count()
-    if count:
-        parts = -(-count // rows_per_range)
-        cuts = new.agg(F.percentile_approx("seq", [k / parts for k in range(1, parts + 1)], 100_000)).first()[0]
-        edges = [done, *sorted(set(cuts[:-1])), 2**63 - 1]
+def order_changes(
+    spark: SparkSession, base: str, sources: dict[str, Source], arrival: Arrival = Arrival(),
+    rows_per_range: int = ROWS_PER_RANGE, open_rows: int = OPEN_ROWS,
+) -> Ordered:
+    """Land all available input of ``sources`` (keyed by kind of change) and put it in order.
+
+    A run that stops half-way leaves no record of its cut, and the next one cuts again."""
+    for kind, (stream, to_changes) in sources.items():
+        def land(batch: DataFrame, epoch: int, kind=kind, to_changes=to_changes) -> None:
+            sinks.write_batch(to_changes(batch, epoch).select(*CHANGES.fieldNames()), f"{base}/landed/{kind}", epoch)
+
+        run_stream(stream, land, f"{base}/landing/{kind}")
+
+    run = sinks.committed_batches(spark, f"{base}/cuts")
+    cut = spark.read.schema(CUT).parquet(f"{base}/cuts/batch={run - 1}").first() if run else FIRST
+    batches = {kind: sinks.next_batch(spark, f"{base}/landed/{kind}") for kind in sources}
+    if batches != {kind: cut.batches.get(kind, 0) for kind in sources}:
+        new = _landed(spark, base, cut.batches, batches)
+        new = materialize(_placed(new, cut)) if arrival.by_moment else new
+        if arrival.live:
+            sinks.write_batch(_misplaced(spark, base, new, cut, arrival), f"{base}/late", run)
+            new = new.where(F.col("seq") > cut.edge)
+        elif not _misplaced(spark, base, new, cut, arrival).isEmpty():
+            cut = Row(**FIRST.asDict() | {"generation": cut.generation + 1})
+            new = _landed(spark, base, {}, batches)
+            new = materialize(_placed(new, cut)) if arrival.by_moment else new
+        elif run:
+            new = new.where(F.col("seq") > cut.edge).unionByName(sinks.read_batches(spark, f"{base}/open", CHANGES, run - 1))
+        cut = _cut(spark, base, new, cut, batches, run, arrival, rows_per_range, open_rows)
+        run += 1
+    root = _root(base, cut)
+    stream = spark.readStream.schema(CHANGES).option("maxFilesPerTrigger", 1).parquet(f"{root}/ordered/batch=*") if cut.ranges else None
+    return Ordered(root, run, stream, sinks.read_batches(spark, f"{base}/open", CHANGES, run - 1))
+
+
+def _root(base: str, cut: Row) -> str:
+    return f"{base}/generation={cut.generation}"
+
+
+def _landed(spark: SparkSession, base: str, done: dict[str, int], upto: dict[str, int]) -> DataFrame:
+    """All changes of the landed batches that are not among those ``done``."""
+    paths = [f"{base}/landed/{kind}/batch={n}" for kind, end in upto.items() for n in range(done.get(kind, 0), end)]
+    return spark.read.schema(CHANGES).parquet(*paths)
+
+
+def _with_latest(rows: DataFrame, keys: list[str], known: list, schema: str) -> DataFrame:
+    """``rows`` with the column ``latest`` of ``known``, which has one row for each source partition."""
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(known, schema)), keys, "left")
+
+
+def _placed(rows: DataFrame, cut: Row) -> DataFrame:
+    """Records with ``seq`` set to their moment: the largest timestamp up to their offset."""
+    keys = ["kind", "source_partition"]
+    known = _with_latest(rows, keys, [(r.kind, r.source_partition, r.latest) for r in cut.landed], "kind string, source_partition int, latest long")
+    before = prefix.running_max_before(prefix.with_chunks(known, keys, "source_offset"), keys, "source_offset", "record_ms", "before_ms")
+    return before.withColumn("seq", F.greatest("record_ms", "before_ms", "latest")).select(*CHANGES.fieldNames())
+
+
+def _misplaced(spark: SparkSession, base: str, new: DataFrame, cut: Row, arrival: Arrival) -> DataFrame:
+    """The new changes that belong where the order is final, copies of known ones apart."""
+    if not cut.landed:
+        return new.where("false")
+    key = ["kind", "seq", "source_partition", "source_offset"]
+    ordered = sinks.read_batches(spark, f"{_root(base, cut)}/ordered", CHANGES).select(*key)
+    found = new.where("usable").where(F.col("seq") <= cut.edge).join(ordered, key, "left_anti")
+    if arrival.by_moment:
+        known = [(r.kind, r.source_partition, r.last) for r in cut.landed]
+        known = _with_latest(new, ["kind", "source_partition"], known, "kind string, source_partition int, latest long")
+        found = found.unionByName(known.where("source_offset <= latest").drop("latest"))
+    if arrival.by_partition and cut.closed_ms is not None:
+        unknown = ~F.col("source_partition").isin([*cut.streams])
+        found = found.unionByName(new.where("usable").where((F.col("kind") == READING) & unknown & (_window_end() <= cut.closed_ms)))
+    return found
+
+
+def _window_end():
+    return F.col("record_ms") - F.pmod("record_ms", F.lit(WINDOW_MS)) + WINDOW_MS
+
+
+def _judged(rows: DataFrame, cut: Row, order: str) -> DataFrame:
+    """Readings marked late where their window ended at or before the record time of an earlier one of
+    the same source partition; the latest of earlier runs is carried over."""
+    keys = ["source_partition"]
+    judgeable = (F.col("kind") == READING) & F.col("usable")
+    readings = _with_latest(rows.where(judgeable), keys, [*cut.streams.items()], "source_partition int, latest long")
+    before = prefix.running_max_before(prefix.with_chunks(readings, keys, order), keys, order, "record_ms", "before_ms")
+    late = F.coalesce(_window_end() <= F.greatest("before_ms", "latest"), F.lit(False))
+    judged = before.withColumn("late", late).withColumn("closed_ms", F.lit(cut.closed_ms).cast("long"))
+    return judged.select(*CHANGES.fieldNames()).unionByName(rows.where(~judgeable))
+
+
+def _cut(
+    spark: SparkSession, base: str, rows: DataFrame, cut: Row, batches: dict[str, int], run: int, arrival: Arrival,
+    rows_per_range: int, open_rows: int,
+) -> Row:
+    """Write what has become final as new ranges, keep the rest open, and record both."""
+    place = "source_offset" if arrival.by_moment else "seq"
+    if arrival.by_partition:
+        rows = _judged(rows, cut, place)
+    rows = materialize(rows.repartitionByRange("seq").sortWithinPartitions("seq"))
+    partition = F.col("source_partition") if arrival.by_moment else F.lit(-1)
+    reached = {(r.kind, r.source_partition): (r.last, r.latest) for r in cut.landed}
+    for kind, part, last, latest in rows.select("kind", partition.alias("part"), place, "record_ms").groupBy("kind", "part").agg(F.max(place), F.max("record_ms")).collect():
+        known = reached.get((kind, part), (last, latest))
+        reached[kind, part] = max(last, known[0]), max(latest, known[1])
+
+    # every source has passed what lies before the edge
+    edge = cut.edge
+    if {kind for kind, _ in reached} == {*batches}:
+        edge = max(edge, min(latest - 1 if arrival.by_moment else last for last, latest in reached.values()))
+    rest = rows.where(F.col("seq") > edge).agg(F.count("*"), F.max("seq")).first()
+    if rest[0] and (arrival.live or rest[0] > open_rows):
+        edge = rest[1]
+
+    final, now = rows.where("usable").where(F.col("seq") <= edge), cut.clock_ms
+    parts = -(-final.count() // rows_per_range)
+    number, streams = cut.ranges, dict(cut.streams)
+    if parts:
+        cuts = final.agg(F.percentile_approx("seq", [k / parts for k in range(1, parts + 1)], 100_000)).first()[0]
+        edges = [-(2**63), *sorted(set(cuts[:-1])), edge]
         for low, high in zip(edges, edges[1:]):
-            sinks.write_batch(new.where((F.col("seq") > low) & (F.col("seq") <= high)).coalesce(1), ranges, number)
+            part = final.where((F.col("seq") > low) & (F.col("seq") <= high))
+            if arrival.live:
+                now = max(now, time.time_ns() // 1_000_000)
+                part = part.withColumn("clock_ms", F.lit(now))
+            sinks.write_batch(part.coalesce(1), f"{_root(base, cut)}/ordered", number)
             number += 1
-    if not number:
-        return None
-    return spark.readStream.schema(CHANGES).option("maxFilesPerTrigger", 1).parquet(f"{ranges}/batch=*")
+        for part, latest in final.where(F.col("kind") == READING).groupBy("source_partition").agg(F.max("record_ms")).collect():
+            streams[part] = max(latest, streams.get(part, latest))
+    # ranges of a run that stopped before it recorded its cut
+    for stale in range(number, sinks.next_batch(spark, f"{_root(base, cut)}/ordered")):
+        sinks.write_batch(rows.where("false").coalesce(1), f"{_root(base, cut)}/ordered", stale)
+        number = stale + 1
+
+    sinks.write_batch(rows.where("usable").where(F.col("seq") > edge), f"{base}/open", run)
+    after = Row(
+        generation=cut.generation, ranges=number, edge=edge, clock_ms=now, closed_ms=min(streams.values(), default=None), batches=batches,
+        landed=[(kind, part, *known) for (kind, part), known in reached.items()], streams=streams,
+    )
+    sinks.write_batch(spark.createDataFrame([tuple(after)], CUT), f"{base}/cuts", run)
+    return after

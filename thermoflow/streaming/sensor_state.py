@@ -1,19 +1,19 @@
 """Per-sensor keyed state for the streaming feeds.
 
 One stateful operator per query keeps, for each sensor: the stream time (largest record
-time seen), the open window and its halving-fold value, the latest value, the last clock
-the current-value feed passed, every user's rule list and the last firing clock of every
-(user, rule name). Readings and rule updates arrive as one stream keyed by sensor; a
-micro-batch's rows of one key are sorted by ``seq`` and replayed in that order, so the
-result equals the batch jobs whenever micro-batches arrive in seq order. State is never
-expired. Rows with a seq at or below the last one seen are replays and are skipped.
+time seen), the halving-fold values of the windows that readings can still reach, the latest
+value, the last clock the current-value feed passed, every user's rule list and the last firing
+clock of every (user, rule name). Readings and rule updates arrive as one stream keyed by sensor; a
+micro-batch's rows of one key are sorted into their order of arrival and replayed, so the
+result equals the batch jobs whenever micro-batches arrive in that order. State is never
+expired. Rows at or before the last one seen are copies or replays and are skipped.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import types as T
@@ -21,16 +21,11 @@ from pyspark.sql import types as T
 from thermoflow.operators.throttle import CURRENT_INTERVAL_MS
 from thermoflow.operators.windows import WINDOW_MS
 
-# Input rows: kind 'reading' (t, reading_ts, record_ms) or 'rules' (user_id, alerts_json).
-INPUT_COLUMNS = ["kind", "seq", "sensor_id", "t", "reading_ts", "record_ms", "clock_ms", "user_id", "alerts_json"]
-
 STATE = T.StructType(
     [
-        T.StructField("last_seq", T.LongType()),
+        T.StructField("last_json", T.StringType()),
         T.StructField("stream_time", T.LongType()),
-        T.StructField("window_start", T.LongType()),
-        T.StructField("fold", T.DoubleType()),
-        T.StructField("value_seq", T.LongType()),
+        T.StructField("folds_json", T.StringType()),
         T.StructField("value", T.DoubleType()),
         T.StructField("value_ts_us", T.LongType()),
         T.StructField("passed_clock", T.LongType()),
@@ -42,41 +37,54 @@ STATE = T.StructType(
 OUTPUT = T.StructType(
     [
         T.StructField("feed", T.StringType()),
+        T.StructField("kind", T.StringType()),
         T.StructField("seq", T.LongType()),
+        T.StructField("source_partition", T.IntegerType()),
+        T.StructField("source_offset", T.LongType()),
         T.StructField("rule_pos", T.IntegerType()),
         T.StructField("sensor_id", T.StringType()),
         T.StructField("window_start_ms", T.LongType()),
         T.StructField("target_id", T.StringType()),
         T.StructField("email", T.StringType()),
         T.StructField("name", T.StringType()),
+        T.StructField("interval_ms", T.LongType()),
         T.StructField("current_temp", T.DoubleType()),
         T.StructField("reading_ts", T.TimestampNTZType()),
         T.StructField("message", T.StringType()),
         T.StructField("record_ms", T.LongType()),
+        T.StructField("clock_ms", T.LongType()),
+        T.StructField("passed", T.BooleanType()),
     ]
 )
 
+#: Columns that a row lacks are null, not missing, which keeps text columns text.
+NOTHING = dict.fromkeys(OUTPUT.fieldNames())
+#: Rows of one moment: rules before readings, then partition, then offset.
+ARRIVAL = ["seq", "is_reading", "source_partition", "source_offset"]
+
 _EPOCH = pd.Timestamp("1970-01-01")
 
 
-def _us(ts) -> int:
-    return (pd.Timestamp(ts) - _EPOCH) // pd.Timedelta(microseconds=1)
+@dataclass(frozen=True)
+class Feeds:
+    """Which rows to compute: every smoothed update, throttled current values, alerts. With
+    ``decisions`` the rows that throttles and cooldowns suppress come too, ``passed`` being false.
 
+    ``judge_late`` is off where readings come with their own verdict on lateness."""
 
-def _ts(us: int):
-    return _EPOCH + pd.Timedelta(microseconds=int(us))
+    updates: bool = False
+    current: bool = False
+    alerts: bool = False
+    decisions: bool = False
+    judge_late: bool = True
 
 
-def _none(x):
-    if x is None:
-        return None
-    if isinstance(x, float) and math.isnan(x):
-        return None
-    return x
+def _us(ts) -> int:
+    return (pd.Timestamp(ts) - _EPOCH) // pd.Timedelta(microseconds=1)
 
 
-def _bound(x) -> float:
-    return float(x)
+def _ts(us: int):
+    return _EPOCH + pd.Timedelta(microseconds=int(us))
 
 
 class SensorState:
@@ -85,93 +93,114 @@ class SensorState:
     def __init__(self, row: tuple | None):
         if row is None:
             row = (None,) * len(STATE.fields)
-        (self.last_seq, self.stream_time, self.window_start, self.fold, self.value_seq, self.value,
-         self.value_ts_us, self.passed_clock, rules_json, fired_json) = row
+        last_json, self.stream_time, folds_json, self.value, self.value_ts_us, self.passed_clock, rules_json, fired_json = row
+        self.last = json.loads(last_json) if last_json else []
+        self.folds = dict(json.loads(folds_json)) if folds_json else {}
         self.rules = json.loads(rules_json) if rules_json else {}
         self.fired = {(u, n): c for u, n, c in json.loads(fired_json)} if fired_json else {}
 
     def row(self) -> tuple:
         return (
-            self.last_seq, self.stream_time, self.window_start, self.fold, self.value_seq, self.value,
-            self.value_ts_us, self.passed_clock, json.dumps(self.rules),
-            json.dumps([[u, n, c] for (u, n), c in self.fired.items()]),
+            json.dumps(self.last), self.stream_time, json.dumps([*self.folds.items()]), self.value, self.value_ts_us, self.passed_clock,
+            json.dumps(self.rules), json.dumps([[u, n, c] for (u, n), c in self.fired.items()]),
         )
 
 
-def _alerts(st: SensorState, sensor: str, seq: int, clock: int, out: list) -> None:
-    if st.value is None:
-        return
-    v = st.value
-    ts = _ts(st.value_ts_us)
-    record_ms = st.value_ts_us // 1000
-    for user, rules in st.rules.items():
-        for pos, r in enumerate(rules):
-            if not (_bound(r["temp_from"]) <= v <= _bound(r["temp_to"])):
-                continue
-            k = (user, r["name"])
-            last = st.fired.get(k)
-            if last is None or clock - last > r["interval_ms"]:
-                st.fired[k] = clock
-                out.append(("alert", seq, pos, sensor, None, user, r.get("email"), r["name"], v, ts, r.get("message"), record_ms))
-
-
 def process_sensor(
-    sensor: str, rows: pd.DataFrame, st: SensorState, updates: bool, current: bool, alerts: bool,
-    interval_ms: int = CURRENT_INTERVAL_MS, size_ms: int = WINDOW_MS,
-) -> list[tuple]:
-    """Replay one micro-batch of a sensor's rows (sorted by seq) against its state."""
-    out: list[tuple] = []
-    for r in rows.itertuples(index=False):
-        seq = int(r.seq)
-        if st.last_seq is not None and seq <= st.last_seq:
+    rows: pd.DataFrame, st: SensorState, feeds: Feeds, interval_ms: int = CURRENT_INTERVAL_MS, size_ms: int = WINDOW_MS
+) -> list[dict]:
+    """Replay one micro-batch of a sensor's rows, in their order of arrival, against its state."""
+    out: list[dict] = []
+
+    def emit(feed: str, row, **values) -> None:
+        out.append({**NOTHING, "feed": feed, "kind": row.kind, "seq": row.seq, "source_partition": row.source_partition,
+                    "source_offset": row.source_offset, "sensor_id": row.sensor_id, "current_temp": st.value,
+                    "reading_ts": _ts(st.value_ts_us), "clock_ms": row.clock_ms, "passed": True, **values})
+
+    def match(row) -> None:
+        for user, rules in st.rules.items():
+            for pos, r in enumerate(rules):
+                if not float(r["temp_from"]) <= st.value <= float(r["temp_to"]):
+                    continue
+                last = st.fired.get((user, r["name"]))
+                passed = last is None or row.clock_ms - last > r["interval_ms"]
+                if passed:
+                    st.fired[user, r["name"]] = row.clock_ms
+                if passed or feeds.decisions:
+                    emit("alert", row, rule_pos=pos, target_id=user, email=r.get("email"), name=r["name"], interval_ms=r["interval_ms"],
+                         message=r.get("message"), record_ms=st.value_ts_us // 1000, passed=passed)
+
+    for row in rows.assign(is_reading=rows.kind == "reading").sort_values(ARRIVAL, kind="stable").itertuples(index=False):
+        place = [int(getattr(row, c)) for c in ARRIVAL]
+        if place <= st.last:
+            continue
+        st.last = place
+        if row.kind == "rules":
+            st.rules[row.user_id] = json.loads(row.alerts_json)
+            if feeds.alerts and st.value is not None:
+                match(row)
             continue
-        st.last_seq = seq
-        clock = int(r.clock_ms)
-        if r.kind == "rules":
-            st.rules[r.user_id] = json.loads(r.alerts_json)
-            if alerts:
-                _alerts(st, sensor, seq, clock, out)
+        start = row.record_ms - row.record_ms % size_ms
+        if feeds.judge_late:
+            if st.stream_time is not None and start + size_ms <= st.stream_time:
+                continue  # late: its window had closed
+            st.stream_time = max(row.record_ms, st.stream_time or row.record_ms)
+            closed = st.stream_time
+        elif row.late:
             continue
-        rec = int(r.record_ms)
-        start = rec - rec % size_ms
-        if st.stream_time is not None and start + size_ms <= st.stream_time:
-            continue  # late: its window had closed
-        t = float(r.t)
-        if st.stream_time is None or start != st.window_start:
-            st.window_start, st.fold = start, t
         else:
-            st.fold = (st.fold + t) / 2
-        st.stream_time = rec if st.stream_time is None else max(st.stream_time, rec)
-        st.value_seq, st.value, st.value_ts_us = seq, st.fold, _us(r.reading_ts)
-        ts = r.reading_ts
-        if updates:
-            out.append(("update", seq, None, sensor, start, None, None, None, st.fold, ts, None, None))
-        if current and (st.passed_clock is None or clock - st.passed_clock > interval_ms):
-            st.passed_clock = clock
-            out.append(("current", seq, None, sensor, None, None, None, None, st.fold, ts, None, None))
-        if alerts:
-            _alerts(st, sensor, seq, clock, out)
+            closed = row.closed_ms
+        st.folds[start] = (st.folds[start] + row.t) / 2 if start in st.folds else row.t
+        st.value, st.value_ts_us = st.folds[start], _us(row.reading_ts)
+        if closed == closed and closed is not None:
+            st.folds = {w: v for w, v in st.folds.items() if w + size_ms > closed}
+        if feeds.updates:
+            emit("update", row, window_start_ms=start)
+        if feeds.current:
+            passed = st.passed_clock is None or row.clock_ms - st.passed_clock > interval_ms
+            if passed:
+                st.passed_clock = row.clock_ms
+            if passed or feeds.decisions:
+                emit("current", row, interval_ms=interval_ms, passed=passed)
+        if feeds.alerts:
+            match(row)
     return out
 
 
-def state_function(updates: bool, current: bool, alerts: bool):
+def output_frame(rows: list[dict]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=OUTPUT.fieldNames())
+    whole = [f.name for f in OUTPUT if isinstance(f.dataType, (T.IntegerType, T.LongType))]
+    return frame.astype(dict.fromkeys(whole, "Int64"))
+
+
+def state_function(feeds: Feeds):
     """The function for ``applyInPandasWithState`` keyed by sensor_id."""
 
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
         st = SensorState(state.get if state.exists else None)
-        out = process_sensor(key[0], rows, st, updates, current, alerts)
+        out = process_sensor(pd.concat(list(batches), ignore_index=True), st, feeds)
         state.update(st.row())
-        yield pd.DataFrame(out, columns=OUTPUT.fieldNames())
+        yield output_frame(out)
+
+    return fn
+
+
+def open_function(feeds: Feeds):
+    """The function for a cogroup of changes and state, both keyed by sensor_id: what
+    :func:`state_function` would make of the changes. The state stays as it is."""
+
+    def fn(changes: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        row = None if state.empty else tuple(None if pd.isna(v) else v for v in state[STATE.fieldNames()].iloc[0])
+        return output_frame(process_sensor(changes, SensorState(row), feeds))
 
     return fn
 
 
-SUBSCRIBERS_STATE = T.StructType([T.StructField("lists_json", T.StringType())])
+SUBSCRIBERS_STATE = T.StructType([T.StructField("lists_json", T.StringType()), T.StructField("version", T.LongType())])
 SUBSCRIBERS_OUTPUT = T.StructType(
     [
         T.StructField("sensor_id", T.StringType()),
-        T.StructField("seq", T.LongType()),
+        T.StructField("version", T.LongType()),
         T.StructField("subscribers_json", T.StringType()),
     ]
 )
@@ -180,23 +209,23 @@ SUBSCRIBERS_OUTPUT = T.StructType(
 def subscribers_function():
     """``applyInPandasWithState`` function keyed by sensor_id over valid rule updates
     (seq, user_id, alerts_json): keeps each user's newest list (an older update arriving
-    later never replaces a newer one) and emits the sensor's whole map when it changed."""
+    later never replaces a newer one) and emits the sensor's whole map, numbered, when it changed."""
 
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
-        lists = json.loads(state.get[0]) if state.exists else {}
+        lists_json, version = state.get if state.exists else ("{}", 0)
+        lists = json.loads(lists_json)
         changed = False
         for r in rows.itertuples(index=False):
             have = lists.get(r.user_id)
             if have is None or int(r.seq) > have[0]:
                 lists[r.user_id] = [int(r.seq), r.alerts_json]
                 changed = True
-        state.update((json.dumps(lists),))
+        state.update((json.dumps(lists), version + changed))
         if not changed:
             yield pd.DataFrame([], columns=SUBSCRIBERS_OUTPUT.fieldNames())
             return
         body = ",".join(f"{json.dumps(u)}:{a}" for u, (_, a) in lists.items())
-        top = max(s for s, _ in lists.values())
-        yield pd.DataFrame([(key[0], top, "{" + body + "}")], columns=SUBSCRIBERS_OUTPUT.fieldNames())
+        yield pd.DataFrame([(key[0], version + 1, "{" + body + "}")], columns=SUBSCRIBERS_OUTPUT.fieldNames())
 
     return fn
