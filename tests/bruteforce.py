@@ -101,6 +101,10 @@ def _integral(v):
     return isinstance(v, str) and INTEGER.fullmatch(v) is not None
 
 
+def _holds_text(o, *fields):
+    return all(o.get(f) is None or isinstance(o[f], str) for f in fields)
+
+
 def rule_reason(key, value):
     if value is None or value == "":
         return "empty", None
@@ -110,9 +114,13 @@ def rule_reason(key, value):
     alerts = o.get("alerts")
     if alerts is not None and (not isinstance(alerts, list) or any(a is not None and not isinstance(a, dict) for a in alerts)):
         return "malformed", None
+    if not _holds_text(o, "userId", "sensorId"):
+        return "malformed", None
     for a in alerts or []:
         if a is None:
             continue
+        if not _holds_text(a, "name", "message", "email"):
+            return "malformed", None
         for f in ("tempFrom", "tempTo"):
             if not _absent(a.get(f)) and not number(a.get(f), allow_overflow=True)[0]:
                 return "malformed", None
@@ -157,6 +165,8 @@ def rule_request(path, body):
     alerts = o.get("alerts")
     if alerts is not None and (not isinstance(alerts, list) or any(a is not None and not isinstance(a, dict) for a in alerts)):
         return None
+    if not _holds_text(o, "userId", "sensorId") or not all(a is None or _holds_text(a, "name", "message", "email") for a in alerts or []):
+        return None
     rules = None
     if alerts is not None:
         rules = []

@@ -40,6 +40,25 @@ def test_objects_and_lists_in_text_fields_are_malformed(spark):
     assert _reasons(spark, logs.decode_rule_updates, values) == ["malformed"] * 3 + [None]
 
 
+def test_unknown_fields_may_hold_anything_at_any_level(spark):
+    """Names of known text fields count only where these fields are."""
+    extra = '"more":{"userId":[1],"name":{"email":[2]}},"list":[{"message":[]}],'
+    readings = [READING.replace("{", '{"email":["x"],"sensorId":[7],' + extra, 1), READING.replace('"s"', '{"name":[]}')]
+    assert _reasons(spark, logs.decode_readings, readings) == [None, None]
+    updates = [UPDATE.replace("{", '{"email":["x"],' + extra, 1), UPDATE.replace('"n"', '"n","userId":[1]'), UPDATE.replace('"m"', '"\\"email\\":[1]"')]
+    assert _reasons(spark, logs.decode_rule_updates, updates) == [None] * 3
+    assert _reasons(spark, logs.decode_alerts, [ALERT.replace("{", '{"userId":["x"],' + extra, 1), ALERT.replace('"u"', "[1]")]) == [None, "malformed"]
+
+
+def test_text_fields_hold_text(spark):
+    wrong = [UPDATE.replace(field, value) for field in ('"u"', '"s"', '"n"', '"m"', '"e"') for value in ("5", "true", "1.5")]
+    assert _reasons(spark, logs.decode_rule_updates, wrong) == ["malformed"] * len(wrong)
+    bodies = [*wrong, UPDATE, UPDATE.replace('"u"', "null"), UPDATE.replace('"userId":"u",', ""), UPDATE.replace('"m"', "null")]
+    rows = spark.createDataFrame([(n, "/temp/configuration", b) for n, b in enumerate(bodies)], "request_id long, path string, body string")
+    found = ingest.ingest_rule_updates(rows.withColumn("received_ts", F.lit("2026-03-02 10:00:00").cast("timestamp_ntz"))).collect()
+    assert sorted((r.request_id - len(wrong), r.key) for r in found) == [(0, "us"), (1, "nulls"), (2, "nulls"), (3, "us")]
+
+
 def test_long_intervals_keep_every_digit(spark):
     log = spark.createDataFrame([("k", UPDATE, 0, 1, 0)], LOG)
     assert logs.decode_rule_updates(log).first().alerts[0].interval_ms == 9007199254740993

@@ -30,11 +30,30 @@ STRICT_OPTIONS = {
 
 
 def text_fields(*names: str) -> T.StructType:
+    """Fields read as their raw text, whatever their type."""
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-#: Fields that hold text; an object or a list in one of them is a type error.
-TEXT_FIELDS = ("userId", "sensorId", "targetId", "name", "message", "email")
+def any_fields(*names: str) -> T.StructType:
+    """Fields read with the type they have; see :func:`text_of`."""
+    return T.StructType([T.StructField(n, T.VariantType()) for n in names])
+
+
+def text_of(field: Column) -> Column:
+    """The text of a field of :func:`any_fields`; that of a number is its digits."""
+    return F.variant_get(field, "$", "string")
+
+
+def is_text(field: Column) -> Column:
+    """Whether such a field holds a string, null or nothing."""
+    return F.coalesce(F.schema_of_variant(field), F.lit("VOID")).isin("STRING", "VOID")
+
+
+def is_scalar(field: Column) -> Column:
+    """Whether such a field holds no object and no list."""
+    return ~F.coalesce(F.schema_of_variant(field), F.lit("")).rlike("^(OBJECT|ARRAY)")
+
+
 END = "_end_"
 
 
@@ -43,14 +62,12 @@ def parse_object(value: Column, schema: T.StructType) -> Column:
 
     The text is read as the first of two elements of an array, the second holding a hash of the
     text. Anything after the object, such as another object or a bracket that ends the array
-    early, leaves other elements than these two. An object or list in a text field would be read
-    as its JSON text, so it is looked for in the value."""
+    early, leaves other elements than these two."""
     end = F.xxhash64(value).cast("string")
     marked = F.concat(F.lit("["), value, F.lit(f',{{"{END}":"'), end, F.lit('"}]'))
     pair = F.from_json(marked, T.ArrayType(T.StructType([*schema.fields, T.StructField(END, T.StringType())])), STRICT_OPTIONS)
     whole = (F.size(pair) == 2) & (F.try_element_at(pair, F.lit(2))[END] == end)
-    nested = value.rlike(rf'"({"|".join(TEXT_FIELDS)})"\s*:\s*[\[{{]')
-    return F.when(value.rlike(r"^\s*\{") & ~nested & whole, F.try_element_at(pair, F.lit(1)))
+    return F.when(value.rlike(r"^\s*\{") & whole, F.try_element_at(pair, F.lit(1)))
 
 
 def with_parsed(df: DataFrame, value: Column, schema: T.StructType, name: str) -> DataFrame:

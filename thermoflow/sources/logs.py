@@ -9,26 +9,25 @@ order: 'empty', 'malformed', 'missing_field', 'missing_key'.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermoflow import schemas
-from thermoflow.functions.jsontext import is_empty, json_array, json_object, text_fields, with_computed, with_parsed
+from thermoflow.functions.jsontext import (
+    any_fields, is_empty, is_scalar, is_text, json_array, json_object, text_fields, text_of, with_computed, with_parsed,
+)
 from thermoflow.functions.numbers import integer_value, is_finite, number_value
 from thermoflow.functions.timefmt import parse_iso_local
 
-READING_TEXT = text_fields("sensorId", "t", "p", "timestamp")
-RULE_TEXT = text_fields("name", "tempFrom", "tempTo", "interval", "message", "email")
-UPDATE_RAW = text_fields("userId", "sensorId", "alerts")
-UPDATE_TEXT = T.StructType(
-    [
-        T.StructField("userId", T.StringType()),
-        T.StructField("sensorId", T.StringType()),
-        T.StructField("alerts", T.ArrayType(RULE_TEXT)),
-    ]
-)
-ALERT_TEXT = text_fields("targetId", "email", "name", "currentTemp", "timestamp", "message")
+READING_TEXT = text_fields("t", "p", "timestamp")
+RULE_TEXT = T.StructType([*any_fields("name", "message", "email"), *text_fields("tempFrom", "tempTo", "interval")])
+UPDATE_RAW = text_fields("alerts")
+UPDATE_TEXT = T.StructType([*any_fields("userId", "sensorId"), T.StructField("alerts", T.ArrayType(RULE_TEXT))])
+ALERT_TEXT = T.StructType([*any_fields("targetId", "email", "name", "message"), *text_fields("currentTemp", "timestamp")])
 
 READING_COLUMNS = [f.name for f in schemas.READINGS.fields]
 RULE_UPDATE_COLUMNS = [f.name for f in schemas.RULE_UPDATES.fields]
@@ -106,13 +105,17 @@ def _rule_bad(r: Column) -> Column:
         return ~_rule_absent(x) & _rule_number(x).isNull()
 
     bad_interval = ~_rule_absent(r["interval"]) & integer_value(r["interval"]).isNull()
-    return r.isNotNull() & (num_bad(r["tempFrom"]) | num_bad(r["tempTo"]) | bad_interval)
+    return r.isNotNull() & (num_bad(r["tempFrom"]) | num_bad(r["tempTo"]) | bad_interval | ~rule_has_text(r))
+
+
+def rule_has_text(r: Column) -> Column:
+    return is_text(r["name"]) & is_text(r["message"]) & is_text(r["email"])
 
 
 def _rule_lacking(r: Column) -> Column:
     return (
         r.isNull()
-        | r["name"].isNull()
+        | text_of(r["name"]).isNull()
         | _rule_absent(r["tempFrom"])
         | _rule_absent(r["tempTo"])
         | _rule_absent(r["interval"])
@@ -126,12 +129,12 @@ def typed_rules(rules: Column) -> Column:
         lambda r: F.when(
             r.isNotNull(),
             F.struct(
-                r["name"].alias("name"),
+                text_of(r["name"]).alias("name"),
                 _rule_number(r["tempFrom"]).alias("temp_from"),
                 _rule_number(r["tempTo"]).alias("temp_to"),
                 integer_value(r["interval"]).alias("interval_ms"),
-                r["message"].alias("message"),
-                r["email"].alias("email"),
+                text_of(r["message"]).alias("message"),
+                text_of(r["email"]).alias("email"),
             ),
         ),
     ).cast(schemas.RULES)
@@ -147,14 +150,16 @@ def decode_rule_updates(log: DataFrame) -> DataFrame:
     rules = obj["alerts"]
     malformed = (
         obj.isNull()
+        | ~is_text(obj["userId"])
+        | ~is_text(obj["sensorId"])
         | (F.col("_raw.alerts").isNotNull() & rules.isNull())
         | F.coalesce(F.exists(rules, _rule_bad), F.lit(False))
     )
-    missing = obj["userId"].isNull() | obj["sensorId"].isNull() | rules.isNull() | F.exists(rules, _rule_lacking)
+    missing = text_of(obj["userId"]).isNull() | text_of(obj["sensorId"]).isNull() | rules.isNull() | F.exists(rules, _rule_lacking)
     return parsed.select(
         "seq",
-        obj["userId"].alias("user_id"),
-        obj["sensorId"].alias("sensor_id"),
+        text_of(obj["userId"]).alias("user_id"),
+        text_of(obj["sensorId"]).alias("sensor_id"),
         "record_ms",
         F.col("record_ms").alias("clock_ms"),
         typed_rules(rules).alias("alerts"),
@@ -168,7 +173,7 @@ def decode_rule_updates(log: DataFrame) -> DataFrame:
 def decode_alerts(log: DataFrame) -> DataFrame:
     """Alert-log records as alerts: sensor from the key, missing fields as nulls. Rejects
     are 'empty', 'malformed' (not one strict object, a non-numeric currentTemp, a
-    timestamp that is not an ISO local time) and 'missing_key'."""
+    timestamp that is not an ISO local time, an object or list for a text) and 'missing_key'."""
     parsed = with_parsed(log, F.col("value"), ALERT_TEXT, "_o")
     derived = F.struct(
         number_value(F.col("_o.currentTemp")).alias("temp"), parse_iso_local(F.col("_o.timestamp")).alias("ts")
@@ -177,16 +182,18 @@ def decode_alerts(log: DataFrame) -> DataFrame:
     obj = F.col("_o")
     temp_txt, ts_txt = obj["currentTemp"], obj["timestamp"]
     bad_temp = temp_txt.isNotNull() & ~is_finite(F.col("_temp"))
-    malformed = obj.isNull() | bad_temp | (ts_txt.isNotNull() & F.col("_ts").isNull())
+    texts = [obj[name] for name in ("targetId", "email", "name", "message")]
+    unreadable = reduce(or_, [~is_scalar(text) for text in texts])
+    malformed = obj.isNull() | unreadable | bad_temp | (ts_txt.isNotNull() & F.col("_ts").isNull())
     return fields.select(
         "seq",
         F.col("key").alias("sensor_id"),
-        obj["targetId"].alias("target_id"),
-        obj["email"].alias("email"),
-        obj["name"].alias("name"),
+        text_of(obj["targetId"]).alias("target_id"),
+        text_of(obj["email"]).alias("email"),
+        text_of(obj["name"]).alias("name"),
         F.col("_temp").alias("current_temp"),
         F.col("_ts").alias("reading_ts"),
-        obj["message"].alias("message"),
+        text_of(obj["message"]).alias("message"),
         "record_ms",
         "key",
         "value",
