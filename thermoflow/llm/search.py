@@ -30,8 +30,12 @@ TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 QUERIES = 2000
 #: Entries (a term in a document) that a task indexes at a time.
 ENTRIES = 1_000_000
+#: Documents per task. Counted terms take little space, so files alone would make few, long tasks.
+TASK_DOCUMENTS = 10_000
 BLOCK_DOCUMENTS = 48
 SKETCH = 16
+#: Binary digits of the highest value that a term has in a document, just below a million.
+BITS = 20
 
 
 def terms_of(text: str | None) -> list[bytes]:
@@ -57,7 +61,7 @@ def counted_terms(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
 
 
 class Rows:
-    """Sparse rows of non-negative integers."""
+    """Sparse rows of non-negative integers of at most ``BITS`` digits."""
 
     def __init__(self, columns: np.ndarray, values: np.ndarray, lengths: np.ndarray):
         self.columns, self.values, self.lengths = columns, values, lengths
@@ -74,10 +78,13 @@ class Rows:
     def highest(self, sizes: np.ndarray) -> Rows:
         """The highest value in each column of consecutive groups of rows."""
         group = np.repeat(np.repeat(np.arange(len(sizes)), sizes), self.lengths)
-        order = np.lexsort([self.columns, group])
-        group, columns = group[order], self.columns[order]
-        first = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]) | (columns[1:] != columns[:-1])])
-        return Rows(columns[first], np.maximum.reduceat(self.values[order], first), np.bincount(group[first], minlength=len(sizes)))
+        width = self.columns.max() + 1
+        # sorted as single numbers; the last one of each group and column holds its highest value
+        entries = np.sort((group * width + self.columns << BITS) + self.values)
+        place = entries >> BITS
+        last = np.r_[place[1:] != place[:-1], True]
+        place = place[last]
+        return Rows(place % width, entries[last] & (1 << BITS) - 1, np.bincount(place // width, minlength=len(sizes)))
 
 
 class Index:
@@ -183,6 +190,7 @@ def _search_block(docs: DataFrame, items: list, k: int) -> DataFrame:
                                       ["item", "item_id", "doc_id", "score"])
 
     holding = index.where("size(terms) > 0").select(filled_id(), "length", "terms", "times")
+    holding = holding.repartition(documents // TASK_DOCUMENTS + 1)
     best = with_null_ids(holding.mapInArrow(searched, "item int, item_id long, doc_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "doc_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
