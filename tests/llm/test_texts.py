@@ -140,7 +140,7 @@ def test_scores_are_probabilities_over_the_training_words(docs, texts):
 
 def test_every_pair_of_words_has_an_arc(spark, monkeypatch):
     """Against a plain model of all pairs, over several blocks; most words are far too rare to stand out."""
-    monkeypatch.setattr(scoring, "ARC_ROWS", 50)
+    monkeypatch.setattr(scoring, "COMMON", 0.02)
     draw = random.Random(6)
     lines = [" ".join(["the"] * 60 + [f"w{int(draw.paretovariate(0.6)) % 900}" for _ in range(40)]) for _ in range(80)]
     lines += ["seldom pair"] * 2 + ["once met", None, "never seldom trained pair"]

@@ -6,9 +6,11 @@ arc to the root, weighted so that the probabilities of a state sum to one. A tex
 left to right: the state follows from the last word, and each step takes the probability of its
 arc, or of the failure arc and the root's.
 
-The corpus is encoded once into blocks of texts whose words are numbered per block. Words and arcs
-are counted over the corpus, under 64-bit hashes of their words, and their counts return to the
-blocks that use them, so no task holds the whole vocabulary or automaton.
+The corpus is encoded once into blocks of texts whose words are numbered per block. Arcs are counted
+by the word they leave, under 64-bit hashes: each block sends its arcs as packed arrays and gets
+their counts back in the same order. As every word is followed by another one or by the end, these
+also tell how often a word occurs. Arcs of very common words are dealt by both words. No task holds
+the whole vocabulary or automaton.
 """
 
 from __future__ import annotations
@@ -20,25 +22,29 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.llm.ids import filled_id, with_null_ids
 from thermoflow.session import materialize
 
-BLOCK = "block long, doc_ids binary, training binary, lengths binary, codes binary, words array<binary>, counts array<int>"
+BLOCK = "block long, doc_ids binary, training binary, lengths binary, codes binary, hashes binary"
 SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-ARCS = "block long, arc int, left long, right long, own int"
-BLOCK_BYTES = 24_000_000
-ARC_ROWS = 500_000
+ARCS = "part int, block long, states binary, sizes binary, words binary, own binary"
+COUNTS = "block long, part int, counts binary, known binary, leaving binary, shared binary, tokens long, kinds long"
+BLOCK_BYTES = 6_000_000
+#: The most parts into which arcs are dealt; there are about two for each block.
+PARTS = 1 << 15
+#: Words with a larger share of all tokens than this have their arcs dealt over all parts.
+COMMON = 1 / 2000
 DISCOUNT = 0.75
 
 
 def encoded_blocks(docs: DataFrame, training: Column) -> DataFrame:
     """Blocks of texts as numbers; word 0 of a block is the end that follows every text.
 
-    Words are runs without ASCII white space, with A-Z lowered. ``counts`` are those of the texts
-    that ``training`` selects."""
+    Words are runs without ASCII white space, with A-Z lowered. ``hashes`` are those of the block's
+    words; ``training`` tells which texts the column of that name selects."""
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = TaskContext.get().partitionId() << 32
@@ -54,10 +60,10 @@ def encoded_blocks(docs: DataFrame, training: Column) -> DataFrame:
                 ]
                 codes, lengths = np.concatenate(texts), np.array([*map(len, texts)], np.int64)
                 train = part.training.to_numpy(bool)
-                counts = np.bincount(codes[np.repeat(train, lengths)], minlength=len(known))
+                hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in known), np.uint64, len(known))
                 yield pd.DataFrame({
                     "block": [block], "doc_ids": [part.doc_id.to_numpy(np.int64).tobytes()], "training": [train.tobytes()],
-                    "lengths": [lengths.tobytes()], "codes": [codes.tobytes()], "words": [[*known]], "counts": [counts.astype(np.int32)],
+                    "lengths": [lengths.tobytes()], "codes": [split_bytes(codes)], "hashes": [hashes.tobytes()],
                 })
                 block += 1
 
@@ -69,38 +75,123 @@ def arcs_of(codes: np.ndarray, lengths: np.ndarray, training: np.ndarray) -> tup
     often training texts use each. The end before a text is the state it starts in."""
     steps = np.concatenate([[0], codes[:-1]]).astype(np.int64) << 32 | codes
     arcs, which = np.unique(steps, return_inverse=True)
-    return arcs >> 32, arcs & 0xFFFFFFFF, which, np.bincount(which[np.repeat(training, lengths)], minlength=len(arcs))
+    return (arcs >> 32).astype(np.int32), arcs.astype(np.int32), which, np.bincount(which[np.repeat(training, lengths)], minlength=len(arcs))
 
 
-def block_arcs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every block's distinct arcs, numbered as by ``arcs_of``, with the hashes of their words."""
-    for rows in batches:
-        for row in rows.itertuples():
-            hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in row.words), np.uint64, len(row.words)).view(np.int64)
-            left, right, _, own = arcs_of(*arrays_of(row))
-            for k in range(0, len(left), ARC_ROWS):
-                part = slice(k, k + ARC_ROWS)
+def split_bytes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their lowest bytes first, then the next ones: small numbers compress well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def join_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4")[:, 0]
+
+
+def arrays_of(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return join_bytes(row.codes), np.frombuffer(row.lengths, np.int64), np.frombuffer(row.training, bool)
+
+
+def dealt(left: np.ndarray, right: np.ndarray, hashes: np.ndarray, common: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part that counts each arc, and the arcs' order by part. Arcs of a word stay together."""
+    spread = hashes[left] + np.where(np.isin(hashes, common)[left], hashes[right], 0).astype(np.uint64)
+    part = ((spread >> np.uint64(20)) % np.uint64(parts)).astype(np.uint16)
+    return part, np.argsort(part, kind="stable")
+
+
+def runs_of(left: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Where a run of arcs that leave one word starts within a part."""
+    return np.flatnonzero(np.r_[True, (left[1:] != left[:-1]) | (part[1:] != part[:-1])])
+
+
+def joined(packed: pd.Series) -> np.ndarray:
+    return np.concatenate([join_bytes(p) for p in packed])
+
+
+def packed_arcs(blocks: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+    """A row for every block and part: the words left, how many arcs leave each, six bytes of the
+    hash of the word that each arc reads, and how often the block's training texts use it."""
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for row in rows.itertuples():
+                hashes = np.frombuffer(row.hashes, np.uint64)
+                left, right, _, own = arcs_of(*arrays_of(row))
+                part, order = dealt(left, right, hashes, common, parts)
+                part, left, right, own = part[order], left[order], right[order], own[order]
+                first = runs_of(left, part)
+                found, at = np.unique(part, return_index=True)
+                runs = np.searchsorted(first, at)
+                sizes, states = np.diff(first, append=len(left)), hashes[left[first]]
+                cut = lambda x, where: [p.tobytes() for p in np.split(x, where[1:])]
                 yield pd.DataFrame({
-                    "block": row.block, "arc": np.arange(len(left), dtype=np.int32)[part], "left": hashes[left[part]],
-                    "right": hashes[right[part]], "own": own[part].astype(np.int32),
+                    "part": found.astype(np.int32), "block": row.block, "states": cut(states, runs), "sizes": cut(sizes.astype(np.int32), runs),
+                    "words": cut(hashes[right].view(np.uint8).reshape(-1, 8)[:, :6], at), "own": [split_bytes(p) for p in np.split(own, at[1:])],
                 })
 
+    return blocks.select("block", "training", "lengths", "codes", "hashes").mapInPandas(packed, ARCS)
+
+
+def counted_part(rows: pd.DataFrame) -> pd.DataFrame:
+    """How often the corpus uses the arcs of one part, and how often the words they leave occur and how
+    many different arcs leave each, for every block in the order it sent them.
+
+    The first row has the sums of the part: tokens, different words, and the words themselves with
+    their two numbers, as ``shared``, from which those of common words are added up."""
+    own = [join_bytes(o) for o in rows.own]
+    sizes = [np.frombuffer(s, np.int32) for s in rows.sizes]
+    run = np.frombuffer(b"".join(rows.states), np.uint64)
+    state = np.repeat(run, np.concatenate(sizes))
+    word = np.zeros((len(state), 8), np.uint8)
+    word[:, :6] = np.frombuffer(b"".join(rows.words), np.uint8).reshape(-1, 6)
+    arc = state * np.uint64(0x9E3779B97F4A7C15) ^ word.view("<u8")[:, 0] * np.uint64(0xC2B2AE3D27D4EB4F)
+    _, at, which = np.unique(arc, return_index=True, return_inverse=True)
+    total = np.bincount(which, np.concatenate(own)).astype(np.int64)
+    states, place = np.unique(run, return_inverse=True)
+    of_arc = np.searchsorted(states, state[at])
+    known, leaving = np.bincount(of_arc, total).astype(np.int64), np.bincount(of_arc, total > 0).astype(np.int64)
+    by_block = lambda x, lengths: [split_bytes(part) for part in np.split(x, np.cumsum(lengths)[:-1])]
+    none = [None] * (len(rows) - 1)
+    return pd.DataFrame({
+        "block": rows.block, "part": rows.part, "counts": by_block(total[which], [*map(len, own)]),
+        "known": by_block(known[place], [*map(len, sizes)]), "leaving": by_block(leaving[place], [*map(len, sizes)]),
+        "shared": [np.stack([states.view(np.int64), known, leaving]).tobytes(), *none],
+        "tokens": [known.sum(), *none], "kinds": [np.count_nonzero(known), *none],
+    })
+
+
+def common_words(blocks: DataFrame, share: float) -> np.ndarray:
+    """Hashes of all words that make up more than ``share`` of the corpus, and of at most twice as
+    many others as there can be such words.
+
+    A block only names words with half that share of its own tokens: the blocks where a common word
+    is rarer hold less than half of its occurrences."""
+
+    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for row in rows.itertuples():
+                codes = join_bytes(row.codes)
+                count = np.bincount(codes)
+                found = np.flatnonzero(count > len(codes) * share / 2)
+                yield pd.DataFrame({"word": [0, *np.frombuffer(row.hashes, np.int64)[found]], "n": [0, *count[found]], "tokens": [len(codes), *[0] * len(found)]})
 
-def arrays_of(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.frombuffer(row.codes, np.int32), np.frombuffer(row.lengths, np.int64), np.frombuffer(row.training, bool)
+    sums = blocks.select("codes", "hashes").mapInPandas(named, "word long, n long, tokens long")
+    tokens = sums.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    frequent = sums.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > tokens * share / 2)
+    return np.array([r.word for r in frequent.collect()], np.int64).view(np.uint64)
 
 
-def counted_arcs(blocks: DataFrame) -> DataFrame:
-    """The arcs of each block that training texts use, with their count ``n`` over the corpus.
+def common_sums(arcs: DataFrame, common: np.ndarray) -> pd.DataFrame:
+    """How often each common word occurs and how many arcs leave it, added up over all parts."""
+
+    def picked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for shared in rows.shared:
+                word, known, leaving = np.frombuffer(shared, np.int64).reshape(3, -1)
+                own = np.isin(word, common.view(np.int64))
+                yield pd.DataFrame({"word": word[own], "known": known[own], "leaving": leaving[own]})
 
-    ``shared`` is false where all uses are in the block itself. One row of each arc names in
-    ``state`` the word it leaves."""
-    one_arc = Window.partitionBy("left", "right").orderBy("block")
-    everywhere = one_arc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    arcs = blocks.select("block", "training", "lengths", "codes", "words").mapInPandas(block_arcs, ARCS)
-    summed = arcs.select("*", F.sum("own").over(everywhere).alias("n"), F.row_number().over(one_arc).alias("nth"))
-    state = F.when(F.col("nth") == 1, F.col("left")).alias("state")
-    return summed.where("n > 0 and (nth = 1 or n <> own)").select("block", "arc", "n", (F.col("n") != F.col("own")).alias("shared"), state)
+    rows = arcs.where("shared is not null").select("shared").mapInPandas(picked, "word long, known long, leaving long")
+    return rows.groupBy("word").agg(F.sum("known").alias("known"), F.sum("leaving").alias("leaving"), F.count_if(F.col("known") > 0).alias("parts")).toPandas()
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -110,26 +201,27 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     training tokens; ``base_score`` is the log10 probability by word frequencies alone and
     ``score`` that of the automaton. Null and empty texts consist of the end."""
     blocks = materialize(encoded_blocks(docs, training))
-    arcs = materialize(counted_arcs(blocks))
-    states = arcs.where("state is not null").groupBy(F.col("state").alias("word")).agg(F.count("*").alias("arcs"))
-    entry = F.explode(F.arrays_zip(F.sequence(F.lit(0), F.size("words") - 1).alias("code"), "words", "counts"))
-    words = blocks.select("block", entry.alias("e")).select("block", "e.code", F.xxhash64("e.words").alias("word"), F.col("e.counts").alias("own"))
-    one_word = Window.partitionBy("word").orderBy("block")
-    everywhere = one_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summed = materialize(words.unionByName(states, allowMissingColumns=True).select(
-        "block", "code", F.sum("own").over(everywhere).alias("n"), F.sum("arcs").over(everywhere).alias("arcs"),
-        (F.row_number().over(one_word) == 1).alias("first"),
-    ).where("n > 0"))
-    tokens, kinds = summed.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    parts = min(2 * blocks.count() + 1, PARTS)
+    common = common_words(blocks, COMMON)
+    arcs = materialize(packed_arcs(blocks, common, parts).groupBy("part").applyInPandas(counted_part, COUNTS))
+    tokens, kinds = arcs.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+    sums = common_sums(arcs, common).sort_values("word")
+    # a common word was counted once in every part that has arcs of it
+    kinds -= int((sums.parts - 1).clip(lower=0).sum())
 
     def scored(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        row = block.iloc[0]
+        row, counts = block.iloc[0], counts.sort_values("part")
         codes, lengths, train = arrays_of(row)
         left, right, which, uses = arcs_of(codes, lengths, train)
-        code, n, is_arc = counts.code.to_numpy(), counts.n.to_numpy(), counts.is_arc.to_numpy(bool)
-        uses[code[is_arc]] = n[is_arc]
-        known, leaving = np.zeros((2, codes.max() + 1), np.int64)
-        known[code[~is_arc]], leaving[code[~is_arc]] = n[~is_arc], counts.arcs.to_numpy()[~is_arc]
+        hashes = np.frombuffer(row.hashes, np.uint64)
+        part, order = dealt(left, right, hashes, common, parts)
+        uses[order] = joined(counts.counts)
+        state = left[order][runs_of(left[order], part[order])]
+        known, leaving = np.zeros((2, len(hashes)), np.int64)
+        known[state], leaving[state] = joined(counts.known), joined(counts.leaving)
+        at = np.flatnonzero(np.isin(hashes.view(np.int64), sums.word))
+        found = np.searchsorted(sums.word, hashes.view(np.int64)[at])
+        known[at], leaving[at] = sums.known.to_numpy()[found], sums.leaving.to_numpy()[found]
         root = (known + 0.5) / (tokens + 0.5 * (kinds + 1))
         failure = np.where(known > 0, DISCOUNT * leaving / np.maximum(known, 1), 1)
         step = np.log10(np.maximum(uses - DISCOUNT, 0) / np.maximum(known, 1)[left] + failure[left] * root[right])
@@ -140,8 +232,6 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             "base_score": np.add.reduceat(np.log10(root)[codes], starts), "score": np.add.reduceat(step[which], starts),
         })
 
-    texts = blocks.select("block", "doc_ids", "training", "lengths", "codes")
-    counts = summed.where("block is not null").select("block", "code", "n", "arcs", F.lit(False).alias("is_arc")).unionByName(
-        arcs.where("shared").select("block", F.col("arc").alias("code"), "n", F.lit(0).cast("long").alias("arcs"), F.lit(True).alias("is_arc"))
-    )
+    texts = blocks.select("block", "doc_ids", "training", "lengths", "codes", "hashes")
+    counts = arcs.select("block", "part", "counts", "known", "leaving")
     return with_null_ids(texts.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(scored, SCORES))
