@@ -231,7 +231,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 4000) -> pd.
     share = F.when(F.col("toxic") == 1, most / 2 / max(number.get(1, 0), 1)).otherwise(most / 2 / max(number.get(0, 0), 1))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     chosen = F.broadcast(known.where(draw < share))
-    return docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("text", "toxic").toPandas()
+    found = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("text", "toxic").toPandas()
+    # the same model whatever order the rows come in
+    return found.sort_values(["toxic", "text"], ignore_index=True)
 
 
 def score_toxicity(docs: DataFrame, model: SubsequenceSvm | None) -> DataFrame:
