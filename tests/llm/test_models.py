@@ -115,6 +115,28 @@ def test_vector_operators_take_empty_tables(vectors):
     assert vector_dedup.near_duplicate_vectors(none).count() == 0
 
 
+@pytest.fixture(scope="module")
+def mixed(vectors):
+    """The same rows, with vectors of another length and rows without an id beside them."""
+    x, rows = vectors
+    more = [(600 + n, [*map(float, v), 1.0], 1, 2) for n, v in enumerate(x[:8])] + [(None, [1.0, 2.0, 3.0], 1, 2)] * 2
+    return rows.unionByName(rows.sparkSession.createDataFrame(more, rows.schema))
+
+
+def test_vectors_of_other_lengths_change_no_neighbour(vectors, mixed):
+    rows = vectors[1]
+    alone, beside = ({tuple(r) for r in neighbours.nearest_neighbours(t, t.where("vec_id % 10 = 0"), part_rows=n).collect()}
+                     for t, n in ((rows, 50_000), (mixed, 3)))
+    assert {r for r in beside if r[0] == 600} == {r for r in beside if r[0] >= 600} and len(beside - alone) == 5
+    assert alone < beside and all(r[2] >= 600 for r in beside - alone)
+
+
+def test_vectors_of_other_lengths_change_no_link(vectors, mixed):
+    alone, beside = ([tuple(r) for r in vector_dedup.near_duplicate_vectors(t).collect()] for t in (vectors[1], mixed))
+    assert set(alone) < set(beside) and len(beside) == len(alone) + 10
+    assert beside.count((None, 1, None)) == 2
+
+
 def test_held_out_labels_change_no_score(spark, data_dir, tmp_path):
     docs, labels = (table(spark, data_dir, n) for n in ("documents", "labels"))
     kept = (F.crc32(F.col("doc_id").cast("string")) % 5 != 0)

@@ -15,10 +15,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoflow.llm.vectors import from_bytes, to_bytes, unit, usable_vectors
+from thermoflow.llm.vectors import NO_ID, by_length, from_bytes, to_bytes, unit, usable_vectors
 from thermoflow.session import materialize
 
 
+#: What vectors must share to be compared.
+BUCKET = ["length", "table", "bucket"]
+
+
 def hadamard(x: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each row, in place."""
     n, half = x.shape[1], 1
@@ -49,57 +53,53 @@ def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = 5, tables:
     ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``; equal scores go by vec_id. A bucket of
     more than ``part_rows`` vectors is split and each part searched on its own. Queries that find
     fewer than ``k`` rows look into every bucket, so no query misses rows in a small table.
-    Vectors without a direction are neither queries nor neighbours."""
-    good, dimension = usable_vectors(index)
-    asked = usable_vectors(queries)[0].where(F.size("embedding") == dimension)
-    hashed = materialize(good.transform(_hashed, range(tables), 1))
-    parts = {(r.table, r.bucket): -(-r["count"] // part_rows) for r in hashed.groupBy("table", "bucket").count().collect()}
-
-    found = materialize(_searched(hashed, asked.transform(_hashed, range(tables), probes), parts, dimension, k))
+    Vectors without a direction are neither queries nor neighbours, and only vectors of the same
+    length are compared. Rows that share an id, null included, are not each other's neighbours."""
+    asked = usable_vectors(queries)
+    hashed = materialize(usable_vectors(index).transform(_hashed, range(tables), 1))
+    large = hashed.groupBy(BUCKET).count().where(F.col("count") > part_rows)
+    parts = large.select(*BUCKET, F.ceil(F.col("count") / part_rows).cast("int").alias("parts"))
+
+    found = materialize(_searched(hashed, asked.transform(_hashed, range(tables), probes), parts, k))
     enough = found.groupBy("query_id").count().where(F.col("count") >= k)
     short = materialize(asked.join(enough, asked.vec_id == enough.query_id, "left_anti"))
     if not short.isEmpty():
-        rest = _searched(hashed.where("table = 0"), short.transform(_hashed, range(1), 1 << 30), parts, dimension, k)
+        rest = _searched(hashed.where("table = 0"), short.transform(_hashed, range(1), 1 << 30), parts, k)
         found = found.unionByName(rest)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    ids = [F.nullif(c, F.lit(NO_ID)).alias(c) for c in ("query_id", "vec_id")]
+    return best.select(ids[0], "rank", ids[1], "score")
 
 
 def _hashed(rows: DataFrame, tables: range, probes: int) -> DataFrame:
     """A row for each table and each of the ``probes`` axes nearest to the vector."""
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in batches:
-            vectors = np.array(part.embedding.tolist(), np.float64).reshape(len(part), -1)
+        for part, vectors in by_length(batches):
             data = np.array(to_bytes(vectors), object)
-            for table in tables if len(part) else ():
+            for table in tables:
                 scores = axis_scores(vectors, table)
                 few = min(probes, scores.shape[1])
                 buckets = scores.argmax(axis=1)[:, None] if few == 1 else np.argsort(-scores, axis=1)[:, :few]
                 yield pd.DataFrame({
-                    "vec_id": np.repeat(part.vec_id.to_numpy(), few), "table": table,
+                    "vec_id": np.repeat(part.vec_id.to_numpy(), few), "length": vectors.shape[1], "table": table,
                     "bucket": buckets.ravel(), "vector": np.repeat(data, few),
                 })
 
-    return rows.mapInPandas(spread, "vec_id long, table int, bucket int, vector binary")
+    return rows.mapInPandas(spread, "vec_id long, length int, table int, bucket int, vector binary")
 
 
-def _searched(hashed: DataFrame, probing: DataFrame, parts: dict, dimension: int, k: int) -> DataFrame:
+def _searched(hashed: DataFrame, probing: DataFrame, parts: DataFrame, k: int) -> DataFrame:
     """Each probe's ``k`` best rows of its bucket, or of each part of a large one."""
-    many = [(t, b, n) for (t, b), n in parts.items() if n > 1]
-    split = F.lit(1)
-    if many:
-        number = F.create_map(*[F.lit(x) for t, b, n in many for x in (t * (1 << 20) + b, n)])
-        split = F.coalesce(F.try_element_at(number, F.col("table") * (1 << 20) + F.col("bucket")), F.lit(1))
 
     def best(probes: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(probes) and len(rows):
-            ids, vectors = rows.vec_id.to_numpy(), unit(from_bytes(rows.vector, dimension))
+            ids, vectors = rows.vec_id.to_numpy(), unit(from_bytes(rows.vector))
             for at in range(0, len(probes), 256):
                 some = probes.iloc[at:at + 256]
-                asked = unit(from_bytes(some.vector, dimension))
+                asked = unit(from_bytes(some.vector))
                 near = asked @ vectors.T
                 near[some.vec_id.to_numpy()[:, None] == ids] = -np.inf
                 edge = np.partition(near, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(some), -2.0)
@@ -110,7 +110,7 @@ def _searched(hashed: DataFrame, probing: DataFrame, parts: dict, dimension: int
                     out.append(pd.DataFrame({"query_id": query, "vec_id": ids[close][first], "score": exact[first]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    keys = ["table", "bucket", "part"]
-    left = probing.withColumn("part", F.explode(F.sequence(F.lit(0), split - 1)))
-    right = hashed.withColumn("part", F.pmod(F.xxhash64("vec_id"), split).cast("int"))
+    keys, split = [*BUCKET, "part"], F.coalesce("parts", F.lit(1))
+    left = probing.join(parts, BUCKET, "left").withColumn("part", F.explode(F.sequence(F.lit(0), split - 1))).drop("parts")
+    right = hashed.join(parts, BUCKET, "left").withColumn("part", F.pmod(F.xxhash64("vec_id", "vector"), split).cast("int")).drop("parts")
     return left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(best, "query_id long, vec_id long, score double")
