@@ -5,7 +5,7 @@ from __future__ import annotations
 import rows as R
 from pyspark.sql import functions as F
 
-from thermoflow.operators import rules, windows
+from thermoflow.operators import matching, rules, windows
 from thermoflow.plans import feeds
 
 
@@ -65,7 +65,7 @@ def test_inclusive_ranges(spark):
     def matches(lo, hi, value):
         r = R.readings(spark, [(1, "s", value, 0)])
         u = R.rule_updates(spark, [(2, "u", "s", 1, [R.rule("x", lo, hi, 0)])])
-        return feeds.matches(windows.smoothed_updates(r), u).count() == 1
+        return matching.match_changes(windows.smoothed_updates(r), u).count() == 1
 
     assert matches(20, 30, 20.0) and matches(20, 30, 30.0) and not matches(20, 30, 30.01)
     assert matches(20, 20, 20.0) and not matches(20, 20, 20.01)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermoflow.session import materialize
@@ -37,16 +37,21 @@ def chunk_stats(df: DataFrame, keys: Sequence[str], order: str, *more: Column) -
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"), *more)
 
 
+def rows_per_chunk(spark: SparkSession) -> int:
+    """The target chunk size of the session."""
+    return int(spark.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
+
+
 def with_chunks(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
-    rows_per_chunk: int | None = None,
+    size: int | None = None,
     stats: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``_chunk``: 0 for keys with up to ``rows_per_chunk`` rows, and for larger keys the
+    """Add ``_chunk``: 0 for keys with up to ``size`` rows, and for larger keys the
     number, from 1 on, of one of the equal ranges into which their ``order`` is cut, about one
-    for every ``rows_per_chunk`` rows. The size defaults to the session setting
+    for every ``size`` rows. The size defaults to the session setting
     ``thermoflow.scan.rowsPerChunk`` (about a million).
 
     ``stats`` (from :func:`chunk_stats`) may come from a cheaper source that covers the
@@ -56,18 +61,18 @@ def with_chunks(
     at most ``thermoflow.scan.maxBroadcastKeys`` (default two million) keys are large."""
     keys = list(keys)
     spark = df.sparkSession
-    if rows_per_chunk is None:
-        rows_per_chunk = int(spark.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
+    if size is None:
+        size = rows_per_chunk(spark)
     stats = materialize(chunk_stats(df, keys, order) if stats is None else stats)
     most = max(1, int(spark.conf.get(MAX_BROADCAST_KEYS_CONF, str(MAX_BROADCAST_KEYS))))
     total, largest = stats.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.coalesce(F.max("_n"), F.lit(0))).first()
-    rows_per_chunk = max(rows_per_chunk, -(-total // most))
-    if largest <= rows_per_chunk:
+    size = max(size, -(-total // most))
+    if largest <= size:
         return df.withColumn(CHUNK, F.lit(0).cast("bigint"))
-    width = F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(rows_per_chunk))).cast("bigint")
+    width = F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(size))).cast("bigint")
     # two hashes stand for the key, whose own text has no bound
     hashes = [F.xxhash64(*keys), F.xxhash64(F.lit(1), *keys)]
-    large = stats.filter(F.col("_n") > rows_per_chunk).select(
+    large = stats.filter(F.col("_n") > size).select(
         hashes[0].alias("_key1"), hashes[1].alias("_key2"), "_lo", F.greatest(F.lit(1), width).alias("_width")
     )
     chunk = F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("bigint") + 1

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.functions.timefmt import epoch_millis
-from thermoflow.operators import notify, reports, rules, throttle, windows
+from thermoflow.operators import matching, notify, reports, rules, throttle, windows
 from thermoflow.plans import feeds
 from thermoflow.session import job_path, materialize
 from thermoflow.sources import ingest, logs, sinks
@@ -112,7 +112,7 @@ def explode_rule_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_rule_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.in_range(explode_rule_changes(spark, folder))
+    return matching.match_changes(windows.smoothed_updates(_readings(spark, folder)), _rule_updates(spark, folder))
 
 
 # --- feeds ------------------------------------------------------------------------------
