@@ -54,7 +54,7 @@ def with_chunks(
     for every ``size`` rows. The size defaults to the session setting
     ``thermoflow.scan.rowsPerChunk`` (about a million).
 
-    ``stats`` (from :func:`chunk_stats`) may come from a cheaper source that covers the
+    ``stats`` (from :func:`chunk_stats`, materialized, as they are read twice) may come from a cheaper source that covers the
     rows; any chunking is correct, the statistics only balance the chunks, and keys without
     statistics are not cut. The ranges of the large keys are broadcast, so that a hot key's rows
     are not shuffled together. An entry is four numbers, and chunks are made wide enough that
@@ -63,7 +63,8 @@ def with_chunks(
     spark = df.sparkSession
     if size is None:
         size = rows_per_chunk(spark)
-    stats = materialize(chunk_stats(df, keys, order) if stats is None else stats)
+    if stats is None:
+        stats = materialize(chunk_stats(df, keys, order))
     most = max(1, int(spark.conf.get(MAX_BROADCAST_KEYS_CONF, str(MAX_BROADCAST_KEYS))))
     total, largest = stats.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.coalesce(F.max("_n"), F.lit(0))).first()
     size = max(size, -(-total // most))

@@ -144,7 +144,7 @@ def join_changes(updates: DataFrame, rule_updates: DataFrame, readings: DataFram
     stats = None
     if readings is not None:
         landed = readings.filter(F.col("sensor_id").isNotNull()).select("sensor_id", "seq")
-        stats = prefix.chunk_stats(landed.unionByName(valid.select("sensor_id", "seq")), ["sensor_id"], "seq")
+        stats = materialize(prefix.chunk_stats(landed.unionByName(valid.select("sensor_id", "seq")), ["sensor_id"], "seq"))
     changes = prefix.with_chunks(reading_changes.unionByName(rule_changes), ["sensor_id"], "seq", stats=stats)
     # the forward fills and their summaries all read the changes; compute the fold behind them once
     changes = materialize(changes)

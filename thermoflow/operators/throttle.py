@@ -194,7 +194,7 @@ def pass_after_gap(
     gap = F.col(interval_col) if interval_col else F.lit(interval_ms).cast("bigint")
     rows = materialize(rows)
     stats = prefix.chunk_stats(rows.dropna(subset=keys), keys, order[0], F.min(gap).alias("_least")).filter("_least >= 0")
-    chunked = prefix.with_chunks(rows, keys, order[0], stats=stats)
+    chunked = prefix.with_chunks(rows, keys, order[0], stats=materialize(stats))
 
     split = chunked.filter(F.col(prefix.CHUNK) > 0).select(*split_keys, *order, F.col(clock).alias("_clock"), gap.alias("_gap"))
     earlier = Window.partitionBy(*keys).orderBy(prefix.CHUNK).rowsBetween(Window.unboundedPreceding, -1)
