@@ -164,6 +164,15 @@ def test_every_pair_of_words_has_an_arc(spark, monkeypatch):
     })
 
 
+def test_token_counts_equal_the_tokenizer(spark, texts, tokenizer_file):
+    """Large ids stay exact beside a null one."""
+    tokenizer, first = Tokenizer.from_file(tokenizer_file), 2**60 + 1
+    rows = [(None if n == 3 else first + n, t, "en", "s") for n, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.tokens for r in token_counts.count_tokens(docs, tokenizer_file, "v1").collect()}
+    assert found == {r[0]: len(tokenizer.encode(r[1] or "", add_special_tokens=False).ids) for r in rows}
+
+
 def test_totals_follow_signed_changes_and_repeated_commits(spark, docs, tokenizer_file, tmp_path):
     counts = token_counts.count_tokens(docs, tokenizer_file, "v1").cache()
     store, gone, kept = str(tmp_path), counts.where("doc_id < 30"), counts.where("doc_id >= 30")

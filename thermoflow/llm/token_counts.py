@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from thermoflow.llm.ids import filled_id, with_null_ids
 from thermoflow.llm.packing import WordIds
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -32,8 +33,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, version: str) -> DataFram
             tokens = [sum(map(len, map(known.__getitem__, (t or "").encode().split()))) // 4 for t in rows.text]
             yield rows.drop(columns="text").assign(tokens=tokens)
 
-    counts = docs.select("doc_id", "source", "lang", "text").mapInPandas(counted, "doc_id long, source string, lang string, tokens long")
-    return counts.withColumn("tokenizer", F.lit(version))
+    counts = docs.select(filled_id(), "source", "lang", "text").mapInPandas(counted, "doc_id long, source string, lang string, tokens long")
+    return with_null_ids(counts).withColumn("tokenizer", F.lit(version))
 
 
 def inserted(counts: DataFrame) -> DataFrame:
