@@ -54,8 +54,8 @@ def with_chunks(
     for every ``size`` rows. The size defaults to the session setting
     ``thermoflow.scan.rowsPerChunk`` (about a million).
 
-    ``stats`` (from :func:`chunk_stats`, materialized, as they are read twice) may come from a cheaper source that covers the
-    rows; any chunking is correct, the statistics only balance the chunks, and keys without
+    ``stats`` (from :func:`chunk_stats`; they are read twice, so materialize them) may come from
+    a cheaper source that covers the rows; any chunking is correct, the statistics only balance the chunks, and keys without
     statistics are not cut. The ranges of the large keys are broadcast, so that a hot key's rows
     are not shuffled together. An entry is four numbers, and chunks are made wide enough that
     at most ``thermoflow.scan.maxBroadcastKeys`` (default two million) keys are large."""
