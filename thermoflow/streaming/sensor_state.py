@@ -1,38 +1,37 @@
-"""Per-sensor keyed state for the streaming feeds.
-
-One stateful operator per query keeps, for each sensor: the stream time (largest record
-time seen), the halving-fold values of the windows that readings can still reach, the latest
-value, the last clock the current-value feed passed, every user's rule list and the last firing
-clock of every (user, rule name). Readings and rule updates arrive as one stream keyed by sensor; a
-micro-batch's rows of one key are sorted into their order of arrival and replayed, so the
-result equals the batch jobs whenever micro-batches arrive in that order. State is never
-expired. Rows at or before the last one seen are copies or replays and are skipped.
+"""Per-sensor state for the streaming feeds.
+
+For each sensor it holds: the stream time (largest record time seen), the halving-fold values of
+the windows that readings can still reach, the latest value, the last clock the current-value feed
+passed, every user's rule list and the last firing clock of every (user, rule name). Readings and
+rule updates arrive as one stream; a micro-batch's rows of a sensor are sorted into their order of
+arrival and replayed, so the result equals the batch jobs whenever micro-batches arrive in that
+order. State is never expired. Rows at or before the last one seen are copies or replays and are
+skipped.
+
+Spark hands over each key's rows on their own, which costs far more than the work on a sensor's few
+rows. So the stateful operator's keys are groups of sensors (:func:`sensor_group`).
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermoflow.operators.throttle import CURRENT_INTERVAL_MS
 from thermoflow.operators.windows import WINDOW_MS
 
-STATE = T.StructType(
-    [
-        T.StructField("last_json", T.StringType()),
-        T.StructField("stream_time", T.LongType()),
-        T.StructField("folds_json", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("value_ts_us", T.LongType()),
-        T.StructField("passed_clock", T.LongType()),
-        T.StructField("rules_json", T.StringType()),
-        T.StructField("fired_json", T.StringType()),
-    ]
-)
+#: Into how many groups sensors are dealt. A checkpoint holds for one number only.
+GROUPS = 128
+#: The state of a group: a JSON object with the fields of each sensor's :class:`SensorState`.
+STATE = T.StructType([T.StructField("sensors_json", T.StringType())])
 
 OUTPUT = T.StructType(
     [
@@ -57,13 +56,10 @@ OUTPUT = T.StructType(
     ]
 )
 
-#: Columns that a row lacks are null, not missing, which keeps text columns text.
-NOTHING = dict.fromkeys(OUTPUT.fieldNames())
+ALERTS_ONLY = ["rule_pos", "target_id", "email", "name", "message", "record_ms"]
 #: Rows of one moment: rules before readings, then partition, then offset.
 ARRIVAL = ["seq", "is_reading", "source_partition", "source_offset"]
 
-_EPOCH = pd.Timestamp("1970-01-01")
-
 
 @dataclass(frozen=True)
 class Feeds:
@@ -78,120 +74,185 @@ class Feeds:
     decisions: bool = False
     judge_late: bool = True
 
+    @property
+    def output(self) -> T.StructType:
+        """The columns of ``OUTPUT`` that these feeds fill."""
+        return OUTPUT if self.alerts else T.StructType([f for f in OUTPUT if f.name not in ALERTS_ONLY])
 
-def _us(ts) -> int:
-    return (pd.Timestamp(ts) - _EPOCH) // pd.Timedelta(microseconds=1)
 
-
-def _ts(us: int):
-    return _EPOCH + pd.Timedelta(microseconds=int(us))
+def sensor_group() -> Column:
+    """The group of a row's sensor."""
+    return F.pmod(F.xxhash64("sensor_id"), F.lit(GROUPS)).cast("int")
 
 
 class SensorState:
     """The state of one sensor as plain Python values."""
 
-    def __init__(self, row: tuple | None):
-        if row is None:
-            row = (None,) * len(STATE.fields)
-        last_json, self.stream_time, folds_json, self.value, self.value_ts_us, self.passed_clock, rules_json, fired_json = row
-        self.last = json.loads(last_json) if last_json else []
-        self.folds = dict(json.loads(folds_json)) if folds_json else {}
-        self.rules = json.loads(rules_json) if rules_json else {}
-        self.fired = {(u, n): c for u, n, c in json.loads(fired_json)} if fired_json else {}
-
-    def row(self) -> tuple:
-        return (
-            json.dumps(self.last), self.stream_time, json.dumps([*self.folds.items()]), self.value, self.value_ts_us, self.passed_clock,
-            json.dumps(self.rules), json.dumps([[u, n, c] for (u, n), c in self.fired.items()]),
+    def __init__(self, fields: list | None = None):
+        self.last, self.stream_time, folds, self.value, self.value_ts_us, self.passed_clock, self.rules, fired = (
+            fields or [[], None, [], None, None, None, {}, []]
         )
-
-
-def process_sensor(
-    rows: pd.DataFrame, st: SensorState, feeds: Feeds, interval_ms: int = CURRENT_INTERVAL_MS, size_ms: int = WINDOW_MS
-) -> list[dict]:
-    """Replay one micro-batch of a sensor's rows, in their order of arrival, against its state."""
-    out: list[dict] = []
-
-    def emit(feed: str, row, **values) -> None:
-        out.append({**NOTHING, "feed": feed, "kind": row.kind, "seq": row.seq, "source_partition": row.source_partition,
-                    "source_offset": row.source_offset, "sensor_id": row.sensor_id, "current_temp": st.value,
-                    "reading_ts": _ts(st.value_ts_us), "clock_ms": row.clock_ms, "passed": True, **values})
-
-    def match(row) -> None:
-        for user, rules in st.rules.items():
-            for pos, r in enumerate(rules):
-                if not float(r["temp_from"]) <= st.value <= float(r["temp_to"]):
-                    continue
-                last = st.fired.get((user, r["name"]))
-                passed = last is None or row.clock_ms - last > r["interval_ms"]
-                if passed:
-                    st.fired[user, r["name"]] = row.clock_ms
-                if passed or feeds.decisions:
-                    emit("alert", row, rule_pos=pos, target_id=user, email=r.get("email"), name=r["name"], interval_ms=r["interval_ms"],
-                         message=r.get("message"), record_ms=st.value_ts_us // 1000, passed=passed)
-
-    for row in rows.assign(is_reading=rows.kind == "reading").sort_values(ARRIVAL, kind="stable").itertuples(index=False):
-        place = [int(getattr(row, c)) for c in ARRIVAL]
-        if place <= st.last:
+        self.folds = dict(folds)
+        self.fired = {(u, n): c for u, n, c in fired}
+
+    def fields(self) -> list:
+        return [
+            self.last, self.stream_time, [*self.folds.items()], self.value, self.value_ts_us, self.passed_clock,
+            self.rules, [[u, n, c] for (u, n), c in self.fired.items()],
+        ]
+
+
+def _smooth(rows: Iterator[tuple], st: SensorState, judge_late: bool, size_ms: int) -> Iterator[tuple]:
+    """For each change of a sensor, in order of arrival, whether it is a reading that was kept, and the
+    sensor's value after it with its time. A late reading sees no value."""
+    closed = None
+    for is_reading, record_ms, t, time, late, closed_ms in rows:
+        if is_reading:
+            start = record_ms - record_ms % size_ms
+            if judge_late:
+                late = st.stream_time is not None and start + size_ms <= st.stream_time
+                closed_ms = st.stream_time = max(record_ms, st.stream_time or record_ms)
+            if late:
+                yield False, None, 0
+                continue
+            if closed_ms == closed_ms:
+                closed = closed_ms
+            st.value = st.folds[start] = (st.folds[start] + t) / 2 if start in st.folds else t
+            st.value_ts_us = time
+        yield is_reading, st.value, st.value_ts_us or 0
+    if closed is not None:
+        st.folds = {w: v for w, v in st.folds.items() if w + size_ms > closed}
+
+
+def _matches(values: np.ndarray, begin: int, updates: list[tuple], st: SensorState) -> Iterator[tuple]:
+    """The places, from ``begin`` on, where each rule in force holds the sensor's value, with the rule's
+    position, columns and the last firings that it shares. A list is compared at once with all
+    values from its update to the user's next one."""
+
+    def compare(user: str, since: int, until: int) -> Iterator[tuple]:
+        for pos, r in enumerate(st.rules[user]):
+            held = (values[since:until] >= float(r["temp_from"])) & (values[since:until] <= float(r["temp_to"]))
+            if held.any():
+                columns = {"target_id": user, "rule_pos": pos, **{c: r.get(c) for c in ("name", "email", "message", "interval_ms")}}
+                yield begin + since + np.flatnonzero(held), columns, st.fired
+
+    since = dict.fromkeys(st.rules, 0)
+    for at, user, alerts in updates:
+        if user in since:
+            yield from compare(user, since[user], at)
+        st.rules[user], since[user] = json.loads(alerts), at
+    for user, start in since.items():
+        yield from compare(user, start, len(values))
+
+
+def _cool_down(found: list[tuple], clocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place, index in ``found`` and outcome of every match, in order of place and rule position."""
+    at = np.concatenate([places for places, _, _ in found])
+    rule = np.repeat(np.arange(len(found)), [len(places) for places, _, _ in found])
+    order = np.lexsort([np.array([columns["rule_pos"] for _, columns, _ in found])[rule], at])
+    at, rule, passed = at[order], rule[order], []
+    rules = [((columns["target_id"], columns["name"]), columns["interval_ms"], fired) for _, columns, fired in found]
+    for clock, k in zip(clocks[at].tolist(), rule.tolist()):
+        key, interval, fired = rules[k]
+        passed.append(key not in fired or clock - fired[key] > interval)
+        if passed[-1]:
+            fired[key] = clock
+    return at, rule, np.array(passed, bool)
+
+
+def process_sensors(
+    rows: pd.DataFrame, states: dict[str, SensorState], feeds: Feeds, interval_ms: int = CURRENT_INTERVAL_MS, size_ms: int = WINDOW_MS
+) -> list[pd.DataFrame]:
+    """Replay one micro-batch of some sensors' rows, each sensor's in their order of arrival, against their
+    ``states``. Gives a frame of ``OUTPUT`` rows for each feed."""
+    sensors, names = pd.factorize(rows.sensor_id)
+    places = np.column_stack([sensors, *[rows[c] if c in rows else rows.kind == "reading" for c in ARRIVAL]]).astype(np.int64)
+    order = np.lexsort(places.T[::-1])
+    copies = np.r_[False, (places[order[1:]] == places[order[:-1]]).all(axis=1)]
+    order = order[~copies]
+    rows, places = rows.iloc[order], places[order]
+    bounds = np.searchsorted(places[:, 0], np.arange(len(names) + 1)).tolist()
+
+    clocks, is_reading = rows.clock_ms.to_numpy(np.int64), (rows.kind == "reading").to_numpy()
+    times = rows.reading_ts.to_numpy("datetime64[us]").astype(np.int64)
+    columns = [c.tolist() for c in (is_reading, rows.record_ms, rows.t, times, rows.late, rows.closed_ms)]
+    kept, values, value_times = np.zeros(len(rows), bool), np.full(len(rows), np.nan), np.zeros(len(rows), np.int64)
+    passed, found = np.zeros(len(rows), bool), []
+    for name, begin, end in zip(names, bounds, bounds[1:]):
+        st = states.setdefault(name, SensorState())
+        if st.last:
+            begin += bisect_right(places[begin:end, 1:], st.last, key=np.ndarray.tolist)
+        if begin == end:
             continue
-        st.last = place
-        if row.kind == "rules":
-            st.rules[row.user_id] = json.loads(row.alerts_json)
-            if feeds.alerts and st.value is not None:
-                match(row)
-            continue
-        start = row.record_ms - row.record_ms % size_ms
-        if feeds.judge_late:
-            if st.stream_time is not None and start + size_ms <= st.stream_time:
-                continue  # late: its window had closed
-            st.stream_time = max(row.record_ms, st.stream_time or row.record_ms)
-            closed = st.stream_time
-        elif row.late:
-            continue
-        else:
-            closed = row.closed_ms
-        st.folds[start] = (st.folds[start] + row.t) / 2 if start in st.folds else row.t
-        st.value, st.value_ts_us = st.folds[start], _us(row.reading_ts)
-        if closed == closed and closed is not None:
-            st.folds = {w: v for w, v in st.folds.items() if w + size_ms > closed}
-        if feeds.updates:
-            emit("update", row, window_start_ms=start)
+        st.last, own = places[end - 1, 1:].tolist(), slice(begin, end)
+        smoothed = _smooth(zip(*[c[own] for c in columns]), st, feeds.judge_late, size_ms)
+        kept[own], values[own], value_times[own] = zip(*smoothed)
         if feeds.current:
-            passed = st.passed_clock is None or row.clock_ms - st.passed_clock > interval_ms
-            if passed:
-                st.passed_clock = row.clock_ms
-            if passed or feeds.decisions:
-                emit("current", row, interval_ms=interval_ms, passed=passed)
+            for at in (begin + np.flatnonzero(kept[own])).tolist():
+                if st.passed_clock is None or clocks[at] - st.passed_clock > interval_ms:
+                    passed[at], st.passed_clock = True, int(clocks[at])
         if feeds.alerts:
-            match(row)
+            updates = np.flatnonzero(~is_reading[own])
+            lists = rows.iloc[begin + updates]
+            found += _matches(values[own], begin, [*zip(updates.tolist(), lists.user_id, lists.alerts_json)], st)
+
+    def frame(feed: str, at: np.ndarray, **more) -> pd.DataFrame:
+        given = {c: rows[c].to_numpy()[at] for c in ("kind", "seq", "source_partition", "source_offset", "sensor_id", "clock_ms")}
+        value = {"current_temp": values[at], "reading_ts": value_times[at].astype("datetime64[us]")}
+        return output_frame({"feed": feed, **given, **value, "passed": True, **more}, len(at), feeds.output)
+
+    out = []
+    if feeds.updates:
+        record_ms = rows.record_ms.to_numpy(np.int64)[kept]
+        out.append(frame("update", np.flatnonzero(kept), window_start_ms=record_ms - record_ms % size_ms))
+    if feeds.current:
+        shown = np.flatnonzero(kept if feeds.decisions else passed)
+        out.append(frame("current", shown, interval_ms=np.full(len(shown), interval_ms), passed=passed[shown]))
+    if found:
+        at, rule, fired = _cool_down(found, clocks)
+        shown = fired | feeds.decisions
+        at, rule = at[shown], rule[shown]
+        of_rule = {c: np.array([columns[c] for _, columns, _ in found], object)[rule] for c in found[0][1]}
+        out.append(frame("alert", at, record_ms=value_times[at] // 1000, **of_rule | {"passed": fired[shown]}))
     return out
 
 
-def output_frame(rows: list[dict]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=OUTPUT.fieldNames())
-    whole = [f.name for f in OUTPUT if isinstance(f.dataType, (T.IntegerType, T.LongType))]
-    return frame.astype(dict.fromkeys(whole, "Int64"))
+def output_frame(columns: dict, count: int, schema: T.StructType) -> pd.DataFrame:
+    """``count`` rows of ``schema``. Columns that are not given are null, not missing, which keeps text columns text."""
+
+    def column(field: T.StructField):
+        given = columns.get(field.name)
+        if not isinstance(field.dataType, (T.IntegerType, T.LongType)):
+            return given
+        return pd.arrays.IntegerArray(np.zeros(count, np.int64) if given is None else np.array(given, np.int64), np.full(count, given is None))
+
+    return pd.DataFrame({field.name: column(field) for field in schema}, index=range(count))
+
+
+def _states(sensors_json: str | None) -> dict[str, SensorState]:
+    return {name: SensorState(fields) for name, fields in json.loads(sensors_json or "{}").items()}
 
 
 def state_function(feeds: Feeds):
-    """The function for ``applyInPandasWithState`` keyed by sensor_id."""
+    """The function for ``applyInPandasWithState`` keyed by :func:`sensor_group`."""
 
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        st = SensorState(state.get if state.exists else None)
-        out = process_sensor(pd.concat(list(batches), ignore_index=True), st, feeds)
-        state.update(st.row())
-        yield output_frame(out)
+        states = _states(state.get[0] if state.exists else None)
+        out = process_sensors(pd.concat(list(batches), ignore_index=True), states, feeds)
+        state.update((json.dumps({name: st.fields() for name, st in states.items()}),))
+        yield from out
 
     return fn
 
 
 def open_function(feeds: Feeds):
-    """The function for a cogroup of changes and state, both keyed by sensor_id: what
+    """The function for a cogroup of changes and state, both keyed by :func:`sensor_group`: what
     :func:`state_function` would make of the changes. The state stays as it is."""
 
     def fn(changes: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-        row = None if state.empty else tuple(None if pd.isna(v) else v for v in state[STATE.fieldNames()].iloc[0])
-        return output_frame(process_sensor(changes, SensorState(row), feeds))
+        states = _states(None if state.empty else state.sensors_json.iloc[0])
+        out = [part for part in process_sensors(changes, states, feeds) if len(part)]
+        return pd.concat(out, ignore_index=True) if out else output_frame({}, 0, feeds.output)
 
     return fn
 
