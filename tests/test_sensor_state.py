@@ -7,6 +7,7 @@ import random
 
 import pandas as pd
 import rows
+from pyspark.sql import functions as F
 
 from thermoflow.operators.windows import WINDOW_MS
 from thermoflow.streaming import jobs, ordering, sensor_state
@@ -57,3 +58,15 @@ def test_every_range_has_the_files_of_one_micro_batch(spark, tmp_path):
         files = [f for f in os.listdir(f"{tmp_path}/batch={number}") if f.endswith(".parquet")]
         assert len(files) == ordering.FILES_PER_RANGE
     assert sorted(r.seq for r in spark.read.parquet(str(tmp_path)).where("usable").collect()) == [1, 2]
+
+
+def test_ranges_are_dealt_into_files_of_their_own(spark):
+    """A range is read by several tasks, and none of its files holds rows of another range."""
+    parts = ordering._deal(spark.range(3000).withColumnRenamed("id", "seq"), [999, 1999])
+    files = []
+    for n, part in enumerate(parts):
+        found = part.select("seq", F.input_file_name().alias("file")).collect()
+        assert sorted(r.seq for r in found) == [*range(1000 * n, 1000 * (n + 1))]
+        files.append({r.file for r in found})
+    assert [len(f) for f in files] == [ordering.FILES_PER_RANGE] * 3
+    assert len(set.union(*files)) == 3 * ordering.FILES_PER_RANGE

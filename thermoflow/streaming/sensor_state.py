@@ -233,12 +233,18 @@ def _states(sensors_json: str | None) -> dict[str, SensorState]:
     return {name: SensorState(fields) for name, fields in json.loads(sensors_json or "{}").items()}
 
 
+def _joined(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """All batches of a group as one frame. ``pd.concat`` would look through every column for missing values."""
+    parts = list(batches)
+    return pd.DataFrame({c: np.concatenate([part[c].to_numpy() for part in parts]) for c in parts[0]})
+
+
 def state_function(feeds: Feeds):
     """The function for ``applyInPandasWithState`` keyed by :func:`sensor_group`."""
 
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         states = _states(state.get[0] if state.exists else None)
-        out = process_sensors(pd.concat(list(batches), ignore_index=True), states, feeds)
+        out = process_sensors(_joined(batches), states, feeds)
         state.update((json.dumps({name: st.fields() for name, st in states.items()}),))
         yield from out
 
