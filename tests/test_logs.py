@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thermoflow import schemas
 from thermoflow.sources import ingest, logs
+from thermoflow.streaming import jobs as stream_jobs
 
 TS = '"timestamp":"2024-01-01T00:00:05"'
 
@@ -107,3 +108,20 @@ def test_ingest(spark):
     assert confs[0].value == (
         '{"userId":"u","sensorId":"s","alerts":[{"name":"a","tempFrom":null,"tempTo":null,"interval":5,"message":null,"email":null}]}'
     )
+
+
+def test_a_stream_decodes_each_record_once(spark, tmp_path):
+    """Made-up records, every third of them a reject; rejects and changes come from one decoding."""
+    decoded = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            decoded.add(len(frame))
+            yield frame
+
+    log = spark.range(30).selectExpr("id as seq", "'s' as key", "'{}' as value", "0 as source_partition", "if(id % 3 = 0, 'bad', null) as reason", "'s' as sensor_id")
+    changes = stream_jobs._decoded(str(tmp_path), "made_up", lambda df: df.mapInPandas(count, df.schema), lambda df: df)
+    rows = changes(log, 0).collect()
+    assert sum(r.sensor_id is None for r in rows) == 10
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/rejects/made_up/batch=0").select("seq", "value").collect()} == {(n, "{}") for n in range(0, 30, 3)}
+    assert decoded.value == 30
