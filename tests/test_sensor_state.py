@@ -42,6 +42,37 @@ def test_a_group_of_sensors_equals_a_step_for_each_reading():
     assert sorted(got) == expected
 
 
+def test_a_micro_batch_gives_one_row_for_each_sensor_or_window():
+    """The last update of each, and not every update, leaves the state for tables that keep only that one."""
+    changes = _changes(900)
+    (every,) = sensor_state.process_sensors(changes, {}, Feeds(updates=True))
+    for last_of, key in (("sensor", ["sensor_id"]), ("window", ["sensor_id", "window_start_ms"])):
+        (got,) = sensor_state.process_sensors(changes, {}, Feeds(updates=True, last_of=last_of))
+        expected = every.sort_values("seq").drop_duplicates(key, keep="last")
+        columns = ["seq", "sensor_id", "window_start_ms", "current_temp"]
+        assert len(got) < len(every) and sorted(got[columns].values.tolist()) == sorted(expected[columns].values.tolist())
+
+
+def test_a_window_with_many_readings_equals_a_step_for_each(monkeypatch):
+    changes = _changes(900)
+    changes["record_ms"] = changes.seq * 300
+    (short,) = sensor_state.process_sensors(changes, {}, Feeds(updates=True))
+    monkeypatch.setattr(sensor_state, "STEPS", 10_000)
+    (stepwise,) = sensor_state.process_sensors(changes, {}, Feeds(updates=True))
+    pd.testing.assert_frame_equal(short, stepwise)
+
+
+def test_ranges_are_short_only_where_a_group_has_many_rows(spark, tmp_path, monkeypatch):
+    """The rows of a group are in memory together, so they and not only all rows limit a range."""
+    monkeypatch.setattr(ordering, "ROWS_PER_GROUP", 100)
+    for name, sensors, ranges in (("many", 300, 1), ("one", 1, 3)):
+        made = [(n, f"sensor {n % sensors}", 1.0, n) for n in range(300)]
+        rows.readings(spark, made).write.parquet(f"{tmp_path}/{name}/sensor_readings.parquet")
+        assert jobs.smoothed_updates_stream(spark, f"{tmp_path}/{name}").count() == 300
+        ordered = jobs.job_path(spark, "smoothed_updates_stream", f"{tmp_path}/{name}").removeprefix("file:") + "/generation=0/ordered"
+        assert len([f for f in os.listdir(ordered) if f.startswith("batch=")]) == ranges
+
+
 def test_state_is_called_for_groups_and_not_for_each_sensor(spark, tmp_path, monkeypatch):
     """With more sensors than groups, each group has one state."""
     made = [(n, f"sensor {n}", 1.0, n) for n in range(3 * sensor_state.GROUPS)]

@@ -11,7 +11,7 @@ Every job is a function from DataFrames to a DataFrame; batch and Structured
 Streaming forms share the same operators.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"
 
 __all__ = ["schemas", "session"]
 
