@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from thermoflow.plans import jobs
+from thermoflow.streaming import jobs as stream_jobs
+from thermoflow.streaming import ordering
 
 
 def _plan(df) -> str:
@@ -36,3 +38,20 @@ def test_scans_shuffle_their_rows_once(spark, data_dir, name, shuffles):
     """The change join has two scans: the value per sensor, and the list per sensor and user."""
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert plan.count("REPARTITION_BY_COL") == shuffles
+
+
+def test_lateness_by_partition_leaves_the_changes_in_place(spark, data_dir):
+    readings = spark.read.parquet(f"{data_dir}/sf0.001/sensor_readings.parquet")
+    plan = _plan(ordering._judged(stream_jobs.reading_changes(readings), ordering.FIRST, "seq"))
+    assert "Window" not in plan.replace("window_", "")
+    assert "hashpartitioning" not in plan
+
+
+def test_state_gets_few_tasks(spark, tmp_path):
+    """Starting a stream with state leaves the session's own setting as it was."""
+    before, seen = spark.conf.get(ordering.PARTITIONS), []
+    spark.range(10).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema("id long").parquet(f"{tmp_path}/in")
+    ordering.run_stream(stream, lambda df, _: seen.append(df.sparkSession.conf.get(ordering.PARTITIONS)), f"{tmp_path}/state", 1)
+    assert seen == ["1"]
+    assert spark.conf.get(ordering.PARTITIONS) == before
