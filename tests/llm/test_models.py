@@ -145,3 +145,16 @@ def test_held_out_labels_change_no_score(spark, data_dir, tmp_path):
         labels.withColumn("toxic", toxic).write.parquet(f"{tmp_path}/{name}/labels.parquet")
     first, second = ({tuple(r) for r in queries.toxicity_scores(spark, f"{tmp_path}/{n}").collect()} for n in ("as_given", "all_toxic"))
     assert first == second and {r[-1] for r in first} == {0, 1}
+
+
+def test_vector_links_at_the_default_settings(spark):
+    """Vectors made up for the test, in pairs a little above and below the least cosine."""
+    rng = np.random.default_rng(5)
+    x, noise = rng.normal(size=(2, 200, 64))
+    every = np.concatenate([x, x + noise * rng.uniform(0.2, 0.45, size=(200, 1))])
+    unit = every / np.linalg.norm(every, axis=1, keepdims=True)
+    expected = ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(every)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vector_dedup.near_duplicate_vectors(rows).collect()}
+    assert 0 < sum(expected) < 400
+    assert found == dict(enumerate(expected))

@@ -28,7 +28,7 @@ def rotation(dimension: int, seed: int = 11) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).normal(size=(dimension, dimension)))[0]
 
 
-def near_duplicate_vectors(rows: DataFrame, least_cosine: float = 0.95, blocks: int = 8, cell_rows: int = 16_384) -> DataFrame:
+def near_duplicate_vectors(rows: DataFrame, least_cosine: float = 0.95, blocks: int = 4, cell_rows: int = 16_384) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` of every row of ``vec_id`` and ``embedding``.
 
     Rows whose cosine is ``least_cosine`` or more are linked; ``component_id`` is the smallest id
@@ -68,13 +68,16 @@ def near_duplicate_vectors(rows: DataFrame, least_cosine: float = 0.95, blocks:
         whole = unit(from_bytes(cell.vector))
         spans, shares = layout(whole.shape[1])
         turned, (a, b) = whole @ rotation(whole.shape[1]), spans[block]
-        own = turned[:, a:b].astype(np.float32)
-        half = ((own**2).sum(axis=1) - np.float32(shares[block] + SLACK)) / 2
+        # two more coordinates carry the lengths, so that one product tells by its sign which pairs are within the share
+        own, one = turned[:, a:b], np.ones(len(cell))
+        half = (own**2).sum(axis=1) / 2
+        left = np.column_stack([own, one, -half]).astype(np.float32)
+        right = np.column_stack([own, (shares[block] + SLACK) / 2 - half, one]).astype(np.float32).T
         links, parent = np.zeros(len(cell), np.int64), np.arange(len(cell))
         step = max(1, (1 << 22) // len(cell))
         for at in range(0, len(home), step):
             here = home[at:at + step]
-            within = own[here] @ own.T - half - (own[here]**2).sum(axis=1)[:, None] / 2 >= 0
+            within = left[here] @ right >= 0
             x, y = np.divmod(np.flatnonzero(within), len(cell))
             x = here[x]
             for k in range(0, len(x), AT_ONCE):
