@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from thermoflow.functions.jsontext import parse_object, text_fields
 from thermoflow.sources import ingest, logs
 
 TIME = '"timestamp":"2026-03-02T10:15:30"'
@@ -70,3 +71,9 @@ def test_requests_with_text_after_the_object_do_not_bind(spark):
     rows = rows.withColumn("received_ts", F.lit("2026-03-02 10:00:00").cast("timestamp_ntz"))
     assert [r.request_id for r in ingest.ingest_readings(rows).collect()] == [0]
     assert [r.request_id for r in ingest.ingest_rule_updates(rows).collect()] == [2]
+
+
+def test_a_record_is_parsed_once(spark):
+    log = spark.createDataFrame([('{"t":1}',)], "value string")
+    plan = log.select(parse_object(log.value, text_fields("t")).alias("parsed"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
