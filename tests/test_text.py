@@ -7,6 +7,7 @@ import datetime as dt
 import rows as R
 from pyspark.sql import functions as F
 
+from thermoflow.functions import numbers
 from thermoflow.functions.numbers import java_double
 from thermoflow.functions.text import body, recipients, subject
 from thermoflow.functions.timefmt import iso_local_text, parse_iso_local
@@ -49,3 +50,8 @@ def test_subject_body_and_recipients(spark):
     assert out[1].s == "null from sensor s2"
     assert out[1].b == "null,\n0.15000000000000002 *C,\n2024-01-01T00:00\n"
     assert out[1].r == []
+
+
+def test_common_numbers_need_no_decimal_arithmetic(monkeypatch):
+    monkeypatch.setattr(numbers, "Decimal", None)
+    assert [java_double(x) for x in (21.5, -0.001, 9999999.0, 0.1 + 0.2)] == ["21.5", "-0.001", "9999999.0", "0.30000000000000004"]
